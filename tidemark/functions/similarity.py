@@ -13,6 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 
 def lcs_length(a: str, b: str) -> int:
     """Length of the longest common subsequence of the characters of ``a`` and ``b``."""

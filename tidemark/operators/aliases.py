@@ -23,6 +23,9 @@ from pyspark.sql import types as T
 
 from tidemark.functions.similarity import can_reach, name_similarity
 from tidemark.functions.text import token_sort_key
+from tidemark.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 # Dictionaries up to this many aliases are matched with a nested-loop join; larger ones with
 # the automaton. Both give the same rows.
