@@ -121,3 +121,9 @@ def bars_with_indicators(spark: SparkSession, root: str) -> DataFrame:
     """
     return complete_indicator_rows(prices.bars(spark, root)).select(
         "ticker", "date", "close", "volume", *INDICATORS)
+
+
+def labelled_indicator_keys(indicator_rows: DataFrame) -> DataFrame:
+    """``(ticker, date)`` of indicator rows that have a next row with a forward return."""
+    return next_day_labels(indicator_rows).where(F.col("next_day_return").isNotNull()).select(
+        "ticker", "date")

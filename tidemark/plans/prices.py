@@ -81,7 +81,7 @@ def load_prices(spark: SparkSession, landing: DataFrame, assets: DataFrame,
     added = assign_ids(added.select(*BAR_KEYS, *BAR_FIELDS), "ticker", "date",
                        max_id(stored, "price_id"), "price_id")
     added = storage.materialize(added.select(*PRICE_TABLE.fieldNames()), spark, "price-batch")
-    storage.append(src.rejected_lines(parsed), quarantine)
+    storage.append_new(spark, src.rejected_lines(parsed), quarantine, ["download_id", "line_no"])
     storage.append(added, target)
     return added
 

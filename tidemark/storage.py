@@ -57,3 +57,16 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = run_dir(spark, name)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows of ``df`` whose ``keys`` are not stored at ``path`` yet.
+
+    The rows are written to a fresh folder first, so the append never reads the table it
+    writes; replaying the same rows appends nothing.
+    """
+    stored = read_or_empty(spark, path, df.schema)
+    fresh = df.join(stored.select(*keys).distinct(), keys, "left_anti")
+    fresh = materialize(fresh, spark, "append-new")
+    append(fresh, path)
+    return fresh
