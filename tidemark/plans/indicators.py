@@ -127,3 +127,109 @@ def labelled_indicator_keys(indicator_rows: DataFrame) -> DataFrame:
     """``(ticker, date)`` of indicator rows that have a next row with a forward return."""
     return next_day_labels(indicator_rows).where(F.col("next_day_return").isNotNull()).select(
         "ticker", "date")
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements stating what the indicator queries return. Exponential means are written
+# as explicit weighted sums over all earlier rows of the ticker (a self-join), independent of
+# the blocked running sums the Spark job uses.
+
+SERIES_SQL_CTE = prices.BARS_SQL_CTE + r""",
+series AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) - 1 AS i,
+           CAST(close AS DOUBLE) AS c
+    FROM bars
+),
+diffs AS (
+    SELECT *, c - lag(c) OVER (PARTITION BY ticker ORDER BY date) AS d FROM series
+),
+averages AS (
+    SELECT ticker, date,
+           CASE WHEN count(close) OVER w10 = 10 THEN CAST(sum(close) OVER w10 AS DOUBLE) / 10 END AS sma_10,
+           CASE WHEN count(close) OVER w20 = 20 THEN CAST(sum(close) OVER w20 AS DOUBLE) / 20 END AS sma_20,
+           CASE WHEN count(volume) OVER w10 = 10 THEN CAST(sum(volume) OVER w10 AS DOUBLE) / 10 END AS volume_sma_10,
+           CASE WHEN lag(c) OVER w <> 0 THEN c / lag(c) OVER w - 1 END AS daily_return
+    FROM series
+    WINDOW w AS (PARTITION BY ticker ORDER BY date),
+           w10 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+           w20 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+emas AS (
+    SELECT a.ticker, a.date,
+           sum(pow(1 - 2 / 11.0, a.i - b.i) * b.c) FILTER (WHERE b.c IS NOT NULL)
+             / sum(pow(1 - 2 / 11.0, a.i - b.i)) FILTER (WHERE b.c IS NOT NULL) AS ema_10,
+           sum(pow(1 - 2 / 21.0, a.i - b.i) * b.c) FILTER (WHERE b.c IS NOT NULL)
+             / sum(pow(1 - 2 / 21.0, a.i - b.i)) FILTER (WHERE b.c IS NOT NULL) AS ema_20
+    FROM series a JOIN series b ON a.ticker = b.ticker AND b.i <= a.i
+    GROUP BY a.ticker, a.date
+),
+rsis AS (
+    SELECT ticker, date,
+           CASE WHEN nd >= 14 AND g + l > 0 THEN 100 * g / (g + l) END AS rsi_14
+    FROM (
+        SELECT a.ticker, a.date, count(b.d) AS nd,
+               sum(pow(13 / 14.0, a.i - b.i) * greatest(b.d, 0)) FILTER (WHERE b.d IS NOT NULL) AS g,
+               sum(pow(13 / 14.0, a.i - b.i) * greatest(-b.d, 0)) FILTER (WHERE b.d IS NOT NULL) AS l
+        FROM diffs a JOIN diffs b ON a.ticker = b.ticker AND b.i <= a.i
+        GROUP BY a.ticker, a.date)
+),
+full_rows AS (
+    SELECT s.ticker, s.date, s.open, s.high, s.low, s.close, s.volume,
+           v.sma_10, v.sma_20, e.ema_10, e.ema_20, r.rsi_14, v.daily_return, v.volume_sma_10
+    FROM series s
+    JOIN averages v ON s.ticker = v.ticker AND s.date = v.date
+    JOIN emas e ON s.ticker = e.ticker AND s.date = e.date
+    JOIN rsis r ON s.ticker = r.ticker AND s.date = r.date
+),
+indicator_rows AS (
+    SELECT * FROM full_rows
+    WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+      AND volume IS NOT NULL AND sma_10 IS NOT NULL AND sma_20 IS NOT NULL AND ema_10 IS NOT NULL
+      AND ema_20 IS NOT NULL AND rsi_14 IS NOT NULL AND daily_return IS NOT NULL
+      AND volume_sma_10 IS NOT NULL
+)"""
+
+INDICATOR_ROWS_SQL = "WITH " + SERIES_SQL_CTE + """
+SELECT ticker, date, close, sma_10, sma_20, ema_10, ema_20, rsi_14, daily_return, volume_sma_10
+FROM indicator_rows"""
+
+MOVING_AVERAGES_SQL = "WITH " + SERIES_SQL_CTE + """
+SELECT ticker, date, sma_10, sma_20 FROM averages"""
+
+VOLUME_AVERAGE_SQL = "WITH " + SERIES_SQL_CTE + """
+SELECT ticker, date, volume_sma_10 FROM averages"""
+
+EXPONENTIAL_AVERAGES_SQL = "WITH " + SERIES_SQL_CTE + """
+SELECT ticker, date, ema_10, ema_20 FROM emas"""
+
+RELATIVE_STRENGTH_SQL = "WITH " + SERIES_SQL_CTE + """
+SELECT ticker, date, rsi_14 FROM rsis"""
+
+DAILY_RETURNS_SQL = "WITH " + SERIES_SQL_CTE + """
+SELECT ticker, date, daily_return FROM averages"""
+
+NEXT_BAR_LABELS_SQL = "WITH " + prices.BARS_SQL_CTE + """,
+labelled AS (
+    SELECT ticker, date, lead(close) OVER (PARTITION BY ticker ORDER BY date) AS next_close,
+           CAST(close AS DOUBLE) AS c
+    FROM bars
+)
+SELECT ticker, date, next_close,
+       CASE WHEN c <> 0 THEN (CAST(next_close AS DOUBLE) - c) / c END AS next_day_return,
+       CASE WHEN c <> 0 THEN (CAST(next_close AS DOUBLE) - c) / c > 0 END AS next_day_up
+FROM labelled"""
+
+ORDERED_SERIES_SQL = "WITH " + prices.BARS_SQL_CTE + """
+SELECT ticker, date, row_number() OVER (PARTITION BY ticker ORDER BY date) AS position,
+       count(*) OVER (PARTITION BY ticker) AS n_rows
+FROM bars"""
+
+LATEST_INDICATOR_SNAPSHOT_SQL = "WITH " + SERIES_SQL_CTE + """
+SELECT ticker, date, close, sma_10, sma_20, ema_10, ema_20, rsi_14, daily_return, volume_sma_10
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM indicator_rows)
+WHERE rn = 1"""
+
+BARS_WITH_INDICATORS_SQL = "WITH " + SERIES_SQL_CTE + """
+SELECT ticker, date, close, volume, sma_10, sma_20, ema_10, ema_20, rsi_14, daily_return,
+       volume_sma_10
+FROM indicator_rows"""

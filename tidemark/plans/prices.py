@@ -203,3 +203,131 @@ def ticker_freshness(spark: SparkSession, root: str) -> DataFrame:
                 "last_landed_at")
     )
 
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their names) that state
+# what the price queries return; the tests compare each query with its statement.
+
+PARSED_LINES_SQL_CTE = r"""
+universe AS (
+    SELECT vendor_code, arg_max(ticker, asset_id) AS ticker
+    FROM asset_master WHERE vendor_code IS NOT NULL GROUP BY vendor_code
+),
+typed AS (
+    SELECT l.download_id, l.line_no, l.vendor_code, u.ticker, l.landed_at,
+           CASE WHEN regexp_full_match(l.timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(l.timestamp, '%Y-%m-%d') AS DATE) END AS date,
+           CASE WHEN regexp_full_match(l.open, '[+-]?[0-9]{1,14}(\.[0-9]{1,6})?')
+                THEN TRY_CAST(l.open AS DECIMAL(20,6)) END AS open,
+           CASE WHEN regexp_full_match(l.high, '[+-]?[0-9]{1,14}(\.[0-9]{1,6})?')
+                THEN TRY_CAST(l.high AS DECIMAL(20,6)) END AS high,
+           CASE WHEN regexp_full_match(l.low, '[+-]?[0-9]{1,14}(\.[0-9]{1,6})?')
+                THEN TRY_CAST(l.low AS DECIMAL(20,6)) END AS low,
+           CASE WHEN regexp_full_match(l.close, '[+-]?[0-9]{1,14}(\.[0-9]{1,6})?')
+                THEN TRY_CAST(l.close AS DECIMAL(20,6)) END AS close,
+           CASE WHEN regexp_full_match(l.volume, '[+-]?[0-9]{1,19}')
+                THEN TRY_CAST(l.volume AS BIGINT) END AS volume,
+           l.open AS raw_open, l.high AS raw_high, l.low AS raw_low, l.close AS raw_close,
+           l.volume AS raw_volume
+    FROM price_landing l LEFT JOIN universe u ON l.vendor_code = u.vendor_code
+),
+parsed AS (
+    SELECT *,
+           CASE WHEN ticker IS NULL THEN 'unknown_vendor_code'
+                WHEN date IS NULL THEN 'bad_date'
+                WHEN (coalesce(raw_open, '') <> '' AND open IS NULL)
+                  OR (coalesce(raw_high, '') <> '' AND high IS NULL)
+                  OR (coalesce(raw_low, '') <> '' AND low IS NULL)
+                  OR (coalesce(raw_close, '') <> '' AND close IS NULL)
+                  OR (coalesce(raw_volume, '') <> '' AND volume IS NULL) THEN 'bad_number'
+           END AS reason
+    FROM typed
+),
+accepted AS (SELECT * FROM parsed WHERE reason IS NULL)"""
+
+BARS_SQL_CTE = PARSED_LINES_SQL_CTE + r""",
+bars AS (
+    SELECT ticker, date, open, high, low, close, volume FROM (
+        SELECT *, row_number() OVER (PARTITION BY ticker, date
+                                     ORDER BY landed_at, download_id, line_no) AS rn
+        FROM accepted) WHERE rn = 1
+)"""
+
+PRICE_LINES_SQL = "WITH " + PARSED_LINES_SQL_CTE + """
+SELECT download_id, line_no, vendor_code, ticker, landed_at, date, open, high, low, close, volume
+FROM parsed"""
+
+REJECTED_LINES_SQL = "WITH " + PARSED_LINES_SQL_CTE + """
+SELECT download_id, line_no, vendor_code, reason FROM parsed WHERE reason IS NOT NULL"""
+
+VENDOR_UNIVERSE_SQL = """
+SELECT vendor_code, arg_max(ticker, asset_id) AS ticker
+FROM asset_master WHERE vendor_code IS NOT NULL GROUP BY vendor_code"""
+
+PRICE_TABLE_SQL = "WITH " + BARS_SQL_CTE + """
+SELECT row_number() OVER (ORDER BY ticker, date) AS price_id,
+       ticker, date, open, high, low, close, volume
+FROM bars"""
+
+_CUTOFF_SQL = "(SELECT CAST(CAST(max(landed_at) AS DATE) AS TIMESTAMP) FROM price_landing)"
+
+NEW_BARS_SQL_CTE = PARSED_LINES_SQL_CTE + f""",
+stored AS (
+    SELECT ticker, date FROM (
+        SELECT *, row_number() OVER (PARTITION BY ticker, date
+                                     ORDER BY landed_at, download_id, line_no) AS rn
+        FROM accepted WHERE landed_at < {_CUTOFF_SQL}) WHERE rn = 1
+),
+added AS (
+    SELECT ticker, date, open, high, low, close, volume FROM (
+        SELECT *, row_number() OVER (PARTITION BY ticker, date
+                                     ORDER BY landed_at, download_id, line_no) AS rn
+        FROM accepted WHERE landed_at >= {_CUTOFF_SQL}) b
+    WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.ticker = b.ticker AND s.date = b.date)
+)"""
+
+NEW_PRICE_ROWS_SQL = "WITH " + NEW_BARS_SQL_CTE + """
+SELECT ticker, date, open, high, low, close, volume FROM added"""
+
+NEW_PRICE_IDS_SQL = "WITH " + NEW_BARS_SQL_CTE + """
+SELECT ticker, date,
+       (SELECT count(*) FROM stored) + row_number() OVER (ORDER BY ticker, date) AS price_id
+FROM added"""
+
+DUPLICATE_BAR_KEYS_SQL = "WITH " + PARSED_LINES_SQL_CTE + """
+SELECT ticker, date, count(*) AS n_lines, count(DISTINCT close) AS n_closes,
+       count(DISTINCT download_id) AS n_downloads
+FROM accepted GROUP BY ticker, date HAVING count(*) > 1"""
+
+PRICE_REVISIONS_SQL = "WITH " + PARSED_LINES_SQL_CTE + """,
+ordered AS (
+    SELECT ticker, date, close,
+           row_number() OVER (PARTITION BY ticker, date ORDER BY landed_at, download_id, line_no) AS first_rn,
+           row_number() OVER (PARTITION BY ticker, date
+                              ORDER BY landed_at DESC, download_id DESC, line_no DESC) AS last_rn
+    FROM accepted
+)
+SELECT ticker, date,
+       max(close) FILTER (WHERE first_rn = 1) AS stored_close,
+       max(close) FILTER (WHERE last_rn = 1) AS latest_close,
+       count(DISTINCT coalesce(CAST(close AS VARCHAR), '<null>')) AS n_versions
+FROM ordered GROUP BY ticker, date
+HAVING count(DISTINCT coalesce(CAST(close AS VARCHAR), '<null>')) > 1"""
+
+REJECT_SUMMARY_SQL = "WITH " + PARSED_LINES_SQL_CTE + """
+SELECT vendor_code, reason, count(*) AS n_lines, count(DISTINCT download_id) AS n_downloads
+FROM parsed WHERE reason IS NOT NULL GROUP BY vendor_code, reason"""
+
+TICKER_FRESHNESS_SQL = "WITH " + BARS_SQL_CTE + """,
+per_bar AS (
+    SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS n_bars
+    FROM bars GROUP BY ticker
+),
+landed AS (
+    SELECT u.ticker, max(l.landed_at) AS last_landed_at
+    FROM price_landing l JOIN universe u ON l.vendor_code = u.vendor_code GROUP BY u.ticker
+)
+SELECT a.ticker, p.first_date, p.last_date, coalesce(p.n_bars, 0) AS n_bars, d.last_landed_at
+FROM (SELECT DISTINCT ticker FROM asset_master) a
+LEFT JOIN per_bar p ON a.ticker = p.ticker LEFT JOIN landed d ON a.ticker = d.ticker"""
