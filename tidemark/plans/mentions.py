@@ -316,3 +316,130 @@ def distinct_links_per_month(spark: SparkSession, root: str, rsd: float = 0.01)
         F.approx_count_distinct("link", rsd).alias("n_links"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements stating what the mention queries return.
+
+_RFC822_SQL = r"'^\s*(?:[A-Za-z]{3},\s*)?([0-9]{1,2})\s+([A-Za-z]{3})\s+([0-9]{4})(?:\s|$)'"
+
+ALIASES_SQL_CTE = r"""
+aliases AS (
+    SELECT alias, arg_max(ticker, asset_id) AS ticker, min(2 * asset_id + pos) AS alias_rank
+    FROM (SELECT asset_id, ticker, name AS alias, 0 AS pos FROM asset_master
+          UNION ALL
+          SELECT asset_id, ticker, pseudonym AS alias, 1 AS pos FROM asset_master
+          WHERE pseudonym IS NOT NULL)
+    WHERE alias IS NOT NULL
+    GROUP BY alias
+),
+alias_keys AS (
+    SELECT *, array_to_string(list_sort(list_filter(
+               regexp_split_to_array(lower(alias), '\s+'), lambda x: x <> '')), ' ') AS sort_key
+    FROM aliases
+),
+resolved AS (
+    SELECT k.alias, w.ticker
+    FROM alias_keys k
+    JOIN (SELECT sort_key, arg_min(ticker, alias_rank) AS ticker FROM alias_keys GROUP BY sort_key) w
+      ON k.sort_key = w.sort_key
+)"""
+
+DATED_ITEMS_SQL_CTE = ALIASES_SQL_CTE + f""",
+stamp_parts AS (
+    SELECT *, coalesce(description, '') AS body,
+           regexp_extract(pub_date, {_RFC822_SQL}, 1) AS d_day,
+           regexp_extract(pub_date, {_RFC822_SQL}, 2) AS d_mon,
+           regexp_extract(pub_date, {_RFC822_SQL}, 3) AS d_year
+    FROM feed_items
+),
+dated AS (
+    SELECT * EXCLUDE (d_day, d_mon, d_year),
+           CASE WHEN d_day <> '' THEN CAST(try_strptime(
+               d_day || ' ' || upper(d_mon[1]) || lower(d_mon[2:]) || ' ' || d_year, '%d %b %Y')
+               AS DATE) END AS published_date
+    FROM stamp_parts
+)"""
+
+MENTIONS_SQL_CTE = DATED_ITEMS_SQL_CTE + """,
+matched AS (
+    SELECT d.*, r.ticker
+    FROM dated d JOIN resolved r
+      ON contains(lower(d.title), lower(r.alias)) OR contains(lower(d.body), lower(r.alias))
+    WHERE d.published_date IS NOT NULL
+),
+mentions AS (
+    SELECT m.title, m.published_date, m.ticker, f.source_name AS source, m.body,
+           m.link AS url, m.fetched_at AS scraped_at
+    FROM (SELECT *, row_number() OVER (PARTITION BY title, published_date, ticker
+                                       ORDER BY fetched_at, fetch_id, item_pos) AS rn
+          FROM matched) m
+    LEFT JOIN news_feeds f ON m.feed_url = f.feed_url
+    WHERE m.rn = 1
+)"""
+
+ALIASES_SQL = "WITH " + ALIASES_SQL_CTE + """
+SELECT alias, ticker, alias_rank FROM aliases"""
+
+ALIAS_SORT_KEYS_SQL = "WITH " + ALIASES_SQL_CTE + """
+SELECT alias, sort_key FROM alias_keys"""
+
+ALIAS_OCCURRENCES_SQL = "WITH " + ALIASES_SQL_CTE + """
+SELECT DISTINCT i.link, i.title, a.alias, a.ticker
+FROM feed_items i JOIN aliases a
+  ON contains(lower(i.title), lower(a.alias))
+  OR contains(lower(coalesce(i.description, '')), lower(a.alias))"""
+
+ITEM_DATES_SQL = "WITH " + DATED_ITEMS_SQL_CTE + """
+SELECT fetch_id, item_pos, published_date FROM dated"""
+
+FEED_ARTICLES_SQL = """
+SELECT i.fetch_id, i.item_pos, f.source_name AS source, i.title, i.link, i.pub_date AS published,
+       coalesce(i.description, '') AS summary, i.fetched_at AS scraped_at
+FROM feed_items i LEFT JOIN news_feeds f ON i.feed_url = f.feed_url"""
+
+MENTION_TABLE_SQL = "WITH " + MENTIONS_SQL_CTE + """
+SELECT title, published_date, ticker, source, body, url, scraped_at FROM mentions"""
+
+_FETCH_CUTOFF_SQL = "(SELECT CAST(CAST(max(fetched_at) AS DATE) AS TIMESTAMP) FROM feed_items)"
+
+NEW_MENTIONS_SQL = "WITH " + DATED_ITEMS_SQL_CTE + f""",
+matched AS (
+    SELECT d.*, r.ticker, fetched_at < {_FETCH_CUTOFF_SQL} AS is_stored
+    FROM dated d JOIN resolved r
+      ON contains(lower(d.title), lower(r.alias)) OR contains(lower(d.body), lower(r.alias))
+    WHERE d.published_date IS NOT NULL
+),
+stored AS (SELECT DISTINCT title, published_date, ticker FROM matched WHERE is_stored),
+batch AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY title, published_date, ticker
+                                                ORDER BY fetched_at, fetch_id, item_pos) AS rn
+                   FROM matched WHERE NOT is_stored) WHERE rn = 1
+)
+SELECT b.title, b.published_date, b.ticker, f.source_name AS source, b.body, b.link AS url,
+       b.fetched_at AS scraped_at
+FROM batch b LEFT JOIN news_feeds f ON b.feed_url = f.feed_url
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.title = b.title
+                  AND s.published_date = b.published_date AND s.ticker = b.ticker)"""
+
+MENTIONS_WITH_ASSET_SQL = "WITH " + MENTIONS_SQL_CTE + """,
+names AS (SELECT ticker, arg_max(name, asset_id) AS name FROM asset_master GROUP BY ticker)
+SELECT m.title, m.published_date, m.ticker, n.name
+FROM mentions m LEFT JOIN names n ON m.ticker = n.ticker"""
+
+DAILY_MENTION_COUNTS_SQL = "WITH " + MENTIONS_SQL_CTE + """
+SELECT ticker, published_date, count(*) AS n_mentions, count(DISTINCT source) AS n_sources
+FROM mentions GROUP BY ticker, published_date"""
+
+FEED_ACTIVITY_SQL = "WITH " + DATED_ITEMS_SQL_CTE + """,
+per_feed AS (
+    SELECT feed_url, count(DISTINCT fetch_id) AS n_fetches, count(*) AS n_items,
+           count(DISTINCT link) AS n_links, count(*) FILTER (WHERE published_date IS NULL) AS n_undated
+    FROM dated GROUP BY feed_url
+),
+urls AS (SELECT feed_url FROM per_feed UNION SELECT feed_url FROM news_feeds)
+SELECT u.feed_url, f.source_name AS source, coalesce(p.n_fetches, 0) AS n_fetches,
+       coalesce(p.n_items, 0) AS n_items, coalesce(p.n_links, 0) AS n_links,
+       coalesce(p.n_undated, 0) AS n_undated
+FROM urls u LEFT JOIN per_feed p ON u.feed_url = p.feed_url
+LEFT JOIN news_feeds f ON u.feed_url = f.feed_url"""

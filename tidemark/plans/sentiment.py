@@ -201,3 +201,58 @@ def mentions_with_scores_run(spark: SparkSession, root: str) -> DataFrame:
     titles = named.select("title").distinct()
     return named.join(lexicon_scores(titles), "title").select(
         "title", "published_date", "ticker", "name", "label", "score")
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements stating what the sentiment queries return.
+
+SCORE_RUNS_SQL_CTE = """
+runs AS (
+    SELECT DISTINCT run_id, title,
+           CAST(CASE WHEN label = 'positive' THEN 1 WHEN label = 'negative' THEN -1 ELSE 0 END
+                AS DOUBLE) AS sentiment_score,
+           score AS score_confidence, model_name, analyzed_at
+    FROM title_scores
+),
+latest AS (SELECT * FROM runs WHERE analyzed_at = (SELECT max(analyzed_at) FROM title_scores)),
+confident AS (SELECT * FROM latest WHERE score_confidence >= 0.8)"""
+
+SCORED_MENTIONS_SQL_CTE = mentions_plan.MENTIONS_SQL_CTE + "," + SCORE_RUNS_SQL_CTE + """,
+scored AS (
+    SELECT m.title, m.published_date, m.ticker, c.sentiment_score, c.score_confidence
+    FROM mentions m JOIN confident c ON m.title = c.title
+),
+daily AS (
+    SELECT ticker, published_date, avg(sentiment_score) AS sentiment_score, count(*) AS n_mentions
+    FROM scored GROUP BY ticker, published_date
+)"""
+
+SCORE_RUNS_SQL = "WITH " + SCORE_RUNS_SQL_CTE + """
+SELECT run_id, title, sentiment_score, score_confidence, model_name, analyzed_at FROM runs"""
+
+LABEL_SCORES_SQL = """
+SELECT label,
+       CASE WHEN label = 'positive' THEN 1 WHEN label = 'negative' THEN -1 ELSE 0 END AS score,
+       count(*) AS n_rows
+FROM title_scores GROUP BY label"""
+
+LATEST_RUN_TIME_SQL = """
+SELECT analyzed_at AS latest_analyzed_at, run_id, n_rows FROM (
+    SELECT run_id, max(analyzed_at) AS analyzed_at, count(*) AS n_rows FROM title_scores GROUP BY run_id)
+ORDER BY analyzed_at DESC, run_id DESC LIMIT 1"""
+
+LATEST_RUN_SCORES_SQL = "WITH " + SCORE_RUNS_SQL_CTE + """
+SELECT title, sentiment_score, score_confidence FROM latest"""
+
+CONFIDENT_RUN_SCORES_SQL = "WITH " + SCORE_RUNS_SQL_CTE + """
+SELECT title, sentiment_score, score_confidence FROM confident"""
+
+MENTION_SCORES_SQL = "WITH " + SCORED_MENTIONS_SQL_CTE + """
+SELECT title, published_date, ticker, sentiment_score, score_confidence FROM scored"""
+
+DAILY_SENTIMENT_SQL = "WITH " + SCORED_MENTIONS_SQL_CTE + """
+SELECT ticker, published_date, sentiment_score, n_mentions FROM daily"""
+
+MENTION_SCORES_WITH_DAILY_MEAN_SQL = "WITH " + SCORED_MENTIONS_SQL_CTE + """
+SELECT s.title, s.published_date, s.ticker, s.sentiment_score, d.sentiment_score AS daily_mean
+FROM scored s JOIN daily d ON s.ticker = d.ticker AND s.published_date = d.published_date"""
