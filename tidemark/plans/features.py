@@ -95,3 +95,45 @@ def sentiment_direction(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg("next_day_return").alias("mean_return"))
 
 
+
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements stating what the feature queries return.
+
+FEATURES_SQL_CTE = ind_plan.SERIES_SQL_CTE + "," + sent_plan.SCORED_MENTIONS_SQL_CTE + """,
+with_sentiment AS (
+    SELECT i.*, coalesce(d.sentiment_score, 0.0) AS sentiment_score
+    FROM indicator_rows i
+    LEFT JOIN daily d ON i.ticker = d.ticker AND i.date = d.published_date
+),
+labelled AS (
+    SELECT *, CASE WHEN CAST(close AS DOUBLE) <> 0 THEN
+               (CAST(lead(close) OVER (PARTITION BY ticker ORDER BY date) AS DOUBLE)
+                - CAST(close AS DOUBLE)) / CAST(close AS DOUBLE) END AS next_day_return
+    FROM with_sentiment
+),
+features AS (
+    SELECT *, next_day_return > 0 AS next_day_up FROM labelled WHERE next_day_return IS NOT NULL
+)"""
+
+FEATURE_MATRIX_SQL = "WITH " + FEATURES_SQL_CTE + """
+SELECT ticker, date, sma_10, sma_20, ema_10, ema_20, rsi_14, daily_return, volume_sma_10,
+       sentiment_score, next_day_return, next_day_up
+FROM features"""
+
+INDICATORS_WITH_SENTIMENT_SQL = "WITH " + FEATURES_SQL_CTE + """
+SELECT ticker, date, sentiment_score FROM with_sentiment"""
+
+TRAINING_TABLE_SQL = "WITH " + FEATURES_SQL_CTE + """
+SELECT ticker, date, CAST(open AS DOUBLE) AS open, CAST(close AS DOUBLE) AS close,
+       CAST(high AS DOUBLE) AS high, CAST(low AS DOUBLE) AS low, CAST(volume AS DOUBLE) AS volume,
+       sma_10, sma_20, ema_10, ema_20, rsi_14, daily_return, volume_sma_10, sentiment_score,
+       next_day_up
+FROM features"""
+
+SENTIMENT_DIRECTION_SQL = "WITH " + FEATURES_SQL_CTE + """
+SELECT CASE WHEN sentiment_score > 0 THEN 'positive' WHEN sentiment_score < 0 THEN 'negative'
+            ELSE 'none' END AS sign,
+       next_day_up, count(*) AS n, avg(next_day_return) AS mean_return
+FROM features GROUP BY ALL"""

@@ -234,3 +234,160 @@ def evaluation_table(preds: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.union(p)
     return out.toDF("split", "metric", "value")
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements stating what the model-input and evaluation queries return, over the
+# deterministic stand-in predictions. The ROC area is written as an explicit count over
+# (positive, negative) pairs, and the sweep as every threshold against every row. The pair
+# count compares probabilities at 12 places: equal price series of two tickers give equal
+# RSI values, which summation order could otherwise split by a unit in the last place.
+
+PREDICTIONS_SQL_CTE = feat_plan.FEATURES_SQL_CTE + """,
+training_rows AS (
+    SELECT ticker, date, rsi_14, next_day_up,
+           [CAST(open AS DOUBLE), CAST(close AS DOUBLE), CAST(high AS DOUBLE), CAST(low AS DOUBLE),
+            CAST(volume AS DOUBLE), sma_10, sma_20, ema_10, ema_20, rsi_14, daily_return,
+            volume_sma_10, sentiment_score] AS features
+    FROM features
+),
+blocks AS (
+    SELECT ticker, date AS end_date, rsi_14,
+           list(features) OVER frame AS features, count(*) OVER frame AS frame_rows,
+           lead(next_day_up) OVER w AS label, lead(date) OVER w AS next_date
+    FROM training_rows
+    WINDOW w AS (PARTITION BY ticker ORDER BY date),
+           frame AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+),
+sequences AS (SELECT * FROM blocks WHERE frame_rows = 10 AND next_date IS NOT NULL),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY end_date) - 1 AS k,
+           count(*) OVER (PARTITION BY ticker) AS n
+    FROM sequences
+),
+split_sequences AS (
+    SELECT *, CASE WHEN k < floor(n * CAST(0.7 AS DOUBLE)) THEN 'train'
+                   WHEN k < floor(n * (CAST(0.7 AS DOUBLE) + CAST(0.15 AS DOUBLE))) THEN 'validation'
+                   ELSE 'test' END AS split
+    FROM numbered
+),
+predictions AS (
+    SELECT ticker, end_date, split, label, rsi_14 / 100.0 AS probability,
+           CASE WHEN rsi_14 IS NULL THEN NULL WHEN rsi_14 / 100.0 > 0.5 THEN 1 ELSE 0 END AS prediction,
+           CAST(label AS INTEGER) AS y
+    FROM split_sequences
+),
+validation_counts AS (
+    SELECT count(*) FILTER (WHERE y = 1 AND prediction = 1) AS tp,
+           count(*) FILTER (WHERE y = 0 AND prediction = 1) AS fp,
+           count(*) FILTER (WHERE y = 1 AND prediction = 0) AS fn,
+           count(*) FILTER (WHERE y = 0 AND prediction = 0) AS tn
+    FROM predictions WHERE split = 'validation'
+),
+sweep AS (
+    SELECT g.k, g.k * (1.0 / 99) AS threshold,
+           avg(CASE WHEN (p.probability > g.k * (1.0 / 99)) = (p.y = 1) THEN 1.0 ELSE 0.0 END) AS accuracy
+    FROM (SELECT CAST(range AS INTEGER) AS k FROM range(100)) g
+    CROSS JOIN (SELECT * FROM predictions WHERE split = 'validation' AND probability IS NOT NULL) p
+    GROUP BY g.k
+),
+best AS (SELECT * FROM sweep ORDER BY accuracy DESC, k LIMIT 1)"""
+
+FEATURE_VECTORS_SQL = "WITH " + PREDICTIONS_SQL_CTE + """
+SELECT ticker, date, features FROM training_rows"""
+
+SEQUENCES_SQL = "WITH " + PREDICTIONS_SQL_CTE + """
+SELECT ticker, end_date, features, label FROM sequences"""
+
+SEQUENCE_SPLITS_SQL = "WITH " + PREDICTIONS_SQL_CTE + """
+SELECT ticker, end_date, split FROM split_sequences"""
+
+STAND_IN_PREDICTIONS_SQL = "WITH " + PREDICTIONS_SQL_CTE + """
+SELECT ticker, end_date, split, label, probability FROM predictions"""
+
+BINARIZED_SQL = "WITH " + PREDICTIONS_SQL_CTE + """
+SELECT ticker, end_date, prediction FROM predictions"""
+
+CONFUSION_SQL = "WITH " + PREDICTIONS_SQL_CTE + """
+SELECT c.label, c.prediction, count(p.y) AS n
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) c(label, prediction)
+LEFT JOIN (SELECT * FROM predictions WHERE split = 'validation') p
+  ON p.y = c.label AND p.prediction = c.prediction
+GROUP BY c.label, c.prediction"""
+
+REPORT_SQL = "WITH " + PREDICTIONS_SQL_CTE + """,
+per_class AS (
+    SELECT '1' AS class,
+           coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision,
+           coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall, tp + fn AS support
+    FROM validation_counts
+    UNION ALL
+    SELECT '0', coalesce(tn / nullif(tn + fn, 0), 0.0), coalesce(tn / nullif(tn + fp, 0), 0.0),
+           tn + fp
+    FROM validation_counts
+),
+with_f1 AS (
+    SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0.0) AS f1
+    FROM per_class
+)
+SELECT class, precision, recall, f1, support FROM with_f1
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM with_f1
+UNION ALL
+SELECT 'weighted avg',
+       coalesce(sum(precision * support) / nullif(sum(support), 0), 0.0),
+       coalesce(sum(recall * support) / nullif(sum(support), 0), 0.0),
+       coalesce(sum(f1 * support) / nullif(sum(support), 0), 0.0), sum(support)
+FROM with_f1"""
+
+SPLIT_ACCURACY_SQL = "WITH " + PREDICTIONS_SQL_CTE + """
+SELECT s.split, avg(CASE WHEN p.prediction = p.y THEN 1.0 ELSE 0.0 END) AS accuracy,
+       count(p.y) AS n
+FROM (VALUES ('validation'), ('test')) s(split)
+LEFT JOIN predictions p ON p.split = s.split
+GROUP BY s.split"""
+
+UP_CLASS_SCORES_SQL = "WITH " + PREDICTIONS_SQL_CTE + """,
+pr AS (
+    SELECT coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision,
+           coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall
+    FROM validation_counts
+)
+SELECT precision, recall,
+       coalesce(2 * precision * recall / nullif(precision + recall, 0), 0.0) AS f1
+FROM pr"""
+
+EXACT_AUC_SQL = "WITH " + PREDICTIONS_SQL_CTE + """,
+pairs AS (
+    SELECT pos.split,
+           sum(CASE WHEN round(pos.probability, 12) > round(neg.probability, 12) THEN 1.0
+                    WHEN round(pos.probability, 12) = round(neg.probability, 12) THEN 0.5
+                    ELSE 0.0 END) AS wins
+    FROM predictions pos JOIN predictions neg
+      ON pos.split = neg.split AND pos.y = 1 AND neg.y = 0
+    GROUP BY pos.split
+),
+classes AS (
+    SELECT split, count(*) FILTER (WHERE y = 1) AS n_pos, count(*) FILTER (WHERE y = 0) AS n_neg
+    FROM predictions GROUP BY split
+)
+SELECT s.split, CASE WHEN c.n_pos > 0 AND c.n_neg > 0 THEN p.wins / (c.n_pos * c.n_neg) END AS auc
+FROM (VALUES ('validation'), ('test')) s(split)
+LEFT JOIN classes c ON c.split = s.split LEFT JOIN pairs p ON p.split = s.split"""
+
+SWEEP_SQL = "WITH " + PREDICTIONS_SQL_CTE + """
+SELECT k, threshold, accuracy FROM sweep"""
+
+BEST_THRESHOLD_SQL = "WITH " + PREDICTIONS_SQL_CTE + """
+SELECT k, threshold, accuracy FROM best"""
+
+TUNED_TEST_ACCURACY_SQL = "WITH " + PREDICTIONS_SQL_CTE + """
+SELECT b.threshold,
+       avg(CASE WHEN (p.probability > b.threshold) = (p.y = 1) THEN 1.0 ELSE 0.0 END) AS accuracy,
+       count(p.y) AS n
+FROM best b LEFT JOIN predictions p ON p.split = 'test'
+GROUP BY b.threshold"""
+
+TICKER_ACCURACY_SQL = "WITH " + PREDICTIONS_SQL_CTE + """
+SELECT ticker, avg(CASE WHEN prediction = y THEN 1.0 ELSE 0.0 END) AS accuracy, count(*) AS n
+FROM predictions WHERE split = 'test' GROUP BY ticker"""
