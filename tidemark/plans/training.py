@@ -92,11 +92,17 @@ def scaled_features(spark: SparkSession, root: str) -> DataFrame:
     return scaled_sequences(feat_plan.training_table(spark, root)).select("ticker", "end_date", "features")
 
 
+# Places the stand-in probability is rounded to. On a flat day the RSI is mathematically
+# unchanged, but the running sums can move it by a unit in the last place; rounding makes such
+# equal values tie, as the ROC area and the threshold sweep expect.
+PROBABILITY_PLACES = 12
+
+
 def stand_in_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Deterministic predictions: the block's last RSI over 100 as the up probability."""
     seqs = split_sequences(feat_plan.training_table(spark, root))
     return seqs.select("ticker", "end_date", "split", "label",
-                       (F.col("rsi_14") / 100.0).alias("probability"))
+                       F.round(F.col("rsi_14") / 100.0, PROBABILITY_PLACES).alias("probability"))
 
 
 def binarized(spark: SparkSession, root: str) -> DataFrame:
@@ -239,9 +245,7 @@ def evaluation_table(preds: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------- reference SQL
 # DuckDB statements stating what the model-input and evaluation queries return, over the
 # deterministic stand-in predictions. The ROC area is written as an explicit count over
-# (positive, negative) pairs, and the sweep as every threshold against every row. The pair
-# count compares probabilities at 12 places: equal price series of two tickers give equal
-# RSI values, which summation order could otherwise split by a unit in the last place.
+# (positive, negative) pairs, and the sweep as every threshold against every row.
 
 PREDICTIONS_SQL_CTE = feat_plan.FEATURES_SQL_CTE + """,
 training_rows AS (
@@ -272,8 +276,9 @@ split_sequences AS (
     FROM numbered
 ),
 predictions AS (
-    SELECT ticker, end_date, split, label, rsi_14 / 100.0 AS probability,
-           CASE WHEN rsi_14 IS NULL THEN NULL WHEN rsi_14 / 100.0 > 0.5 THEN 1 ELSE 0 END AS prediction,
+    SELECT ticker, end_date, split, label, round(rsi_14 / 100.0, 12) AS probability,
+           CASE WHEN rsi_14 IS NULL THEN NULL WHEN round(rsi_14 / 100.0, 12) > 0.5 THEN 1 ELSE 0 END
+             AS prediction,
            CAST(label AS INTEGER) AS y
     FROM split_sequences
 ),
@@ -360,9 +365,8 @@ FROM pr"""
 EXACT_AUC_SQL = "WITH " + PREDICTIONS_SQL_CTE + """,
 pairs AS (
     SELECT pos.split,
-           sum(CASE WHEN round(pos.probability, 12) > round(neg.probability, 12) THEN 1.0
-                    WHEN round(pos.probability, 12) = round(neg.probability, 12) THEN 0.5
-                    ELSE 0.0 END) AS wins
+           sum(CASE WHEN pos.probability > neg.probability THEN 1.0
+                    WHEN pos.probability = neg.probability THEN 0.5 ELSE 0.0 END) AS wins
     FROM predictions pos JOIN predictions neg
       ON pos.split = neg.split AND pos.y = 1 AND neg.y = 0
     GROUP BY pos.split
