@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tidemark import settings, storage
 from tidemark.operators import metrics
-from tidemark.operators.logistic import HISTORY_SCHEMA, LogisticModel, fit_early_stopping, flat_inputs
+from tidemark.operators.logistic import (
+    HISTORY_SCHEMA, LogisticModel, fit_early_stopping, flat_inputs, packed_inputs,
+)
 from tidemark.operators.sequences import chronological_split, feature_vector, minmax_scale, sliding_sequences
 from tidemark.plans import features as feat_plan
 
@@ -193,12 +195,11 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def early_stopping_history(spark: SparkSession, root: str) -> DataFrame:
     """Per epoch of the early-stopping fit: train and validation loss, and the kept epoch."""
     seqs = persisted_sequences(spark, root)
-    wide, xs = flat_inputs(seqs, N_INPUTS)
-    wide = wide.cache()
+    packed = packed_inputs(seqs).cache()
     try:
-        model = fit_early_stopping(wide, xs)
+        model = fit_early_stopping(packed, N_INPUTS)
     finally:
-        wide.unpersist()
+        packed.unpersist()
     rows = [(h["epoch"], h["train_loss"], h["val_loss"], h["is_best"]) for h in model.history]
     return spark.createDataFrame(rows, HISTORY_SCHEMA)
 
@@ -206,12 +207,11 @@ def early_stopping_history(spark: SparkSession, root: str) -> DataFrame:
 def training_job(spark: SparkSession, root: str) -> DataFrame:
     """Sequences, chronological split, early-stopped fit, saved model, metrics per split."""
     seqs = persisted_sequences(spark, root)
-    wide, xs = flat_inputs(seqs, N_INPUTS)
-    wide = wide.cache()
+    packed = packed_inputs(seqs).cache()
     try:
-        model = fit_early_stopping(wide, xs)
+        model = fit_early_stopping(packed, N_INPUTS)
     finally:
-        wide.unpersist()
+        packed.unpersist()
     out = storage.run_dir(spark, "training")
     model.save(spark, f"{out}/model")
     preds = logistic_probabilities(model, seqs).select("ticker", "end_date", "split", "label", "probability")
