@@ -157,7 +157,7 @@ def compute_indicators(
     out = out.withColumn(
         f"rsi_{rsi_length}",
         F.when((F.col("_nd") >= rsi_length) & (total > 0),
-               F.lit(100.0) * F.col("_gain") / total),
+               F.lit(100.0) * (F.col("_gain") / total)),
     )
     helpers = ["_prev_close", "_d", "_nd", "_i", "_blk", "_j", "_gain", "_loss"]
     helpers += [f"_num_ema_{s}" for s in ema_spans] + [f"_den_ema_{s}" for s in ema_spans]
