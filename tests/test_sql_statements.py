@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference statement, on the small tables and the odd ones."""
+"""Each query against the DuckDB statement of its result, on the small tables and the odd ones."""
 
 import pytest
 
@@ -82,12 +82,12 @@ ODD_CASES = [
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql_statement(spark, sf001, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_matches_reference_sql_on_odd_tables(spark, odd, name):
+def test_matches_sql_statement_on_odd_tables(spark, odd, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, odd), odd, sql)

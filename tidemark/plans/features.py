@@ -98,7 +98,7 @@ def sentiment_direction(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the feature queries return.
 
 FEATURES_SQL_CTE = ind_plan.SERIES_SQL_CTE + "," + sent_plan.SCORED_MENTIONS_SQL_CTE + """,

@@ -129,7 +129,7 @@ def labelled_indicator_keys(indicator_rows: DataFrame) -> DataFrame:
         "ticker", "date")
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the indicator queries return. Exponential means are written
 # as explicit weighted sums over all earlier rows of the ticker (a self-join), independent of
 # the blocked running sums the Spark job uses.

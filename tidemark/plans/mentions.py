@@ -318,7 +318,7 @@ def distinct_links_per_month(spark: SparkSession, root: str, rsd: float = 0.01)
     )
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the mention queries return.
 
 _RFC822_SQL = r"'^\s*(?:[A-Za-z]{3},\s*)?([0-9]{1,2})\s+([A-Za-z]{3})\s+([0-9]{4})(?:\s|$)'"

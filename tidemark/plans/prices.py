@@ -205,7 +205,7 @@ def ticker_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements over the input tables (registered as views under their names) that state
 # what the price queries return; the tests compare each query with its statement.
 

@@ -203,7 +203,7 @@ def mentions_with_scores_run(spark: SparkSession, root: str) -> DataFrame:
         "title", "published_date", "ticker", "name", "label", "score")
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the sentiment queries return.
 
 SCORE_RUNS_SQL_CTE = """

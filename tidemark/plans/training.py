@@ -242,7 +242,7 @@ def evaluation_table(preds: DataFrame) -> DataFrame:
     return out.toDF("split", "metric", "value")
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the model-input and evaluation queries return, over the
 # deterministic stand-in predictions. The ROC area is written as an explicit count over
 # (positive, negative) pairs, and the sweep as every threshold against every row.
