@@ -66,23 +66,26 @@ def discounted_sums(df: DataFrame, terms: dict[str, tuple[Column, float]], w: Wi
     """
     wb = (Window.partitionBy(key, "_blk").orderBy(order)
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # All local sums share one window operator, and all carries another: each step is a
+    # single select, so the optimizer keeps one sort per window specification.
+    local = []
     for name, (x, r) in terms.items():
         if r == 0.0:
-            df = df.withColumn(f"_loc_{name}", F.coalesce(x, F.lit(0.0)))
-            continue
-        scaled = F.coalesce(x, F.lit(0.0)) * F.pow(F.lit(r), -F.col("_j"))
-        df = df.withColumn(f"_loc_{name}", F.pow(F.lit(r), F.col("_j")) * F.sum(scaled).over(wb))
+            local.append(F.coalesce(x, F.lit(0.0)).alias(f"_loc_{name}"))
+        else:
+            scaled = F.coalesce(x, F.lit(0.0)) * F.pow(F.lit(r), -F.col("_j"))
+            local.append((F.pow(F.lit(r), F.col("_j")) * F.sum(scaled).over(wb)).alias(f"_loc_{name}"))
+    df = df.select("*", *local)
     wc = w.rowsBetween(Window.unboundedPreceding, -1)
+    carried = []
     for name, (x, r) in terms.items():
         if r == 0.0:
-            df = df.withColumn(name, F.col(f"_loc_{name}")).drop(f"_loc_{name}")
+            carried.append(F.col(f"_loc_{name}").alias(name))
             continue
         carry = F.last(F.when(F.col("_j") == b - 1, F.col(f"_loc_{name}")), ignorenulls=True).over(wc)
-        df = df.withColumn(
-            name,
-            F.col(f"_loc_{name}")
-            + F.pow(F.lit(r), F.col("_j") + 1) * F.coalesce(carry, F.lit(0.0)),
-        )
+        carried.append((F.col(f"_loc_{name}")
+                        + F.pow(F.lit(r), F.col("_j") + 1) * F.coalesce(carry, F.lit(0.0))).alias(name))
+    df = df.select("*", *carried)
     return df.drop(*[f"_loc_{n}" for n in terms])
 
 

@@ -45,10 +45,18 @@ def feature_rows(indicator_rows: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def build(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled feature rows from the stored bars and the daily sentiment.
+
+    The sentiment is attached to the bars before the indicator windows: both sides leave
+    their aggregates hash-partitioned on ``(ticker, date)``, so the join needs no exchange, and
+    the windows and the label then share one exchange by ticker. Attaching a column to every
+    bar changes no indicator and no row.
+    """
     bars = prices_plan.bars(spark, root)
-    rows = ind_plan.complete_indicator_rows(bars)
     daily = sent_plan.daily_sentiment(spark, root)
-    return feature_rows(rows, daily)
+    rows = ind_plan.complete_indicator_rows(with_sentiment(bars, daily))
+    labelled = next_day_labels(rows).drop("next_close")
+    return labelled.where(F.col("next_day_return").isNotNull())
 
 
 def store_features(spark: SparkSession, features: DataFrame, target: str) -> DataFrame:
