@@ -124,13 +124,15 @@ def test_substring_methods_agree(spark):
         (3, "S&P 500 slips", ""),
     ], "id int, title string, body string")
     aliases = spark.createDataFrame([("Quantrix", "Q"), ("Acme", "A"), ("Horizon", "H"),
-                                     ("S&P 500", "S"), ("Zed", "Z")], "alias string, ticker string")
+                                     ("S&P 500", "S"), ("Zed", "Z"), ("es", "E")],
+                                    "alias string, ticker string")
     rows = {}
-    for method in ("nested_loop", "automaton"):
+    for method in ("nested_loop", "automaton", "shuffle"):
         m = substring_matches(texts, aliases, ["title", "body"], method)
         rows[method] = sorted((r["id"], r["alias"]) for r in m.collect())
-    assert rows["nested_loop"] == rows["automaton"]
-    assert rows["nested_loop"] == [(1, "Acme"), (1, "Quantrix"), (2, "Horizon"), (3, "S&P 500")]
+    assert rows["nested_loop"] == rows["automaton"] == rows["shuffle"]
+    assert rows["nested_loop"] == [(1, "Acme"), (1, "Quantrix"), (1, "es"), (2, "Horizon"),
+                                   (3, "S&P 500")]
 
 
 def test_rfc822_date(spark):

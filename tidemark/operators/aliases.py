@@ -9,7 +9,8 @@
   bigrams of the token-sort keys, which is lossless for thresholds of 75 and above (see
   ``_gram_size``), then pruned by the length bound and scored.
 
-Both only ever broadcast the alias dictionary, whose size is checked first.
+Both broadcast the alias dictionary only when its counted size is below a bound, and fall back
+to shuffle joins beyond it.
 """
 
 from __future__ import annotations
@@ -64,11 +65,8 @@ def resolve_by_sort_key(aliases: DataFrame) -> DataFrame:
         "alias", "alias_rank", "sort_key", F.col("resolved_ticker").alias("ticker"))
 
 
-def _checked_alias_count(aliases: DataFrame) -> int:
-    n = aliases.count()
-    if n > BROADCAST_MAX_ALIASES:
-        raise ValueError(f"alias dictionary of {n} rows exceeds the broadcast bound")
-    return n
+def _alias_count(aliases: DataFrame) -> int:
+    return aliases.count()
 
 
 def _nested_loop_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[str]) -> DataFrame:
@@ -88,7 +86,7 @@ def _automaton_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence
     import ahocorasick  # local import: only needed for large dictionaries
 
     alias_cols = aliases.columns
-    rows = aliases.collect()  # bounded by _checked_alias_count
+    rows = aliases.collect()  # callers use this path only below BROADCAST_MAX_ALIASES
     index_of = {name: i for i, name in enumerate(alias_cols)}
     entries = [tuple(r) for r in rows]
     patterns: dict[str, list[int]] = {}
@@ -123,21 +121,72 @@ def _automaton_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence
     return texts.mapInPandas(match, out_schema)
 
 
+# Characters of the anchor gram of the shuffle matcher; shorter aliases are broadcast.
+ANCHOR_LENGTH = 3
+
+
+def _shuffle_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[str]) -> DataFrame:
+    """Substring matches for dictionaries too large to ship: an equi-join on anchor grams.
+
+    Every alias of at least ``ANCHOR_LENGTH`` characters is keyed by its first lower-cased
+    gram; every text emits its distinct grams. An alias that occurs in a text shares its anchor
+    with it, so the equi-join (a shuffle on the gram) followed by the exact ``contains`` test is
+    lossless. Aliases shorter than the anchor are few (bounded by the alphabet) and matched by
+    a nested-loop join.
+    """
+    q = ANCHOR_LENGTH
+    keyed = texts.withColumn("_tid", F.monotonically_increasing_id())
+    lowered = keyed
+    for c in text_cols:
+        lowered = lowered.withColumn(f"_lc_{c}", F.lower(F.coalesce(F.col(c), F.lit(""))))
+    al = aliases.withColumn("_alias_lc", F.lower(F.col("alias")))
+    long_al = al.where(F.length("_alias_lc") >= q).withColumn("_g", F.substring("_alias_lc", 1, q))
+    short_al = al.where(F.length("_alias_lc") < q).drop("_alias_lc")
+
+    def grams(c: str):
+        txt = F.col(f"_lc_{c}")
+        n = F.length(txt) - q + 1
+        return F.when(n > 0, F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+                                          lambda p: F.substring(txt, p, q)))
+
+    all_grams = F.array_distinct(F.flatten(F.array(*[F.coalesce(grams(c), F.array().cast("array<string>"))
+                                                     for c in text_cols])))
+    text_grams = lowered.select("_tid", F.explode(all_grams).alias("_g"))
+    cond: Column | None = None
+    for c in text_cols:
+        hit = F.col(f"_lc_{c}").contains(F.col("_alias_lc"))
+        cond = hit if cond is None else cond | hit
+    candidates = text_grams.join(long_al, "_g").drop("_g")
+    long_hits = (lowered.join(candidates, "_tid").where(cond)
+                 .drop("_alias_lc", "_tid", *[f"_lc_{c}" for c in text_cols]))
+    short_hits = _nested_loop_matches(texts, short_al, text_cols)
+    return long_hits.unionByName(short_hits)
+
+
 def substring_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[str],
                       method: str = "auto") -> DataFrame:
     """Rows of ``texts`` joined to every alias whose lower-cased text occurs in a text column.
 
     A null text counts as empty. Lower-casing is per Unicode character; no other
     normalisation, so an alias also matches inside a longer word. ``aliases`` must have an
-    ``alias`` column; its other columns are carried along.
+    ``alias`` column; its other columns are carried along. ``auto`` picks by dictionary size:
+    a broadcast nested-loop join for small dictionaries, an automaton shipped to every task up
+    to ``BROADCAST_MAX_ALIASES``, and a shuffle join on anchor grams beyond that.
     """
-    n = _checked_alias_count(aliases)
     if method == "auto":
-        method = "nested_loop" if n <= NESTED_LOOP_MAX_ALIASES else "automaton"
+        n = _alias_count(aliases)
+        if n <= NESTED_LOOP_MAX_ALIASES:
+            method = "nested_loop"
+        elif n <= BROADCAST_MAX_ALIASES:
+            method = "automaton"
+        else:
+            method = "shuffle"
     if method == "nested_loop":
         return _nested_loop_matches(texts, aliases, text_cols)
     if method == "automaton":
         return _automaton_matches(texts, aliases, text_cols)
+    if method == "shuffle":
+        return _shuffle_matches(texts, aliases, text_cols)
     raise ValueError(f"unknown method {method!r}")
 
 
@@ -172,7 +221,6 @@ def best_fuzzy_alias(candidates: DataFrame, aliases: DataFrame, threshold: float
     cannot reach the threshold are skipped: pairs sharing no blocking gram, and pairs whose
     lengths break the bound ``200 min(m, n) >= t (m + n)``.
     """
-    _checked_alias_count(aliases)
     q = _gram_size(threshold)
     cands = candidates.select(F.col(candidate_col).alias("candidate")).distinct().withColumn(
         "_ckey", token_sort_key(F.col("candidate")))
@@ -182,7 +230,7 @@ def best_fuzzy_alias(candidates: DataFrame, aliases: DataFrame, threshold: float
     ag = keyed.select("alias", "ticker", "alias_rank", "_akey",
                       F.explode(_grams(F.col("_akey"), q)).alias("_g"))
     pairs = (
-        cg.join(F.broadcast(ag), "_g")
+        cg.join(F.broadcast(ag) if _alias_count(aliases) <= BROADCAST_MAX_ALIASES else ag, "_g")
         .where(can_reach(F.length("_ckey"), F.length("_akey"), threshold))
         .drop("_g")
         .repartition("candidate")
