@@ -146,3 +146,15 @@ def test_rfc822_date(spark):
         None: None,
     }
     assert _apply(spark, rfc822_date, list(cases)) == list(cases.values())
+
+
+def test_mention_table_is_the_same_for_every_matcher(spark, sf001):
+    from oracle import assert_same_rows
+    from tidemark import catalog
+    from tidemark.plans.mentions import MENTION_COLUMNS, MENTION_TABLE_SQL, alias_mentions
+
+    inputs = (catalog.feed_items(spark, sf001), catalog.asset_master(spark, sf001),
+              catalog.news_feeds(spark, sf001))
+    for method in ("automaton", "shuffle"):
+        got = alias_mentions(*inputs, method=method).mentions.select(*MENTION_COLUMNS)
+        assert_same_rows(got, sf001, MENTION_TABLE_SQL)

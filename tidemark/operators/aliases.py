@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark import storage
 from tidemark.functions.similarity import can_reach, name_similarity
 from tidemark.functions.text import token_sort_key
 from tidemark.functions.shipping import ship_by_value
@@ -135,7 +136,10 @@ def _shuffle_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[s
     a nested-loop join.
     """
     q = ANCHOR_LENGTH
-    keyed = texts.withColumn("_tid", F.monotonically_increasing_id())
+    # Row ids are fixed by writing the numbered texts once: both branches below read the same
+    # ids, whatever is recomputed.
+    keyed = storage.materialize(texts.withColumn("_tid", F.monotonically_increasing_id()),
+                                texts.sparkSession, "matcher-texts")
     lowered = keyed
     for c in text_cols:
         lowered = lowered.withColumn(f"_lc_{c}", F.lower(F.coalesce(F.col(c), F.lit(""))))
@@ -159,7 +163,7 @@ def _shuffle_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[s
     candidates = text_grams.join(long_al, "_g").drop("_g")
     long_hits = (lowered.join(candidates, "_tid").where(cond)
                  .drop("_alias_lc", "_tid", *[f"_lc_{c}" for c in text_cols]))
-    short_hits = _nested_loop_matches(texts, short_al, text_cols)
+    short_hits = _nested_loop_matches(keyed.drop("_tid"), short_al, text_cols)
     return long_hits.unionByName(short_hits)
 
 
