@@ -115,3 +115,27 @@ def test_metrics_on_six_rows(spark):
     assert cm == {(0, 0): 2, (0, 1): 1, (1, 0): 2, (1, 1): 1}
     binned = {r["split"]: r["auc"] for r in metrics.roc_auc_binned(preds).collect()}
     assert abs(binned["validation"] - 13 / 18) <= 0.01 and binned["test"] is None
+
+
+def test_minmax_scale_uses_training_ranges_only(spark):
+    from tidemark.operators.sequences import minmax_scale
+
+    # Made-up blocks of two rows by two features.
+    rows = [
+        ("T", 1, "train", [[1.0, 10.0], [3.0, None]]),
+        ("T", 2, "train", [[2.0, 20.0], [5.0, 10.0]]),
+        ("T", 3, "validation", [[9.0, 30.0], [None, 40.0]]),
+        ("U", 1, "train", [[4.0, 10.0], [1.0, 10.0]]),
+    ]
+    seqs = spark.createDataFrame(rows, "ticker string, end_date int, split string, "
+                                       "features array<array<double>>")
+    got = {(r["ticker"], r["end_date"]): r["features"]
+           for r in minmax_scale(seqs, n_features=2).collect()}
+    # Feature 0 spans 1..5 over training rows, feature 1 spans 10..20.
+    assert got[("T", 1)] == [[0.0, 0.0], [0.5, None]]
+    assert got[("T", 3)] == [[2.0, 2.0], [None, 3.0]]
+    assert got[("U", 1)] == [[0.75, 0.0], [0.0, 0.0]]
+    constant = spark.createDataFrame([("T", 1, "train", [[7.0], [7.0]])],
+                                     "ticker string, end_date int, split string, "
+                                     "features array<array<double>>")
+    assert minmax_scale(constant, n_features=1).first()["features"] == [[0.0], [0.0]]

@@ -55,6 +55,7 @@ CASES = {
     "feature_vectors": (training.feature_vectors, training.FEATURE_VECTORS_SQL),
     "sequences": (training.sequences, training.SEQUENCES_SQL),
     "sequence_splits": (training.sequence_splits, training.SEQUENCE_SPLITS_SQL),
+    "scaled_features": (training.scaled_features, training.SCALED_FEATURES_SQL),
     "stand_in_predictions": (training.stand_in_predictions, training.STAND_IN_PREDICTIONS_SQL),
     "binarized": (training.binarized, training.BINARIZED_SQL),
     "confusion": (training.confusion, training.CONFUSION_SQL),

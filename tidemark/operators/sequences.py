@@ -63,11 +63,15 @@ def chronological_split(seqs: DataFrame, train: float = settings.TRAIN_RATIO,
 
 def feature_ranges(seqs: DataFrame, n_features: int) -> Column:
     """Scalar subquery: per feature position, (lo, hi) over every row of every train block."""
+    def position(f: int):
+        # A one-argument lambda: transform() would pass the element index to a second one.
+        return lambda row: row[f]
+
     per_seq = seqs.where(F.col("split") == "train").select(*[
-        F.array_min(F.transform("features", lambda r, f=f: r[f])).alias(f"lo{f}")
+        F.array_min(F.transform("features", position(f))).alias(f"lo{f}")
         for f in range(n_features)
     ] + [
-        F.array_max(F.transform("features", lambda r, f=f: r[f])).alias(f"hi{f}")
+        F.array_max(F.transform("features", position(f))).alias(f"hi{f}")
         for f in range(n_features)
     ])
     agg = per_seq.agg(F.array(*[

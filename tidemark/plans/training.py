@@ -395,3 +395,18 @@ GROUP BY b.threshold"""
 TICKER_ACCURACY_SQL = "WITH " + PREDICTIONS_SQL_CTE + """
 SELECT ticker, avg(CASE WHEN prediction = y THEN 1.0 ELSE 0.0 END) AS accuracy, count(*) AS n
 FROM predictions WHERE split = 'test' GROUP BY ticker"""
+
+SCALED_FEATURES_SQL = "WITH " + PREDICTIONS_SQL_CTE + """,
+train_rows AS (SELECT unnest(features) AS r FROM split_sequences WHERE split = 'train'),
+positions AS (SELECT CAST(range AS INTEGER) + 1 AS f FROM range(13)),
+ranges AS (
+    SELECT list(lo ORDER BY f) AS lo, list(hi ORDER BY f) AS hi FROM (
+        SELECT p.f, min(r[p.f]) AS lo, max(r[p.f]) AS hi
+        FROM train_rows t CROSS JOIN positions p GROUP BY p.f)
+)
+SELECT s.ticker, s.end_date,
+       list_transform(s.features, lambda row: list_transform(row, lambda x, i:
+           CASE WHEN x IS NULL THEN NULL
+                WHEN g.hi[i] = g.lo[i] THEN 0.0
+                ELSE (x - g.lo[i]) / (g.hi[i] - g.lo[i]) END)) AS features
+FROM split_sequences s CROSS JOIN ranges g"""
