@@ -68,6 +68,11 @@ CASES = {
     "tuned_test_accuracy": (training.tuned_test_accuracy, training.TUNED_TEST_ACCURACY_SQL),
     "ticker_accuracy": (training.ticker_accuracy, training.TICKER_ACCURACY_SQL),
     "streamed_price_table": (streaming.streamed_price_table, prices.PRICE_TABLE_SQL),
+    "price_job_run": (prices.run_price_job, prices.PRICE_TABLE_SQL),
+    "indicator_job_run": (indicators.run_indicator_job, indicators.INDICATOR_ROWS_SQL),
+    "feature_job_run": (features.run_feature_job, features.FEATURE_MATRIX_SQL),
+    "mention_job_run": (mentions.run_mention_job, mentions.MENTION_TABLE_SQL),
+    "score_load_run": (sentiment.run_score_load, sentiment.SCORE_RUNS_SQL),
     "streamed_mention_table": (streaming.streamed_mention_table, mentions.MENTION_TABLE_SQL),
     "streamed_mention_counts": (streaming.streamed_mention_counts, mentions.DAILY_MENTION_COUNTS_SQL),
     "streamed_daily_sentiment": (streaming.streamed_daily_sentiment, sentiment.DAILY_SENTIMENT_SQL),

@@ -106,6 +106,14 @@ def sentiment_direction(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+def run_feature_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the labelled feature rows (insert-if-absent on ticker and date) and return them."""
+    target = storage.run_dir(spark, "feature-job")
+    store_features(spark, build(spark, root), target)
+    return spark.read.parquet(target).select(*FEATURE_MATRIX_COLUMNS)
+
+
 # ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the feature queries return.
 

@@ -129,6 +129,15 @@ def labelled_indicator_keys(indicator_rows: DataFrame) -> DataFrame:
         "ticker", "date")
 
 
+
+def run_indicator_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the indicator rows of a freshly loaded price table, stamped with one run time."""
+    bars = prices.run_price_job(spark, root)
+    target = storage.run_dir(spark, "indicator-job")
+    store_indicators(spark, bars, target, datetime.now())
+    return spark.read.parquet(target).select(*INDICATOR_OUTPUT)
+
+
 # ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the indicator queries return. Exponential means are written
 # as explicit weighted sums over all earlier rows of the ticker (a self-join), independent of

@@ -318,6 +318,17 @@ def distinct_links_per_month(spark: SparkSession, root: str, rsd: float = 0.01)
     )
 
 
+
+def run_mention_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the alias mentions with content ids, quarantining undated items; return them."""
+    folder = storage.run_dir(spark, "mention-job")
+    result = alias_mentions(*_inputs(spark, root))
+    storage.append_new(spark, result.rejects, f"{folder}/undated_items", ["fetch_id", "item_pos"])
+    load_mentions(spark, result.mentions, f"{folder}/mentions")
+    stored = storage.read_or_empty(spark, f"{folder}/mentions", MENTION_TABLE)
+    return stored.select(*MENTION_COLUMNS)
+
+
 # ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the mention queries return.
 

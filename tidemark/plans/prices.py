@@ -205,6 +205,19 @@ def ticker_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+def run_price_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed line into a fresh price table and return the stored table.
+
+    Rejected lines go to the quarantine table beside it; bars are inserted if absent with
+    surrogate ids. Both tables live in a new folder under the shared folder.
+    """
+    folder = storage.run_dir(spark, "price-job")
+    load_prices(spark, catalog.price_landing(spark, root), catalog.asset_master(spark, root),
+                f"{folder}/prices", f"{folder}/price_rejects")
+    return storage.read_or_empty(spark, f"{folder}/prices", PRICE_TABLE)
+
+
 # ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements over the input tables (registered as views under their names) that state
 # what the price queries return; the tests compare each query with its statement.

@@ -203,6 +203,14 @@ def mentions_with_scores_run(spark: SparkSession, root: str) -> DataFrame:
         "title", "published_date", "ticker", "name", "label", "score")
 
 
+
+def run_score_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append the classifier runs to a score table partitioned by run and return the table."""
+    target = storage.run_dir(spark, "score-runs")
+    append_run(spark, score_run_table(spark, root), target)
+    return storage.read_or_empty(spark, target, SCORE_TABLE).select(*SCORE_TABLE.fieldNames())
+
+
 # ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the sentiment queries return.
 
