@@ -139,3 +139,13 @@ def test_minmax_scale_uses_training_ranges_only(spark):
                                      "ticker string, end_date int, split string, "
                                      "features array<array<double>>")
     assert minmax_scale(constant, n_features=1).first()["features"] == [[0.0], [0.0]]
+
+
+def test_dense_ids_are_unique_and_consecutive(spark, tmp_path):
+    from tidemark.operators.ids import assign_dense_ids
+
+    path = str(tmp_path / "rows")
+    spark.range(0, 1000, 1, 7).selectExpr("id % 3 AS k", "id AS v").write.parquet(path)
+    rows = spark.read.parquet(path)
+    ids = sorted(r["content_id"] for r in assign_dense_ids(rows, 500, "content_id").collect())
+    assert ids == list(range(501, 1501))

@@ -55,7 +55,9 @@ def test_news_stream_with_restart_equals_whole_table(spark, sf001):
     _stage(items, "fetched_at", src, 4, 2, 3)
     ingest_news(spark, src, *args, max_files_per_trigger=1)
     cols = list(mentions.MENTION_COLUMNS)
-    got = spark.read.parquet(tables.path("mentions")).select(*cols)
+    stored = spark.read.parquet(tables.path("mentions"))
+    assert stored.select("content_id").distinct().count() == stored.count()
+    got = stored.select(*cols)
     want = mentions.mention_table(spark, sf001).select(*cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     counts = latest_snapshots(spark, tables.path("daily_counts"), COUNT_SNAPSHOTS)

@@ -41,3 +41,30 @@ def assign_ids(rows: DataFrame, group: str, order: str, start: Column | int = 0,
 def max_id(stored: DataFrame, id_col: str) -> Column:
     """Scalar subquery with the stored maximum id (0 for an empty table)."""
     return stored.select(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()
+
+
+def assign_dense_ids(rows: DataFrame, start: Column | int = 0, id_col: str = "id") -> DataFrame:
+    """Add ``id_col``: the consecutive bigints ``start + 1 ..`` in the rows' partition order.
+
+    Use this when ids need only be unique and dense, and no group may be held by one task: a
+    key that holds a third of all rows is numbered by the tasks that already hold its rows.
+    Each row's position within its partition comes from ``monotonically_increasing_id``
+    (partition index in the upper bits); the partition offsets are a prefix sum over one row
+    per partition. ``rows`` must be stable under recomputation (a written table read back),
+    since the ids follow its partition layout.
+    """
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    tagged = rows.select("*", F.spark_partition_id().alias("_pid"),
+                         F.monotonically_increasing_id().alias("_mid"))
+    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_pid",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+    )
+    within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return (
+        tagged.join(F.broadcast(offsets), "_pid")
+        .withColumn(id_col, (start_col + F.col("_offset") + within + 1).cast("bigint"))
+        .drop("_pid", "_mid", "_offset")
+    )

@@ -32,7 +32,7 @@ from tidemark.operators.aliases import (
     alias_dictionary, best_fuzzy_alias, resolve_by_sort_key, substring_matches,
 )
 from tidemark.operators.dedup import first_wins, insert_if_absent
-from tidemark.operators.ids import assign_ids, max_id
+from tidemark.operators.ids import assign_dense_ids, max_id
 from tidemark.sources.feeds import article_rows, with_published_date
 from tidemark.functions.shipping import ship_by_value
 
@@ -160,8 +160,10 @@ def load_mentions(spark: SparkSession, mentions: DataFrame, target: str) -> Data
     stored = storage.read_or_empty(spark, target, MENTION_TABLE)
     added = insert_if_absent(mentions, stored, MENTION_KEYS, ["scraped_at"],
                              ["source", "body", "url"])
-    added = assign_ids(added, "ticker", "published_date", max_id(stored, "content_id"),
-                       "content_id")
+    # Mentions of the most quoted fund can be a large share of a batch, so ids are numbered
+    # per partition of the written batch rather than per ticker.
+    added = storage.materialize(added, spark, "mention-rows")
+    added = assign_dense_ids(added, max_id(stored, "content_id"), "content_id")
     added = storage.materialize(added.select(*MENTION_TABLE.fieldNames()), spark, "mention-batch")
     storage.append(added, target)
     return added
