@@ -115,7 +115,7 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     rules decide validity: a JSON error body becomes lines whose date does not parse.
     """
     raw = (
-        spark.read.option("wholetext", True).text(path)
+        spark.read.text(path, wholetext=True)
         .select(
             F.col("vendor_code").cast("string").alias("vendor_code"),
             F.col("download_id").cast("bigint").alias("download_id"),
