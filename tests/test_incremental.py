@@ -28,3 +28,29 @@ def test_incremental_runs(spark, sf001):
     # Later runs only add keys; every stored key is a bar of the full load.
     all_bars = prices_plan.bars(spark, sf001).select("ticker", "date")
     assert stored.select("ticker", "date").exceptAll(all_bars).count() == 0
+
+
+def test_new_indicator_and_feature_rows(spark, sf001):
+    from tidemark.plans import indicators, features
+
+    stored_bars, full_bars = prices_plan.stored_and_full_bars(spark, sf001)
+    keys = ["ticker", "date"]
+    # The bars after the load are the first-wins bars of every line.
+    assert full_bars.exceptAll(prices_plan.bars(spark, sf001)).count() == 0
+    assert prices_plan.bars(spark, sf001).exceptAll(full_bars).count() == 0
+
+    new_ind = indicators.new_indicator_rows(spark, sf001)
+    stored_ind = ind_plan.complete_indicator_rows(stored_bars).select(*keys)
+    all_ind = indicators.indicator_rows(spark, sf001).select(*keys)
+    assert new_ind.select(*keys).join(stored_ind, keys, "inner").count() == 0
+    assert stored_ind.unionByName(new_ind.select(*keys)).exceptAll(all_ind).count() == 0
+    assert all_ind.exceptAll(stored_ind.unionByName(new_ind.select(*keys))).count() == 0
+
+    new_feat = features.new_feature_rows(spark, sf001)
+    assert new_feat.groupBy(*keys).count().where("count > 1").count() == 0
+    all_feat = features.feature_matrix(spark, sf001)
+    cols = list(features.FEATURE_MATRIX_COLUMNS)
+    assert new_feat.select(*cols).exceptAll(all_feat.select(*cols)).count() == 0
+    # The latest day's bars that now have a next bar are labelled in this batch.
+    added = prices_plan.new_price_rows(spark, sf001).select(*keys)
+    assert new_feat.count() > 0 or added.count() == 0

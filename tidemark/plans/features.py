@@ -114,6 +114,26 @@ def run_feature_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target).select(*FEATURE_MATRIX_COLUMNS)
 
 
+
+def new_feature_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows the latest landing day adds to those stored from earlier landings.
+
+    Insert-if-absent keyed by ``(ticker, date)``: the new bars' rows, and the row of each
+    ticker's previous last bar, which gets its label once its next bar has landed.
+    """
+    stored_bars, full_bars = prices_plan.stored_and_full_bars(spark, root)
+    daily = sent_plan.daily_sentiment(spark, root)
+
+    def labelled(bars: DataFrame) -> DataFrame:
+        rows = ind_plan.complete_indicator_rows(with_sentiment(bars, daily))
+        out = next_day_labels(rows).drop("next_close")
+        return out.where(F.col("next_day_return").isNotNull())
+
+    stored = labelled(stored_bars).select("ticker", "date")
+    return labelled(full_bars).select(*FEATURE_MATRIX_COLUMNS).join(
+        stored, ["ticker", "date"], "left_anti")
+
+
 # ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the feature queries return.
 

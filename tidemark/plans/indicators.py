@@ -138,6 +138,19 @@ def run_indicator_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target).select(*INDICATOR_OUTPUT)
 
 
+
+def new_indicator_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Indicator rows the latest landing day adds to those stored from earlier landings.
+
+    Insert-if-absent keyed by bar: a complete indicator row over the bars after the load whose
+    ``(ticker, date)`` had no stored indicator row. Stored rows are not revised.
+    """
+    stored_bars, full_bars = prices.stored_and_full_bars(spark, root)
+    stored = complete_indicator_rows(stored_bars).select("ticker", "date")
+    rows = complete_indicator_rows(full_bars).select(*INDICATOR_OUTPUT)
+    return rows.join(stored, ["ticker", "date"], "left_anti")
+
+
 # ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the indicator queries return. Exponential means are written
 # as explicit weighted sums over all earlier rows of the ticker (a self-join), independent of

@@ -126,6 +126,19 @@ def _stored_and_batch(spark: SparkSession, root: str):
     return stored, batch
 
 
+
+def stored_and_full_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Bars stored before the latest landing day, and the bars after loading that day.
+
+    Stored rows never change, so the table after the load is the stored bars plus the bars
+    whose keys are new: first-wins over every accepted line.
+    """
+    stored, batch = _stored_and_batch(spark, root)
+    added = insert_if_absent(batch, stored, BAR_KEYS, LANDING_ORDER, BAR_FIELDS)
+    full = stored.select(*BAR_KEYS, *BAR_FIELDS).unionByName(added.select(*BAR_KEYS, *BAR_FIELDS))
+    return stored.select(*BAR_KEYS, *BAR_FIELDS), full
+
+
 def new_price_rows(spark: SparkSession, root: str) -> DataFrame:
     """Bars the latest landing day adds to the bars stored from earlier landings."""
     stored, batch = _stored_and_batch(spark, root)
