@@ -7,6 +7,7 @@ sub-folder, so a job never has to remove anything it did not create itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,21 @@ from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job output."""
+    """The cluster's shared folder for checkpoints and job output.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). A session in local
+    mode without one gets a fresh folder of its own, which is then also set as the context's
+    checkpoint folder; on a cluster the setting is required.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="tidemark-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return path.rstrip("/")
