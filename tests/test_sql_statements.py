@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_same_rows
 from tidemark import streaming
-from tidemark.plans import features, indicators, mentions, prices, sentiment, training
+from tidemark.plans import audits, features, indicators, mentions, prices, sentiment, training
 
 CASES = {
     "price_lines": (prices.price_lines, prices.PRICE_LINES_SQL),
@@ -17,6 +17,7 @@ CASES = {
     "price_revisions": (prices.price_revisions, prices.PRICE_REVISIONS_SQL),
     "reject_summary": (prices.reject_summary, prices.REJECT_SUMMARY_SQL),
     "ticker_freshness": (prices.ticker_freshness, prices.TICKER_FRESHNESS_SQL),
+    "price_gaps": (audits.price_gap_report, audits.PRICE_GAPS_SQL),
     "indicator_rows": (indicators.indicator_rows, indicators.INDICATOR_ROWS_SQL),
     "moving_averages": (indicators.moving_averages, indicators.MOVING_AVERAGES_SQL),
     "volume_average": (indicators.volume_average, indicators.VOLUME_AVERAGE_SQL),
@@ -81,7 +82,7 @@ CASES = {
 # Queries over the dirtiest inputs: landing lines, feed items and score runs.
 ODD_CASES = [
     "price_lines", "rejected_lines", "price_table", "new_price_ids", "price_revisions",
-    "ticker_freshness", "indicator_rows", "exponential_averages", "relative_strength",
+    "ticker_freshness", "price_gaps", "indicator_rows", "exponential_averages", "relative_strength",
     "mention_table", "new_mentions", "feed_activity", "score_runs", "latest_run_time",
     "daily_sentiment", "feature_matrix", "sequences", "exact_auc", "sweep",
 ]

@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import catalog
@@ -59,3 +59,70 @@ def cascade_purge(spark: SparkSession, root: str) -> DataFrame:
     result = cascade_delete(bars, request, keys, {"indicators": before["indicators"]},
                             {"features": feature_keys}, parent_name="prices")
     return purge_report(before, result.survivors, result.refused, parent_name="prices")
+
+
+# Upper bound on the trading calendar shipped to every task: about 270 years of weekdays.
+CALENDAR_MAX_DAYS = 70_000
+
+
+def trading_calendar(bars: DataFrame) -> DataFrame:
+    """Every day on which any ticker has a stored bar, numbered in date order from 1.
+
+    The calendar has one row per day in the history, whatever the number of tickers, so the
+    numbering runs over a small table.
+    """
+    days = bars.select("date").distinct()
+    return days.select("date", F.row_number().over(Window.orderBy("date")).alias("day_no"))
+
+
+def price_gaps(bars: DataFrame) -> DataFrame:
+    """Per ticker: trading days missing between its first and last bar, and its longest gap.
+
+    A trading day is a day on which any ticker has a bar. ``n_missing`` counts trading days
+    inside the ticker's span without a bar; ``longest_gap`` is the largest run of consecutive
+    missing trading days and ``gap_after`` the last bar before it (null when there is none).
+    """
+    calendar = trading_calendar(bars)
+    n_days = calendar.count()
+    if n_days <= CALENDAR_MAX_DAYS:
+        calendar = F.broadcast(calendar)
+    numbered = bars.select("ticker", "date").join(calendar, "date")
+    w = Window.partitionBy("ticker").orderBy("date")
+    stepped = (numbered.withColumn("_gap", F.col("day_no") - F.lag("day_no").over(w) - 1)
+               .withColumn("_prev", F.lag("date").over(w)))
+    # The earliest of the longest gaps: larger gap first, then the earlier bar before it.
+    order = F.when(F.col("_gap") > 0, F.struct(
+        F.col("_gap"), F.datediff(F.lit("9999-12-31").cast("date"), F.col("_prev"))))
+    return stepped.groupBy("ticker").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_bars"),
+        (F.max("day_no") - F.min("day_no") + 1 - F.count(F.lit(1))).cast("bigint").alias("n_missing"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("bigint").alias("longest_gap"),
+        F.max_by("_prev", order).alias("gap_after"),
+    )
+
+
+def price_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days missing inside each ticker's stored series, to find failed downloads."""
+    return price_gaps(prices_plan.bars(spark, root))
+
+
+PRICE_GAPS_SQL = "WITH " + prices_plan.BARS_SQL_CTE + """,
+calendar AS (SELECT date, row_number() OVER (ORDER BY date) AS day_no FROM (SELECT DISTINCT date FROM bars)),
+numbered AS (
+    SELECT b.ticker, b.date, c.day_no,
+           c.day_no - lag(c.day_no) OVER (PARTITION BY b.ticker ORDER BY b.date) - 1 AS gap,
+           lag(b.date) OVER (PARTITION BY b.ticker ORDER BY b.date) AS prev
+    FROM bars b JOIN calendar c ON b.date = c.date
+),
+longest AS (
+    SELECT ticker, prev AS gap_after FROM (
+        SELECT ticker, prev, row_number() OVER (PARTITION BY ticker ORDER BY gap DESC, prev) AS rn
+        FROM numbered WHERE gap > 0) WHERE rn = 1
+)
+SELECT n.ticker, min(n.date) AS first_date, max(n.date) AS last_date, count(*) AS n_bars,
+       max(n.day_no) - min(n.day_no) + 1 - count(*) AS n_missing,
+       coalesce(max(n.gap), 0) AS longest_gap, any_value(l.gap_after) AS gap_after
+FROM numbered n LEFT JOIN longest l ON n.ticker = l.ticker
+GROUP BY n.ticker"""
