@@ -48,6 +48,7 @@ CASES = {
     "daily_sentiment": (sentiment.daily_sentiment, sentiment.DAILY_SENTIMENT_SQL),
     "daily_mean_next_to_score": (sentiment.mention_scores_with_daily_mean,
                                  sentiment.MENTION_SCORES_WITH_DAILY_MEAN_SQL),
+    "source_sentiment_bias": (sentiment.source_sentiment_bias, sentiment.SOURCE_SENTIMENT_BIAS_SQL),
     "feature_matrix": (features.feature_matrix, features.FEATURE_MATRIX_SQL),
     "indicators_with_sentiment": (features.indicators_with_sentiment,
                                   features.INDICATORS_WITH_SENTIMENT_SQL),

@@ -211,6 +211,24 @@ def run_score_load(spark: SparkSession, root: str) -> DataFrame:
     return storage.read_or_empty(spark, target, SCORE_TABLE).select(*SCORE_TABLE.fieldNames())
 
 
+
+def source_sentiment_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Mean confident sentiment per news source and ticker, next to the ticker's overall mean.
+
+    A source whose mean differs much from the ticker's mean over all sources skews the daily
+    score on days it dominates. Mentions without a known source form their own group.
+    """
+    mentions = mentions_plan.mention_table(spark, root)
+    confident = confident_latest(catalog.title_scores(spark, root))
+    scored = mentions.join(confident, "title", "inner")
+    per_source = scored.groupBy("source", "ticker").agg(
+        F.avg("sentiment_score").alias("mean_score"), F.count(F.lit(1)).alias("n_mentions"))
+    per_ticker = scored.groupBy("ticker").agg(F.avg("sentiment_score").alias("ticker_mean"))
+    return per_source.join(per_ticker, "ticker").select(
+        "source", "ticker", "mean_score", "n_mentions", "ticker_mean",
+        (F.col("mean_score") - F.col("ticker_mean")).alias("bias"))
+
+
 # ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the sentiment queries return.
 
@@ -264,3 +282,14 @@ SELECT ticker, published_date, sentiment_score, n_mentions FROM daily"""
 MENTION_SCORES_WITH_DAILY_MEAN_SQL = "WITH " + SCORED_MENTIONS_SQL_CTE + """
 SELECT s.title, s.published_date, s.ticker, s.sentiment_score, d.sentiment_score AS daily_mean
 FROM scored s JOIN daily d ON s.ticker = d.ticker AND s.published_date = d.published_date"""
+
+SOURCE_SENTIMENT_BIAS_SQL = "WITH " + mentions_plan.MENTIONS_SQL_CTE + "," + SCORE_RUNS_SQL_CTE + """,
+scored AS (SELECT m.source, m.ticker, c.sentiment_score FROM mentions m JOIN confident c ON m.title = c.title),
+per_source AS (
+    SELECT source, ticker, avg(sentiment_score) AS mean_score, count(*) AS n_mentions
+    FROM scored GROUP BY source, ticker
+),
+per_ticker AS (SELECT ticker, avg(sentiment_score) AS ticker_mean FROM scored GROUP BY ticker)
+SELECT s.source, s.ticker, s.mean_score, s.n_mentions, t.ticker_mean,
+       s.mean_score - t.ticker_mean AS bias
+FROM per_source s JOIN per_ticker t ON s.ticker = t.ticker"""
