@@ -206,7 +206,7 @@ def ticker_freshness(spark: SparkSession, root: str) -> DataFrame:
     )
     landed = (
         catalog.price_landing(spark, root)
-        .join(F.broadcast(src.asset_universe(assets)), "vendor_code")
+        .join(src.asset_universe(assets), "vendor_code")
         .groupBy("ticker").agg(F.max("landed_at").alias("last_landed_at"))
     )
     return (

@@ -33,7 +33,8 @@ def asset_universe(assets: DataFrame) -> DataFrame:
 
     One row per distinct non-null ``vendor_code`` (exact text). When several assets share a
     code the one with the highest ``asset_id`` wins. The result has one row per asset at most,
-    so joins against it are planned as broadcast joins by the optimizer's size estimate.
+    so joins against it are planned as broadcast joins by the optimizer's size estimate, and
+    as shuffle joins should the asset list ever outgrow the broadcast threshold.
     """
     return (
         assets.where(F.col("vendor_code").isNotNull())
@@ -70,7 +71,9 @@ def parse_price_lines(landing: DataFrame, universe: DataFrame) -> DataFrame:
     is a yyyy-MM-dd date; every non-empty price is a decimal fitting decimal(20,6) and a
     non-empty volume a bigint (an empty field is a missing value, not an error).
     """
-    typed = landing.join(F.broadcast(universe), "vendor_code", "left")
+    # No hint: the optimizer broadcasts the universe while its estimated size is below the
+    # broadcast threshold (it has one row per vendor code) and shuffles both sides beyond it.
+    typed = landing.join(universe, "vendor_code", "left")
     cols = {name: parse_decimal(F.col(name)) for name in PRICE_FIELDS}
     cols["volume"] = parse_bigint(F.col("volume"))
     numbers_ok = None
