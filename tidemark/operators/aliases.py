@@ -87,7 +87,9 @@ def _automaton_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence
     import ahocorasick  # local import: only needed for large dictionaries
 
     alias_cols = aliases.columns
-    rows = aliases.collect()  # callers use this path only below BROADCAST_MAX_ALIASES
+    if _alias_count(aliases) > BROADCAST_MAX_ALIASES:
+        return _shuffle_matches(texts, aliases, text_cols)
+    rows = aliases.collect()  # at most BROADCAST_MAX_ALIASES rows, shipped to every task
     index_of = {name: i for i, name in enumerate(alias_cols)}
     entries = [tuple(r) for r in rows]
     patterns: dict[str, list[int]] = {}
