@@ -17,6 +17,7 @@ CSV_FILES = {
     ("BBB", 3): '{\n  "error": "rate limit",\n  "code": 429\n}\n',
 }
 
+# A made-up RSS document with two items; the second has no description.
 RSS = """<?xml version="1.0" encoding="UTF-8"?>
 <rss version="2.0"><channel>
 <title>Example Markets</title>
