@@ -75,13 +75,16 @@ def incremental_feature_runs(spark: SparkSession, root: str, n_runs: int = 3) ->
     folder = storage.run_dir(spark, "incremental-features")
     days = landing_days(landing, n_runs)
     bounds = [None, *days, None]
-    for run in range(len(bounds) - 1):
-        lo, hi = bounds[run], bounds[run + 1]
-        day = F.to_date("landed_at")
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (day >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (day < F.lit(hi))
-        daily_run(spark, landing.where(cond), assets, daily, folder, run)
+    try:
+        for run in range(len(bounds) - 1):
+            lo, hi = bounds[run], bounds[run + 1]
+            day = F.to_date("landed_at")
+            cond = F.lit(True)
+            if lo is not None:
+                cond = cond & (day >= F.lit(lo))
+            if hi is not None:
+                cond = cond & (day < F.lit(hi))
+            daily_run(spark, landing.where(cond), assets, daily, folder, run)
+    finally:
+        assets.unpersist()
     return storage.read_or_empty(spark, f"{folder}/features", FEATURE_TABLE)

@@ -82,7 +82,11 @@ def ingest_prices(spark: SparkSession, source: str, assets: DataFrame, tables: S
                                 tables.path("prices"), tables.path("price_rejects"))
 
     stream = file_stream(spark, source, catalog.PRICE_LANDING, max_files_per_trigger)
-    run_available(stream.select(*catalog.PRICE_LANDING.fieldNames()), on_batch, tables.checkpoint)
+    try:
+        run_available(stream.select(*catalog.PRICE_LANDING.fieldNames()), on_batch,
+                      tables.checkpoint)
+    finally:
+        assets.unpersist()
 
 
 def streamed_price_table(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +168,12 @@ def ingest_news(spark: SparkSession, source: str, assets: DataFrame, feeds: Data
                            tables.path("daily_sentiment"))
 
     stream = file_stream(spark, source, catalog.FEED_ITEMS, max_files_per_trigger)
-    run_available(stream.select(*catalog.FEED_ITEMS.fieldNames()), on_batch, tables.checkpoint)
+    try:
+        run_available(stream.select(*catalog.FEED_ITEMS.fieldNames()), on_batch, tables.checkpoint)
+    finally:
+        for cached in (assets, feeds, confident):
+            if cached is not None:
+                cached.unpersist()
 
 
 def latest_snapshots(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
