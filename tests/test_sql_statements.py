@@ -18,6 +18,9 @@ CASES = {
     "reject_summary": (prices.reject_summary, prices.REJECT_SUMMARY_SQL),
     "ticker_freshness": (prices.ticker_freshness, prices.TICKER_FRESHNESS_SQL),
     "price_gaps": (audits.price_gap_report, audits.PRICE_GAPS_SQL),
+    "cascade_purge": (audits.cascade_purge, audits.CASCADE_PURGE_SQL),
+    "new_indicator_rows": (indicators.new_indicator_rows, indicators.NEW_INDICATOR_ROWS_SQL),
+    "new_feature_rows": (features.new_feature_rows, features.NEW_FEATURE_ROWS_SQL),
     "indicator_rows": (indicators.indicator_rows, indicators.INDICATOR_ROWS_SQL),
     "moving_averages": (indicators.moving_averages, indicators.MOVING_AVERAGES_SQL),
     "volume_average": (indicators.volume_average, indicators.VOLUME_AVERAGE_SQL),

@@ -126,3 +126,28 @@ SELECT n.ticker, min(n.date) AS first_date, max(n.date) AS last_date, count(*) A
        coalesce(max(n.gap), 0) AS longest_gap, any_value(l.gap_after) AS gap_after
 FROM numbered n LEFT JOIN longest l ON n.ticker = l.ticker
 GROUP BY n.ticker"""
+
+
+CASCADE_PURGE_SQL = "WITH " + prices_plan.NEW_BARS_SQL_CTE + """,
+bars AS (SELECT * FROM stored UNION ALL SELECT * FROM added)""" + ind_plan.indicator_rows_sql() + """,
+feature_keys AS (
+    SELECT ticker, date FROM (
+        SELECT ticker, date,
+               CASE WHEN CAST(close AS DOUBLE) <> 0 THEN
+                   (CAST(lead(close) OVER (PARTITION BY ticker ORDER BY date) AS DOUBLE)
+                    - CAST(close AS DOUBLE)) / CAST(close AS DOUBLE) END AS next_day_return
+        FROM indicator_rows)
+    WHERE next_day_return IS NOT NULL
+),
+refused AS (SELECT a.ticker, a.date FROM added a JOIN feature_keys f ON a.ticker = f.ticker AND a.date = f.date),
+deleted AS (SELECT ticker, date FROM added EXCEPT SELECT ticker, date FROM refused),
+counts AS (
+    SELECT 'prices' AS "table", (SELECT count(*) FROM bars) AS n_before,
+           (SELECT count(*) FROM deleted) AS n_deleted, (SELECT count(*) FROM refused) AS n_refused
+    UNION ALL
+    SELECT 'indicators', (SELECT count(*) FROM indicator_rows),
+           (SELECT count(*) FROM indicator_rows i JOIN deleted d ON i.ticker = d.ticker AND i.date = d.date), 0
+    UNION ALL
+    SELECT 'features', (SELECT count(*) FROM feature_keys), 0, 0
+)
+SELECT "table", n_before, n_deleted, n_before - n_deleted AS n_kept, n_refused FROM counts"""

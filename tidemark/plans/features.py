@@ -173,3 +173,30 @@ SELECT CASE WHEN sentiment_score > 0 THEN 'positive' WHEN sentiment_score < 0 TH
             ELSE 'none' END AS sign,
        next_day_up, count(*) AS n, avg(next_day_return) AS mean_return
 FROM features GROUP BY ALL"""
+
+
+def _labelled_sql(rows: str, name: str) -> str:
+    return f""",
+{name} AS (
+    SELECT * FROM (
+        SELECT i.*, coalesce(d.sentiment_score, 0.0) AS sentiment_score,
+               CASE WHEN CAST(i.close AS DOUBLE) <> 0 THEN
+                   (CAST(lead(i.close) OVER (PARTITION BY i.ticker ORDER BY i.date) AS DOUBLE)
+                    - CAST(i.close AS DOUBLE)) / CAST(i.close AS DOUBLE) END AS next_day_return
+        FROM {rows} i LEFT JOIN daily d ON i.ticker = d.ticker AND i.date = d.published_date)
+    WHERE next_day_return IS NOT NULL
+)"""
+
+
+NEW_FEATURE_ROWS_SQL = (
+    "WITH " + prices_plan.NEW_BARS_SQL_CTE + """,
+full_bars AS (SELECT * FROM stored UNION ALL SELECT * FROM added)"""
+    + ind_plan.indicator_rows_sql("stored", "s_") + ind_plan.indicator_rows_sql("full_bars", "f_")
+    + "," + sent_plan.SCORED_MENTIONS_SQL_CTE
+    + _labelled_sql("s_indicator_rows", "s_features") + _labelled_sql("f_indicator_rows", "f_features")
+    + """
+SELECT f.ticker, f.date, f.sma_10, f.sma_20, f.ema_10, f.ema_20, f.rsi_14, f.daily_return,
+       f.volume_sma_10, f.sentiment_score, f.next_day_return, f.next_day_return > 0 AS next_day_up
+FROM f_features f
+WHERE NOT EXISTS (SELECT 1 FROM s_features s WHERE s.ticker = f.ticker AND s.date = f.date)"""
+)

@@ -6,6 +6,7 @@ and the windows then run ``partitionBy(ticker).orderBy(date)`` on the same parti
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,7 +157,7 @@ def new_indicator_rows(spark: SparkSession, root: str) -> DataFrame:
 # as explicit weighted sums over all earlier rows of the ticker (a self-join), independent of
 # the blocked running sums the Spark job uses.
 
-SERIES_SQL_CTE = prices.BARS_SQL_CTE + r""",
+_SERIES_SQL_PART = r""",
 series AS (
     SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) - 1 AS i,
            CAST(close AS DOUBLE) AS c
@@ -211,6 +212,20 @@ indicator_rows AS (
       AND volume_sma_10 IS NOT NULL
 )"""
 
+# Names of the common table expressions in the indicator statement, for renaming.
+_SERIES_SQL_NAMES = ("series", "diffs", "averages", "emas", "rsis", "full_rows", "indicator_rows")
+
+
+def indicator_rows_sql(bars: str = "bars", prefix: str = "") -> str:
+    """The indicator expressions over the bars named ``bars``, their names prefixed."""
+    text = _SERIES_SQL_PART
+    for name in _SERIES_SQL_NAMES:
+        text = re.sub(rf"\b{name}\b", prefix + name, text)
+    return re.sub(r"\bFROM bars\b", f"FROM {bars}", text)
+
+
+SERIES_SQL_CTE = prices.BARS_SQL_CTE + indicator_rows_sql()
+
 INDICATOR_ROWS_SQL = "WITH " + SERIES_SQL_CTE + """
 SELECT ticker, date, close, sma_10, sma_20, ema_10, ema_20, rsi_14, daily_return, volume_sma_10
 FROM indicator_rows"""
@@ -255,3 +270,11 @@ BARS_WITH_INDICATORS_SQL = "WITH " + SERIES_SQL_CTE + """
 SELECT ticker, date, close, volume, sma_10, sma_20, ema_10, ema_20, rsi_14, daily_return,
        volume_sma_10
 FROM indicator_rows"""
+
+NEW_INDICATOR_ROWS_SQL = "WITH " + prices.NEW_BARS_SQL_CTE + """,
+full_bars AS (SELECT * FROM stored UNION ALL SELECT * FROM added)""" + indicator_rows_sql(
+    "stored", "s_") + indicator_rows_sql("full_bars", "f_") + """
+SELECT f.ticker, f.date, f.close, f.sma_10, f.sma_20, f.ema_10, f.ema_20, f.rsi_14,
+       f.daily_return, f.volume_sma_10
+FROM f_indicator_rows f
+WHERE NOT EXISTS (SELECT 1 FROM s_indicator_rows s WHERE s.ticker = f.ticker AND s.date = f.date)"""
