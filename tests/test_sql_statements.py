@@ -33,6 +33,7 @@ CASES = {
                                   indicators.LATEST_INDICATOR_SNAPSHOT_SQL),
     "bars_with_indicators": (indicators.bars_with_indicators, indicators.BARS_WITH_INDICATORS_SQL),
     "aliases": (mentions.aliases, mentions.ALIASES_SQL),
+    "ambiguous_aliases": (mentions.ambiguous_aliases, mentions.AMBIGUOUS_ALIASES_SQL),
     "alias_sort_keys": (mentions.alias_sort_keys, mentions.ALIAS_SORT_KEYS_SQL),
     "alias_occurrences": (mentions.alias_occurrences, mentions.ALIAS_OCCURRENCES_SQL),
     "item_dates": (mentions.item_dates, mentions.ITEM_DATES_SQL),
@@ -87,7 +88,7 @@ CASES = {
 ODD_CASES = [
     "price_lines", "rejected_lines", "price_table", "new_price_ids", "price_revisions",
     "ticker_freshness", "price_gaps", "indicator_rows", "exponential_averages", "relative_strength",
-    "mention_table", "new_mentions", "feed_activity", "score_runs", "latest_run_time",
+    "ambiguous_aliases", "mention_table", "new_mentions", "feed_activity", "score_runs", "latest_run_time",
     "daily_sentiment", "feature_matrix", "sequences", "exact_auc", "sweep",
 ]
 

@@ -331,6 +331,24 @@ def run_mention_job(spark: SparkSession, root: str) -> DataFrame:
     return stored.select(*MENTION_COLUMNS)
 
 
+
+def ambiguous_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Aliases held by more than one asset: the ticker mentions go to, and every holder.
+
+    A name or pseudonym shared by several assets links every mention to one of them (the
+    latest entry); this report lists those aliases so the asset list can be disambiguated.
+    """
+    assets = catalog.asset_master(spark, root)
+    held = assets.select(
+        "asset_id", "ticker", F.explode(F.array("name", "pseudonym")).alias("alias"),
+    ).where(F.col("alias").isNotNull())
+    return held.groupBy("alias").agg(
+        F.max_by("ticker", "asset_id").alias("ticker"),
+        F.countDistinct("asset_id").alias("n_assets"),
+        F.array_sort(F.collect_set("ticker")).alias("tickers"),
+    ).where(F.col("n_assets") > 1)
+
+
 # ----------------------------------------------------------------------------- SQL statements
 # DuckDB statements stating what the mention queries return.
 
@@ -456,3 +474,13 @@ SELECT u.feed_url, f.source_name AS source, coalesce(p.n_fetches, 0) AS n_fetche
        coalesce(p.n_undated, 0) AS n_undated
 FROM urls u LEFT JOIN per_feed p ON u.feed_url = p.feed_url
 LEFT JOIN news_feeds f ON u.feed_url = f.feed_url"""
+
+AMBIGUOUS_ALIASES_SQL = """
+SELECT alias, arg_max(ticker, asset_id) AS ticker, count(DISTINCT asset_id) AS n_assets,
+       list_sort(list(DISTINCT ticker)) AS tickers
+FROM (SELECT asset_id, ticker, name AS alias FROM asset_master
+      UNION ALL
+      SELECT asset_id, ticker, pseudonym AS alias FROM asset_master WHERE pseudonym IS NOT NULL)
+WHERE alias IS NOT NULL
+GROUP BY alias
+HAVING count(DISTINCT asset_id) > 1"""
