@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,13 +76,20 @@ def load_prices(spark: SparkSession, landing: DataFrame, assets: DataFrame,
     above the stored maximum and appended. Returns the rows added. Replaying a batch adds
     nothing.
     """
-    parsed = src.parse_price_lines(landing, src.asset_universe(assets))
-    stored = storage.read_or_empty(spark, target, PRICE_TABLE)
-    added = insert_if_absent(src.accepted_lines(parsed), stored, BAR_KEYS, LANDING_ORDER, BAR_FIELDS)
-    added = assign_ids(added.select(*BAR_KEYS, *BAR_FIELDS), "ticker", "date",
-                       max_id(stored, "price_id"), "price_id")
-    added = storage.materialize(added.select(*PRICE_TABLE.fieldNames()), spark, "price-batch")
-    storage.append_new(spark, src.rejected_lines(parsed), quarantine, ["download_id", "line_no"])
+    # The typed lines feed both the bars and the quarantine: parse them once. A lost cached
+    # block is recomputed from the landing lines.
+    parsed = src.parse_price_lines(landing, src.asset_universe(assets)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = storage.read_or_empty(spark, target, PRICE_TABLE)
+        added = insert_if_absent(src.accepted_lines(parsed), stored, BAR_KEYS, LANDING_ORDER,
+                                 BAR_FIELDS)
+        added = assign_ids(added.select(*BAR_KEYS, *BAR_FIELDS), "ticker", "date",
+                           max_id(stored, "price_id"), "price_id")
+        added = storage.materialize(added.select(*PRICE_TABLE.fieldNames()), spark, "price-batch")
+        storage.append_new(spark, src.rejected_lines(parsed), quarantine, ["download_id", "line_no"])
+    finally:
+        parsed.unpersist()
     storage.append(added, target)
     return added
 
