@@ -54,3 +54,32 @@ def test_new_indicator_and_feature_rows(spark, sf001):
     # The latest day's bars that now have a next bar are labelled in this batch.
     added = prices_plan.new_price_rows(spark, sf001).select(*keys)
     assert new_feat.count() > 0 or added.count() == 0
+
+
+def test_drift_finds_rows_a_late_bar_changes(spark):
+    import datetime as dt
+
+    from tidemark.operators.indicators import compute_indicators
+    from tidemark.streaming.incremental import drifted_rows
+
+    # Made-up bars: day 20 arrives late, after the rows of days 21..39 were stored.
+    start = dt.date(2020, 1, 1)
+    closes = {i: 100.0 + (i % 7) for i in range(40)}
+    rows = [("T", start + dt.timedelta(days=i), c, 1000) for i, c in closes.items()]
+    schema = "ticker string, date date, close double, volume bigint"
+
+    def bars(data):
+        df = spark.createDataFrame(data, schema)
+        return df.select("ticker", "date", F.col("close").cast("decimal(20,6)").alias("close"),
+                         "volume", *[F.col("close").cast("decimal(20,6)").alias(c)
+                                     for c in ("open", "high", "low")])
+
+    early = bars([r for r in rows if r[1] != start + dt.timedelta(days=20)])
+    frozen = compute_indicators(early).withColumn("run", F.lit(0))
+    drift = drifted_rows(frozen, bars(rows)).collect()
+    changed = {r["date"] for r in drift}
+    assert start + dt.timedelta(days=21) in changed
+    assert all(d > start + dt.timedelta(days=20) for d in changed)
+    assert all(r["n_changed"] >= 1 and r["run"] == 0 for r in drift)
+    assert drifted_rows(compute_indicators(bars(rows)).withColumn("run", F.lit(0)),
+                        bars(rows)).count() == 0

@@ -6,7 +6,7 @@ a line lands, and a replayed micro-batch adds nothing. Progress is kept in a che
 the shared folder, so a restarted query resumes without loss or repeats.
 """
 
-from tidemark.streaming.incremental import incremental_feature_runs
+from tidemark.streaming.incremental import incremental_feature_runs, indicator_drift
 from tidemark.streaming.ingest import (
     streamed_daily_sentiment,
     streamed_mention_counts,
@@ -16,6 +16,7 @@ from tidemark.streaming.ingest import (
 
 __all__ = [
     "incremental_feature_runs",
+    "indicator_drift",
     "streamed_daily_sentiment",
     "streamed_mention_counts",
     "streamed_mention_table",

@@ -63,11 +63,11 @@ def landing_days(landing: DataFrame, n_runs: int) -> list:
     return sorted(r["day"] for r in days)
 
 
-def incremental_feature_runs(spark: SparkSession, root: str, n_runs: int = 3) -> DataFrame:
+def replay_daily_runs(spark: SparkSession, root: str, n_runs: int = 3) -> str:
     """Replay the last ``n_runs`` landing days as daily runs after one initial load.
 
-    The initial run loads every line that landed before those days. Returns the stored
-    feature table with the run that added each row (0 for the initial load).
+    The initial run (run 0) loads every line that landed before those days. Returns the folder
+    holding the stored ``prices``, ``indicators`` and ``features`` tables.
     """
     landing = catalog.price_landing(spark, root)
     assets = catalog.asset_master(spark, root).cache()
@@ -87,4 +87,49 @@ def incremental_feature_runs(spark: SparkSession, root: str, n_runs: int = 3) ->
             daily_run(spark, landing.where(cond), assets, daily, folder, run)
     finally:
         assets.unpersist()
+    return folder
+
+
+def incremental_feature_runs(spark: SparkSession, root: str, n_runs: int = 3) -> DataFrame:
+    """The stored feature table after the daily runs, with the run that added each row."""
+    folder = replay_daily_runs(spark, root, n_runs)
     return storage.read_or_empty(spark, f"{folder}/features", FEATURE_TABLE)
+
+
+def indicator_drift(spark: SparkSession, root: str, n_runs: int = 3,
+                    tolerance: float = 1e-9) -> DataFrame:
+    """Stored indicator rows that a full rebuild would now compute differently.
+
+    Stored rows are frozen, so a bar that lands late (or a series that grows past a gap)
+    leaves earlier rows as they were computed. This compares the rows stored by the daily runs
+    with the rows recomputed over the final bars, on ``(ticker, date)``: one row per stored
+    row whose indicators differ by more than ``tolerance`` (relative) or changed between null
+    and a value, with the run that stored it, the number of indicators that moved and the
+    largest absolute change.
+    """
+    folder = replay_daily_runs(spark, root, n_runs)
+    frozen = spark.read.parquet(f"{folder}/indicators")
+    bars = storage.read_or_empty(spark, f"{folder}/prices", prices_plan.PRICE_TABLE)
+    return drifted_rows(frozen, bars, tolerance)
+
+
+def drifted_rows(frozen: DataFrame, bars: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Rows of the stored indicator table ``frozen`` that differ from a rebuild over ``bars``."""
+    rebuilt = ind_plan.with_indicators(bars).select("ticker", "date", *ind_plan.INDICATORS)
+    joined = frozen.alias("s").join(rebuilt.alias("r"), ["ticker", "date"], "inner")
+    moved = []
+    gaps = []
+    for c in ind_plan.INDICATORS:
+        a, b = F.col(f"s.{c}"), F.col(f"r.{c}")
+        gap = F.abs(a - b)
+        bound = F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+        changed = (a.isNull() != b.isNull()) | (gap > bound)
+        moved.append(F.coalesce(changed, F.lit(False)).cast("int"))
+        gaps.append(F.coalesce(gap, F.lit(0.0)))
+    n_changed = moved[0]
+    for m in moved[1:]:
+        n_changed = n_changed + m
+    return joined.select(
+        "ticker", "date", F.col("s.run").alias("run"),
+        n_changed.alias("n_changed"), F.greatest(*gaps).alias("max_abs_diff"),
+    ).where(F.col("n_changed") > 0)
