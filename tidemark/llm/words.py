@@ -58,6 +58,12 @@ class WordBlock:
     ends: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    totals: np.ndarray
+    inverse: np.ndarray
+
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of other byte spans of the block, equal for equal bytes."""
+        return mix((self.totals[ends] - self.totals[starts]) * self.inverse[starts])
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,8 +102,9 @@ def hash_blocks(column: pa.Array, separators: bytes = WHITE_SPACE, fold: bool =
         starts, ends = np.flatnonzero(first), np.flatnonzero(final) + 1
         totals = np.zeros(len(text) + 1, np.uint64)
         np.cumsum(values[text] * powers[: len(text)], out=totals[1:])
-        hashes = mix((totals[ends] - totals[starts]) * inverse[starts])
-        yield WordBlock(row, np.searchsorted(starts, at), hashes, starts, ends, text, at)
+        block = WordBlock(row, np.searchsorted(starts, at), starts, starts, ends, text, at, totals, inverse)
+        block.hashes = block.span_hashes(starts, ends)
+        yield block
         row = last
 
 
