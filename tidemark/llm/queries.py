@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.llm.line_dedup import drop_duplicate_lines
 from tidemark.llm.ngram_join import near_duplicate_groups
 
 
@@ -14,3 +16,10 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def ngram_groups(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its number of five-word shingles and its group of near duplicates."""
     return near_duplicate_groups(spark, _table(spark, root, "documents"))
+
+
+def line_dedup_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its lines, how many other documents keep for it, and a digest of the rest."""
+    kept = drop_duplicate_lines(spark, _table(spark, root, "documents"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_lines", "n_dropped", digest)
