@@ -170,8 +170,10 @@ def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, min_chars: int =
     Lines are compared without white space at the ends and with A-Z lower-cased. A line of at
     least ``min_chars`` code points that several documents hold stays only in the one with the
     smallest doc_id. A null text counts as one empty line. A row without doc_id keeps all its
-    lines and does not count as a holder; other columns pass through.
+    lines and does not count as a holder; other columns pass through, but for any named
+    n_lines or n_dropped.
     """
+    docs = docs.drop("n_lines", "n_dropped")
     lines = duplicate_lines(spark, docs, min_chars).select(
         F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), F.col("dropped").alias("_dropped")
     )

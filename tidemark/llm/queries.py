@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.decontaminate import benchmark_matches
 from tidemark.llm.line_dedup import drop_duplicate_lines
 from tidemark.llm.ngram_join import near_duplicate_groups
+from tidemark.llm.packing import pack_documents
+from tidemark.llm.quality import judge_quality
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -23,3 +26,31 @@ def line_dedup_digests(spark: SparkSession, root: str) -> DataFrame:
     kept = drop_duplicate_lines(spark, _table(spark, root, "documents"))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return kept.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its statistics, whether the base rules fail it, and whether it is kept."""
+    return judge_quality(spark, _table(spark, root, "documents"), with_text=False).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Per piece of a document: its token range, a digest of its ids, and its place in a sequence."""
+    return packed_digests(spark, _table(spark, root, "documents"))
+
+
+def packed_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The packing of ``docs``, with a digest of each piece's ids instead of the ids."""
+    pieces, places = pack_documents(spark, docs)
+    digests = pieces.select("row_id", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return digests.join(places, ["row_id", "piece"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that contain a benchmark item, with the items and their word edits."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = benchmark_matches(spark, docs, _table(spark, root, "benchmark"))
+    return found.where(F.size("matches") > 0).select("doc_id", "matches")
