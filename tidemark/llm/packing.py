@@ -8,9 +8,9 @@ segment tree over the rooms finds in logarithmic time. Only lengths move, never
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,36 +22,17 @@ from tidemark.storage import materialize
 #: Pieces that are packed together. The last sequences of a group stay open, so larger groups waste
 #: less; one group is held by one task.
 GROUP_PIECES = 1 << 17
-#: Chunks of text whose token ids a task remembers.
-REMEMBERED = 300_000
+#: How the vocabulary splits text into words before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class ChunkIds(dict):
-    """Token ids of text chunks between single blanks, encoded when first seen.
-
-    The tokenizer never joins a word with a blank that follows it, so a text cut before every
-    blank that stands between two other characters encodes to the ids of its parts.
-    """
-
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
-
-    def __missing__(self, chunk: str) -> list[int]:
-        ids = self[chunk] = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        if len(self) > REMEMBERED:
-            self.clear()
-        cut = text.split(" ")
-        if "" in cut or any(c[0].isspace() or c[-1].isspace() for c in cut):
-            # Runs of white space are encoded together with what surrounds them.
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-        cut[1:] = [" " + c for c in cut[1:]]
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, cut)), np.int32)
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Token ids of a byte-pair vocabulary, from lines of a base64 token and its id."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary_path: str, length: int, end_id: int) -> DataFrame:
     """(doc_id, row_id, piece, start, length, ids): each document's ids, cut only where it is too long.
 
     The first piece of a long document takes the remainder, so that the others fill a sequence.
@@ -59,15 +40,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int)
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True
-        chunks = ChunkIds(tokenizer)
+        ranks = read_ranks(vocabulary_path)
+        encoding = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
             rows = []
             for doc, row, text in zip(*(batch[c] for c in ("doc_id", "row_id", "text")), strict=True):
-                ids = np.append(chunks.encode(text.as_py() or ""), end_id).astype("<u4")
+                ids = np.append(encoding.encode_ordinary(text.as_py() or ""), end_id).astype("<u4")
                 first = len(ids) % length or length
                 starts = [0, *range(first, len(ids), length)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
@@ -152,16 +132,17 @@ def place_pieces(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def pack_documents(
-    spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None, length: int = 1024, end_id: int = 2
+    spark: SparkSession, docs: DataFrame, vocabulary_path: str | None = None, length: int = 1024, end_id: int = 2
 ) -> tuple[DataFrame, DataFrame]:
     """Tokenise ``docs`` and pack them into sequences of at most ``length`` tokens.
 
     Returns the written pieces with their token ids, and the place of every piece: sequence_id and
-    offset, keyed by (row_id, piece). Each document ends with ``end_id``; a null or empty text is
-    that token alone. Repeated rows are packed as often as they occur. ``tokenizer_path`` defaults
-    to byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    offset, keyed by (row_id, piece). The ids are those of the byte-level BPE vocabulary of 50,257 tokens,
+    with no special tokens read from texts. Each document ends with ``end_id``; a null or empty text is
+    that token alone. Repeated rows are packed as often as they occur. ``vocabulary_path`` defaults
+    to byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = materialize(token_pieces(docs, path, length, end_id), spark, "token-pieces")
     full = pieces.where(F.col("length") == length)
     return pieces, place_pieces(pieces, length).unionByName(
