@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.chat import format_conversations, read_back
 from tidemark.llm.decontaminate import benchmark_matches
+from tidemark.llm.html_text import extract_text
+from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.line_dedup import drop_duplicate_lines
 from tidemark.llm.ngram_join import near_duplicate_groups
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import judge_quality
+from tidemark.llm.secret_scan import findings, fit_network, scan_secrets
+from tidemark.llm.toxicity import fit_classifier, score_toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,3 +59,55 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     found = benchmark_matches(spark, docs, _table(spark, root, "benchmark"))
     return found.where(F.size("matches") > 0).select("doc_id", "matches")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation: digests of its turns and of its learnt text, read back from formatted text."""
+    return read_back(format_conversations(turns))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per web page: its main text."""
+    return extract_text(_table(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its toxicity by a classifier that never sees the labels of every fifth document."""
+    docs = _table(spark, root, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
+    model = fit_classifier(docs, _table(spark, root, "labels").where(~held_out))
+    scored = score_toxicity(spark, docs, model)
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: where licences are named, and the labels of the licence wording it holds."""
+
+    def joined(labels: F.Column) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return scan_licenses(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"), F.array_max("base.word").alias("last_word"),
+        joined(F.col("base.label")).alias("base_labels"),
+        joined(F.concat("base.label", "matches.label")).alias("labels"), "score",
+    )
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how many secrets the fixed patterns find, and all spans with the network's."""
+    docs = _table(spark, root, "documents")
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != "network")
+    return scan_secrets(spark, docs, fit_network(findings(docs))).select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
