@@ -43,11 +43,11 @@ class WalkKeys:
         """For each repetition, the keys of the walks that begin at ``starts``."""
         padded = np.r_[words, np.zeros(self.steps + 1, np.uint64)]
         for turn in range(REPETITIONS):
-            at, key = starts.astype(np.int32), np.full(len(starts), turn + 1, np.uint64)
+            at, key = starts.astype(np.int64), np.full(len(starts), turn + 1, np.uint64)
             for step in range(int(self.places[turn, -1]) + 1):
                 if step in self.places[turn]:
-                    key = mix(key * np.uint64(0x9E3779B97F4A7C15) + padded[at])
-                at = at + (padded * self.coins[turn, step] >> np.uint64(63)).astype(np.int8)[at]
+                    key = mix(key * np.uint64(0x9E3779B97F4A7C15) + padded.take(at, mode="clip"))
+                at += (padded * self.coins[turn, step] >> np.uint64(63)).view(np.int64).take(at, mode="clip")
             yield key
 
 

@@ -111,9 +111,9 @@ _N = range(len(STATISTICS))
 _PAIRS = [(i, j) for i in _N for j in range(i + 1)]
 
 
-def _moments(weight: Column = F.lit(1)) -> list[Column]:
+def _moments() -> list[Column]:
     sums = [F.sum(F.col(f"x{i}")).alias(f"s{i}") for i in _N]
-    return [F.sum(weight).alias("n"), *sums, *(F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}{j}") for i, j in _PAIRS)]
+    return [F.count(F.lit(1)).alias("n"), *sums, *(F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}{j}") for i, j in _PAIRS)]
 
 
 def _with_factors(moments: DataFrame) -> DataFrame:
