@@ -116,23 +116,20 @@ def test_alias_dictionary_ranks_and_later_entries(spark):
     assert got == {"Acme Corp": ("CCC", 2), "Acme": ("BBB", 3), "Zeta Ltd": ("CCC", 6)}
 
 
-def test_substring_methods_agree(spark):
-    # Made-up headlines and aliases for the test.
+def test_substring_matches(spark):
+    # Made-up headlines and aliases: short ones, one with a capital sigma, and a common beginning.
     texts = spark.createDataFrame([
         (1, "Quantrixes rally as ACME beats", None),
         (2, "nothing here", "but Horizon's outlook"),
         (3, "S&P 500 slips", ""),
+        (4, "\u039d\u0399\u039a\u039f\u03a3\u0391 rises", None),
+        (5, None, None),
     ], "id int, title string, body string")
-    aliases = spark.createDataFrame([("Quantrix", "Q"), ("Acme", "A"), ("Horizon", "H"),
-                                     ("S&P 500", "S"), ("Zed", "Z"), ("es", "E")],
-                                    "alias string, ticker string")
-    rows = {}
-    for method in ("nested_loop", "automaton", "shuffle"):
-        m = substring_matches(texts, aliases, ["title", "body"], method)
-        rows[method] = sorted((r["id"], r["alias"]) for r in m.collect())
-    assert rows["nested_loop"] == rows["automaton"] == rows["shuffle"]
-    assert rows["nested_loop"] == [(1, "Acme"), (1, "Quantrix"), (1, "es"), (2, "Horizon"),
-                                   (3, "S&P 500")]
+    names = ["Quantrix", "Acme", "Horizon", "S&P 500", "Zed", "es", "Q", "\u039d\u0399\u039a\u039f\u03a3", "The Horizon"]
+    aliases = spark.createDataFrame([(n, n[0]) for n in names], "alias string, ticker string")
+    found = sorted((r["id"], r["alias"]) for r in substring_matches(texts, aliases, ["title", "body"]).collect())
+    assert found == [(1, "Acme"), (1, "Q"), (1, "Quantrix"), (1, "es"), (2, "Horizon"), (3, "S&P 500"),
+                     (4, "es"), (4, "\u039d\u0399\u039a\u039f\u03a3")]
 
 
 def test_rfc822_date(spark):
@@ -146,15 +143,3 @@ def test_rfc822_date(spark):
         None: None,
     }
     assert _apply(spark, rfc822_date, list(cases)) == list(cases.values())
-
-
-def test_mention_table_is_the_same_for_every_matcher(spark, sf001):
-    from oracle import assert_same_rows
-    from tidemark import catalog
-    from tidemark.plans.mentions import MENTION_COLUMNS, MENTION_TABLE_SQL, alias_mentions
-
-    inputs = (catalog.feed_items(spark, sf001), catalog.asset_master(spark, sf001),
-              catalog.news_feeds(spark, sf001))
-    for method in ("automaton", "shuffle"):
-        got = alias_mentions(*inputs, method=method).mentions.select(*MENTION_COLUMNS)
-        assert_same_rows(got, sf001, MENTION_TABLE_SQL)

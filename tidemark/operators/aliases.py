@@ -1,39 +1,25 @@
 """Alias dictionary and the two ways news text is linked to assets.
 
 * ``substring_matches``: every alias that occurs inside a text, ignoring case and word
-  boundaries. Small dictionaries run as a broadcast nested-loop join with ``contains`` inside
-  the JVM; large ones run an Aho-Corasick automaton per partition (one pass over each text,
-  whatever the number of aliases).
+  boundaries, by an equi-join on each alias's rarest gram and an exact test.
 * ``best_fuzzy_alias``: the single best alias per candidate name by token-sort Indel similarity,
   kept when it reaches the threshold. Pairs are generated by an equi-join on padded character
   bigrams of the token-sort keys, which is lossless for thresholds of 75 and above (see
   ``_gram_size``), then pruned by the length bound and scored.
 
-Both broadcast the alias dictionary only when its counted size is below a bound, and fall back
-to shuffle joins beyond it.
+Whether a dictionary is broadcast or shuffled is left to the optimizer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark import storage
 from tidemark.functions.similarity import can_reach, name_similarity
 from tidemark.functions.text import token_sort_key
-from tidemark.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
-
-# Dictionaries up to this many aliases are matched with a nested-loop join; larger ones with
-# the automaton. Both give the same rows.
-NESTED_LOOP_MAX_ALIASES = 2_000
-# Upper bound on the dictionary size that may be shipped to every task.
-BROADCAST_MAX_ALIASES = 5_000_000
 
 
 def alias_dictionary(assets: DataFrame) -> DataFrame:
@@ -66,134 +52,57 @@ def resolve_by_sort_key(aliases: DataFrame) -> DataFrame:
         "alias", "alias_rank", "sort_key", F.col("resolved_ticker").alias("ticker"))
 
 
-def _alias_count(aliases: DataFrame) -> int:
-    return aliases.count()
-
-
-def _nested_loop_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[str]) -> DataFrame:
-    lowered = texts
-    for c in text_cols:
-        lowered = lowered.withColumn(f"_lc_{c}", F.lower(F.coalesce(F.col(c), F.lit(""))))
-    small = aliases.withColumn("_alias_lc", F.lower(F.col("alias")))
-    cond: Column | None = None
-    for c in text_cols:
-        hit = F.col(f"_lc_{c}").contains(F.col("_alias_lc"))
-        cond = hit if cond is None else cond | hit
-    joined = lowered.join(F.broadcast(small), cond, "inner")
-    return joined.drop("_alias_lc", *[f"_lc_{c}" for c in text_cols])
-
-
-def _automaton_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[str]) -> DataFrame:
-    import ahocorasick  # local import: only needed for large dictionaries
-
-    alias_cols = aliases.columns
-    if _alias_count(aliases) > BROADCAST_MAX_ALIASES:
-        return _shuffle_matches(texts, aliases, text_cols)
-    rows = aliases.collect()  # at most BROADCAST_MAX_ALIASES rows, shipped to every task
-    index_of = {name: i for i, name in enumerate(alias_cols)}
-    entries = [tuple(r) for r in rows]
-    patterns: dict[str, list[int]] = {}
-    for k, r in enumerate(entries):
-        patterns.setdefault(r[index_of["alias"]].lower(), []).append(k)
-    empty_hits = patterns.pop("", [])
-    out_schema = T.StructType(texts.schema.fields + [
-        f for f in aliases.schema.fields if f.name not in texts.columns])
-
-    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton = ahocorasick.Automaton()
-        for pat, ks in patterns.items():
-            automaton.add_word(pat, ks)
-        if len(automaton):
-            automaton.make_automaton()
-        for pdf in batches:
-            out_rows = []
-            for rec in pdf.itertuples(index=False):
-                found: set[int] = set(empty_hits)
-                if len(automaton):
-                    for c in text_cols:
-                        text = getattr(rec, c)
-                        if text:
-                            for _, ks in automaton.iter(text.lower()):
-                                found.update(ks)
-                base = tuple(rec)
-                for k in sorted(found):
-                    out_rows.append(base + tuple(entries[k][index_of[n]] for n in alias_cols
-                                                 if n not in pdf.columns))
-            yield pd.DataFrame(out_rows, columns=out_schema.fieldNames())
-
-    return texts.mapInPandas(match, out_schema)
-
-
-# Characters of the anchor gram of the shuffle matcher; shorter aliases are broadcast.
+# Characters of the gram on which aliases and texts meet.
 ANCHOR_LENGTH = 3
 
 
-def _shuffle_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[str]) -> DataFrame:
-    """Substring matches for dictionaries too large to ship: an equi-join on anchor grams.
+def _lowered(text: Column) -> Column:
+    """Lower case character by character: a capital sigma never becomes the word-final form."""
+    return F.lower(F.translate(F.coalesce(text, F.lit("")), "\u03a3", "\u03c3"))
 
-    Every alias of at least ``ANCHOR_LENGTH`` characters is keyed by its first lower-cased
-    gram; every text emits its distinct grams. An alias that occurs in a text shares its anchor
-    with it, so the equi-join (a shuffle on the gram) followed by the exact ``contains`` test is
-    lossless. Aliases shorter than the anchor are few (bounded by the alphabet) and matched by
-    a nested-loop join.
-    """
-    q = ANCHOR_LENGTH
-    # Row ids are fixed by writing the numbered texts once: both branches below read the same
-    # ids, whatever is recomputed.
-    keyed = storage.materialize(texts.withColumn("_tid", F.monotonically_increasing_id()),
-                                texts.sparkSession, "matcher-texts")
-    lowered = keyed
-    for c in text_cols:
-        lowered = lowered.withColumn(f"_lc_{c}", F.lower(F.coalesce(F.col(c), F.lit(""))))
-    al = aliases.withColumn("_alias_lc", F.lower(F.col("alias")))
-    long_al = al.where(F.length("_alias_lc") >= q).withColumn("_g", F.substring("_alias_lc", 1, q))
-    short_al = al.where(F.length("_alias_lc") < q).drop("_alias_lc")
-
-    def grams(c: str):
-        txt = F.col(f"_lc_{c}")
-        n = F.length(txt) - q + 1
-        return F.when(n > 0, F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                                          lambda p: F.substring(txt, p, q)))
-
-    all_grams = F.array_distinct(F.flatten(F.array(*[F.coalesce(grams(c), F.array().cast("array<string>"))
-                                                     for c in text_cols])))
-    text_grams = lowered.select("_tid", F.explode(all_grams).alias("_g"))
-    cond: Column | None = None
-    for c in text_cols:
-        hit = F.col(f"_lc_{c}").contains(F.col("_alias_lc"))
-        cond = hit if cond is None else cond | hit
-    candidates = text_grams.join(long_al, "_g").drop("_g")
-    long_hits = (lowered.join(candidates, "_tid").where(cond)
-                 .drop("_alias_lc", "_tid", *[f"_lc_{c}" for c in text_cols]))
-    short_hits = _nested_loop_matches(keyed.drop("_tid"), short_al, text_cols)
-    return long_hits.unionByName(short_hits)
-
-
-def substring_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[str],
-                      method: str = "auto") -> DataFrame:
+
+def _substrings(text: Column, length: int) -> Column:
+    """The distinct substrings of one length; the text itself where it is shorter."""
+
+    def grams(characters: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(characters) - length + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda at: F.array_join(F.slice(characters, at, length), "")))
+
+    # The outer call splits each text once, not once per position.
+    return F.transform(F.array(F.split(text, "")), grams)[0]
+
+
+def _anchored(aliases: DataFrame) -> DataFrame:
+    """Each alias with the gram of it that the fewest aliases hold; short aliases are their own."""
+    lowered = aliases.withColumn("_alias_lc", _lowered(F.col("alias")))
+    grams = lowered.select("_alias_lc", F.explode(_substrings(F.col("_alias_lc"), ANCHOR_LENGTH)).alias("_gram")).distinct()
+    rarest = grams.join(grams.groupBy("_gram").count(), "_gram").groupBy("_alias_lc").agg(
+        F.min(F.struct("count", "_gram"))["_gram"].alias("_gram"))
+    return lowered.join(rarest, "_alias_lc")
+
+
+def substring_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[str]) -> DataFrame:
     """Rows of ``texts`` joined to every alias whose lower-cased text occurs in a text column.
 
     A null text counts as empty. Lower-casing is per Unicode character; no other
     normalisation, so an alias also matches inside a longer word. ``aliases`` must have an
-    ``alias`` column; its other columns are carried along. ``auto`` picks by dictionary size:
-    a broadcast nested-loop join for small dictionaries, an automaton shipped to every task up
-    to ``BROADCAST_MAX_ALIASES``, and a shuffle join on anchor grams beyond that.
+    ``alias`` column; its other columns are carried along.
+
+    Texts and aliases meet in an equi-join on each alias's rarest gram, which a text that contains
+    the alias holds too; the pairs are then tested exactly. Only row ids and grams are joined, and
+    the texts come back last.
     """
-    if method == "auto":
-        n = _alias_count(aliases)
-        if n <= NESTED_LOOP_MAX_ALIASES:
-            method = "nested_loop"
-        elif n <= BROADCAST_MAX_ALIASES:
-            method = "automaton"
-        else:
-            method = "shuffle"
-    if method == "nested_loop":
-        return _nested_loop_matches(texts, aliases, text_cols)
-    if method == "automaton":
-        return _automaton_matches(texts, aliases, text_cols)
-    if method == "shuffle":
-        return _shuffle_matches(texts, aliases, text_cols)
-    raise ValueError(f"unknown method {method!r}")
+    # Writing the numbered texts once fixes their row ids for both uses below.
+    keyed = storage.materialize(texts.withColumn("_tid", F.monotonically_increasing_id()),
+                                texts.sparkSession, "matcher-texts")
+    whole = [_lowered(F.col(c)) for c in text_cols]
+    grams = [_substrings(text, n) for text in whole for n in range(1, ANCHOR_LENGTH + 1)]
+    text_grams = keyed.select("_tid", F.explode(F.array_distinct(F.flatten(F.array(F.array(F.lit("")), *grams)))).alias("_gram"))
+    pairs = text_grams.join(_anchored(aliases), "_gram").drop("_gram")
+    found = F.lit(False)
+    for text in whole:
+        found = found | F.contains(text, F.col("_alias_lc"))
+    return keyed.join(pairs, "_tid").where(found).drop("_tid", "_alias_lc")
 
 
 def _gram_size(threshold: float) -> int:
@@ -236,7 +145,7 @@ def best_fuzzy_alias(candidates: DataFrame, aliases: DataFrame, threshold: float
     ag = keyed.select("alias", "ticker", "alias_rank", "_akey",
                       F.explode(_grams(F.col("_akey"), q)).alias("_g"))
     pairs = (
-        cg.join(F.broadcast(ag) if _alias_count(aliases) <= BROADCAST_MAX_ALIASES else ag, "_g")
+        cg.join(ag, "_g")
         .where(can_reach(F.length("_ckey"), F.length("_akey"), threshold))
         .drop("_g")
         .repartition("candidate")

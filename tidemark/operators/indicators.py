@@ -8,7 +8,9 @@ owns a ticker holds a bounded series however many times its prices were download
 Exponential averages use the normalised ("adjusted") form: with decay ``r``,
 ``D(x)[i] = sum_{k<=i} r^(i-k) x[k]`` and ``ema[i] = D(x)[i] / D(1)[i]``. A null adds nothing to
 either sum but still ages older rows. ``D`` is computed in blocks of ``B`` rows so that the
-factors ``r^(-j)`` stay finite on series of any length (see ``discounted_sum``).
+factors ``r^(-j)`` stay finite on series of any length (see ``discounted_sums``). A row that adds
+nothing ages both sums alike and leaves their quotient as it was, so quotients are taken only where
+a row adds something, which no older block can then outweigh, and are carried forward from there.
 """
 
 from __future__ import annotations
@@ -150,17 +152,15 @@ def compute_indicators(
 
     out = with_block_index(out, w, b, key)
     out = discounted_sums(out, terms, w, b, key, order)
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
     for s in ema_spans:
-        out = out.withColumn(
-            f"ema_{s}",
-            F.when(F.col(f"_den_ema_{s}") > 0,
-                   F.try_divide(F.col(f"_num_ema_{s}"), F.col(f"_den_ema_{s}"))),
-        )
-    total = F.col("_gain") + F.col("_loss")
+        mean = F.try_divide(F.col(f"_num_ema_{s}"), F.col(f"_den_ema_{s}"))
+        changed = F.when(F.col("close").isNotNull(), mean)
+        out = out.withColumn(f"ema_{s}", F.last(changed, ignorenulls=True).over(so_far))
+    share = F.when(F.col("_d") != 0, F.lit(100.0) * (F.col("_gain") / (F.col("_gain") + F.col("_loss"))))
     out = out.withColumn(
         f"rsi_{rsi_length}",
-        F.when((F.col("_nd") >= rsi_length) & (total > 0),
-               F.lit(100.0) * (F.col("_gain") / total)),
+        F.when(F.col("_nd") >= rsi_length, F.last(share, ignorenulls=True).over(so_far)),
     )
     helpers = ["_prev_close", "_d", "_nd", "_i", "_blk", "_j", "_gain", "_loss"]
     helpers += [f"_num_ema_{s}" for s in ema_spans] + [f"_den_ema_{s}" for s in ema_spans]

@@ -72,10 +72,13 @@ def undated_items(items: DataFrame) -> DataFrame:
         "fetch_id", "item_pos", "feed_url", "pub_date", F.lit("bad_pub_date").alias("reason"))
 
 
-def first_fetches(dated: DataFrame) -> DataFrame:
-    """One row per distinct article text and day: the first fetch that delivered it."""
+def first_fetches(dated: DataFrame, undated: bool = False) -> DataFrame:
+    """One row per distinct article text and day: the first fetch that delivered it.
+
+    Articles without a parsable day are left out unless ``undated`` asks for them.
+    """
     return first_wins(
-        dated.where(F.col("published_date").isNotNull()),
+        dated if undated else dated.where(F.col("published_date").isNotNull()),
         ["title", "body", "published_date"], FETCH_ORDER, ["feed_url", "link"],
     )
 
@@ -89,13 +92,12 @@ def _to_mention_rows(matched: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
-def alias_mentions(items: DataFrame, assets: DataFrame, feeds: DataFrame,
-                   method: str = "auto") -> MentionJobResult:
+def alias_mentions(items: DataFrame, assets: DataFrame, feeds: DataFrame) -> MentionJobResult:
     """Mention rows for every article and asset whose alias occurs in its title or body."""
     dated = dated_items(items)
     articles = first_fetches(dated)
     aliases = resolve_by_sort_key(alias_dictionary(assets)).select("alias", "ticker")
-    matched = substring_matches(articles, aliases, ["title", "body"], method)
+    matched = substring_matches(articles, aliases, ["title", "body"])
     return MentionJobResult(_to_mention_rows(matched, feeds), undated_items(items))
 
 
@@ -131,25 +133,25 @@ def extract_organisations(articles: DataFrame, text_cols=("title", "body"),
     return articles.withColumn("organisations", F.array_distinct(cleaned))
 
 
-def candidate_names(articles: DataFrame, aliases: DataFrame, method: str = "auto",
+def candidate_names(articles: DataFrame, aliases: DataFrame,
                     tagger: Tagger | None = None) -> DataFrame:
     """Per article, the distinct union of tagged organisation names and alias substrings."""
     tagged = extract_organisations(articles, tagger=tagger)
     keys = [c for c in articles.columns]
     from_tagger = tagged.select(*keys, F.explode("organisations").alias("candidate"))
-    from_alias = substring_matches(articles, aliases.select("alias"), ["title", "body"], method)
+    from_alias = substring_matches(articles, aliases.select("alias"), ["title", "body"])
     from_alias = from_alias.select(*keys, F.col("alias").alias("candidate"))
     return from_tagger.unionByName(from_alias).distinct()
 
 
 def tagged_mentions(items: DataFrame, assets: DataFrame, feeds: DataFrame,
-                    threshold: float = settings.FUZZY_THRESHOLD, method: str = "auto",
+                    threshold: float = settings.FUZZY_THRESHOLD,
                     tagger: Tagger | None = None) -> MentionJobResult:
     """Mention rows from tagged names and alias substrings, resolved by fuzzy matching."""
     dated = dated_items(items)
     articles = first_fetches(dated)
     aliases = alias_dictionary(assets)
-    cands = candidate_names(articles, aliases, method, tagger)
+    cands = candidate_names(articles, aliases, tagger)
     best = best_fuzzy_alias(cands.select("candidate"), aliases, threshold)
     matched = cands.join(best.select("candidate", "ticker"), "candidate")
     return MentionJobResult(_to_mention_rows(matched, feeds), undated_items(items))
@@ -245,17 +247,17 @@ def tagged_organisations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def article_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Per distinct article, the tagged names and alias substrings, without repeats."""
+    """Per article, dated or not, the tagged names and alias substrings, without repeats."""
     items, assets, _ = _inputs(spark, root)
-    articles = first_fetches(dated_items(items))
+    articles = first_fetches(dated_items(items), undated=True)
     cands = candidate_names(articles, alias_dictionary(assets))
-    return cands.select("title", "published_date", "link", "candidate")
+    return cands.select("title", "published_date", "link", "candidate").distinct()
 
 
 def article_assets(spark: SparkSession, root: str) -> DataFrame:
-    """Per distinct article, the assets its candidates resolve to by fuzzy matching."""
+    """Per article, dated or not, the assets its candidates resolve to by fuzzy matching."""
     items, assets, _ = _inputs(spark, root)
-    articles = first_fetches(dated_items(items))
+    articles = first_fetches(dated_items(items), undated=True)
     al = alias_dictionary(assets)
     cands = candidate_names(articles, al)
     best = best_fuzzy_alias(cands.select("candidate"), al, settings.FUZZY_THRESHOLD)
@@ -268,13 +270,13 @@ def _fetch_cutoff(items: DataFrame):
 
 
 def new_mentions(spark: SparkSession, root: str) -> DataFrame:
-    """Mentions of the latest fetch day that the mentions of earlier fetches do not hold."""
+    """Store the mentions of earlier fetches, then append and return those the latest day adds."""
     items, assets, feeds = _inputs(spark, root)
-    cutoff = _fetch_cutoff(items)
-    stored = alias_mentions(items.where(F.col("fetched_at") < cutoff), assets, feeds).mentions
-    batch = alias_mentions(items.where(F.col("fetched_at") >= cutoff), assets, feeds).mentions
-    return batch.join(stored.select(*MENTION_KEYS), list(MENTION_KEYS), "left_anti").select(
-        *MENTION_COLUMNS)
+    latest = F.col("fetched_at") >= _fetch_cutoff(items)
+    target = f"{storage.run_dir(spark, 'new-mentions')}/mentions"
+    load_mentions(spark, alias_mentions(items.where(~latest), assets, feeds).mentions, target)
+    added = load_mentions(spark, alias_mentions(items.where(latest), assets, feeds).mentions, target)
+    return added.select(*MENTION_COLUMNS)
 
 
 def mentions_with_asset(spark: SparkSession, root: str) -> DataFrame:

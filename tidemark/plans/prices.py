@@ -148,10 +148,13 @@ def stored_and_full_bars(spark: SparkSession, root: str) -> tuple[DataFrame, Dat
 
 
 def new_price_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Bars the latest landing day adds to the bars stored from earlier landings."""
-    stored, batch = _stored_and_batch(spark, root)
-    added = insert_if_absent(batch, stored, BAR_KEYS, LANDING_ORDER, BAR_FIELDS)
-    return added.select(*BAR_KEYS, *BAR_FIELDS)
+    """Store the bars of earlier landings, then append and return those the latest day adds."""
+    landing, assets = catalog.price_landing(spark, root), catalog.asset_master(spark, root)
+    latest = F.col("landed_at") >= _landing_cutoff(landing)
+    folder = storage.run_dir(spark, "new-prices")
+    target = (f"{folder}/prices", f"{folder}/rejects")
+    load_prices(spark, landing.where(~latest), assets, *target)
+    return load_prices(spark, landing.where(latest), assets, *target).select(*BAR_KEYS, *BAR_FIELDS)
 
 
 def new_price_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -35,7 +35,7 @@ SCORE_TABLE = T.StructType([
 
 def confident_latest(scores: DataFrame, min_confidence: float = settings.MIN_CONFIDENCE) -> DataFrame:
     """``title, sentiment_score, score_confidence`` of the newest run, confident rows only."""
-    return confident(latest_run(score_runs(scores)), min_confidence).select(
+    return confident(score_runs(latest_run(scores)), min_confidence).select(
         "title", "sentiment_score", "score_confidence")
 
 
@@ -155,7 +155,7 @@ def latest_run_time(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_run_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores of the newest run of the whole table."""
-    return latest_run(score_run_table(spark, root)).select(
+    return score_runs(latest_run(catalog.title_scores(spark, root))).select(
         "title", "sentiment_score", "score_confidence")
 
 
@@ -185,14 +185,17 @@ def mention_scores_with_daily_mean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stand_in_sentiment_run(spark: SparkSession, root: str) -> DataFrame:
-    """A new scoring run over every stored mention title, by the stand-in classifier."""
+    """Append a new run over every stored mention title, by the stand-in classifier; return it."""
     mentions = mentions_plan.mention_table(spark, root)
-    next_run = catalog.title_scores(spark, root).select(
+    target = f"{storage.run_dir(spark, 'sentiment-job')}/scores"
+    append_run(spark, score_run_table(spark, root), target)
+    next_run = spark.read.parquet(target).select(
         (F.coalesce(F.max("run_id"), F.lit(0)) + 1).cast("bigint")).scalar()
     run = sentiment_job(mentions, 0, datetime(1970, 1, 1))
-    return run.select(
+    run = run.select(
         next_run.alias("run_id"), "title", "sentiment_score", "score_confidence", "model_name",
         F.current_timestamp().cast("timestamp_ntz").alias("analyzed_at"))
+    return append_run(spark, run, target)
 
 
 def mentions_with_scores_run(spark: SparkSession, root: str) -> DataFrame:

@@ -94,17 +94,11 @@ def scaled_features(spark: SparkSession, root: str) -> DataFrame:
     return scaled_sequences(feat_plan.training_table(spark, root)).select("ticker", "end_date", "features")
 
 
-# Places the stand-in probability is rounded to. On a flat day the RSI is mathematically
-# unchanged, but the running sums can move it by a unit in the last place; rounding makes such
-# equal values tie, as the ROC area and the threshold sweep expect.
-PROBABILITY_PLACES = 12
-
-
 def stand_in_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Deterministic predictions: the block's last RSI over 100 as the up probability."""
     seqs = split_sequences(feat_plan.training_table(spark, root))
     return seqs.select("ticker", "end_date", "split", "label",
-                       F.round(F.col("rsi_14") / 100.0, PROBABILITY_PLACES).alias("probability"))
+                       (F.col("rsi_14") / 100.0).alias("probability"))
 
 
 def binarized(spark: SparkSession, root: str) -> DataFrame:
@@ -193,13 +187,17 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def early_stopping_history(spark: SparkSession, root: str) -> DataFrame:
-    """Per epoch of the early-stopping fit: train and validation loss, and the kept epoch."""
+    """Per epoch of the early-stopping fit: train and validation loss, and the kept epoch.
+
+    The best epoch's model is saved under the shared folder.
+    """
     seqs = persisted_sequences(spark, root)
     packed = packed_inputs(seqs).cache()
     try:
         model = fit_early_stopping(packed, N_INPUTS)
     finally:
         packed.unpersist()
+    model.save(spark, f"{storage.run_dir(spark, 'early-stopping')}/model")
     rows = [(h["epoch"], h["train_loss"], h["val_loss"], h["is_best"]) for h in model.history]
     return spark.createDataFrame(rows, HISTORY_SCHEMA)
 
@@ -215,8 +213,9 @@ def training_job(spark: SparkSession, root: str) -> DataFrame:
     out = storage.run_dir(spark, "training")
     model.save(spark, f"{out}/model")
     preds = logistic_probabilities(model, seqs).select("ticker", "end_date", "split", "label", "probability")
-    preds = storage.materialize(preds, spark, "predictions")
-    return evaluation_table(preds)
+    preds.write.parquet(f"{out}/predictions")
+    evaluation_table(spark.read.parquet(f"{out}/predictions")).write.parquet(f"{out}/metrics")
+    return spark.read.parquet(f"{out}/metrics")
 
 
 def evaluation_table(preds: DataFrame) -> DataFrame:

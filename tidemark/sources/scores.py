@@ -27,9 +27,13 @@ def score_runs(scores: DataFrame) -> DataFrame:
 
 
 def latest_run(runs: DataFrame) -> DataFrame:
-    """Rows of the newest run of the whole table (by ``analyzed_at``), not newest per title."""
-    newest = runs.select(F.max("analyzed_at")).scalar()
-    return runs.where(F.col("analyzed_at") == newest)
+    """Rows of the newest run of the whole table, not the newest per title.
+
+    Of several runs with the newest ``analyzed_at``, the one with the highest ``run_id`` counts.
+    Filter the raw score rows before ``score_runs``: older runs are then never aggregated.
+    """
+    newest = runs.select(F.max(F.struct("analyzed_at", "run_id"))["run_id"]).scalar()
+    return runs.where(F.col("run_id") == newest)
 
 
 def confident(runs: DataFrame, min_confidence: float) -> DataFrame:
