@@ -12,9 +12,11 @@ parts of a partitioned universe can differ:
   neighbourhoods, and its single elements where even those could miss a partner.
 
 Sets that share an index key are candidates; every candidate pair that counts is verified on the
-texts. Inside a key, members are first compared with a few members only; pairs are listed
-afterwards just between members that no link connects yet, so a large group of near copies costs
-about one comparison per member while no link between two groups can be missed.
+texts. Inside a key, members are first compared with a few members only, so a large group of near
+copies costs about one comparison per member. Sets whose keys still hold unlinked members then meet
+once more, on their rarest elements: a linked partner lacks at most a fifth of a set, so the two
+share one of the rarest elements of both. Texts that share a common passage, or are heavily edited
+copies of one text, have enough elements of their own to never meet there, and no link is missed.
 """
 
 from __future__ import annotations
@@ -47,6 +49,10 @@ class Similarity:
         """The most elements in which linked sets of sizes ``a`` and ``b`` differ."""
         return (100 - self.percent) * (a + b) // (100 + self.percent)
 
+    def alike(self, a: str, b: str) -> F.Column:
+        """Whether sets of the sizes in columns ``a`` and ``b`` can be linked."""
+        return F.least(a, b) * 100 >= F.greatest(a, b) * self.percent
+
     def largest_partner(self, size: int) -> int:
         return size * 100 // self.percent
 
@@ -162,6 +168,42 @@ def shared_keys(docs: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
+def _with_parity(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Add ``parity``: per place of a bit table, whether an odd number of elements fall on it.
+
+    The tables of two sets differ in at most as many bits as the sets differ in elements. A table
+    has two to four bits per element, a fraction of the size of the text.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tables = [np.zeros(1, np.int64)] * len(batch)
+            for row, elements in _sets(batch["text"], rule):
+                bits = max(64, 1 << (2 * len(elements) - 1).bit_length())
+                odd = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+                tables[row] = np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+            offsets = np.cumsum([0, *map(len, tables)]).astype(np.int32)
+            parity = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(tables)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, parity], [*batch.schema.names, "parity"])
+
+    fields = "text string, set_id long, n_shingles long"
+    return texts.select("text", "set_id", "n_shingles").mapInArrow(add, f"{fields}, parity array<long>")
+
+
+def _can_be_linked(rule: Similarity) -> F.Column:
+    """Whether the sizes and parity tables of sets a and b allow the similarity."""
+
+    def folded(table: str, other: str) -> F.Column:
+        half = F.size(other)
+        halves = F.slice(table, F.lit(1), half), F.slice(table, half + 1, half)
+        return F.when(F.size(table) > half, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(table))
+
+    bits = F.zip_with(folded("a_parity", "b_parity"), folded("b_parity", "a_parity"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    allowed = (F.col("a_n_shingles") + F.col("b_n_shingles")) * (100 - rule.percent)
+    return rule.alike("a_n_shingles", "b_n_shingles") & (differing * (100 + rule.percent) <= allowed)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs (a, b) of set identifiers whose texts reach the similarity."""
 
@@ -174,13 +216,54 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame
                 keep[row] = 100 * both >= rule.percent * (len(left[row]) + len(other) - both)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    sized = [F.col("set_id").alias(s) for s in "ab"]
-    sized = [texts.select(name, *(F.col(c).alias(f"{s}_{c}") for c in ("text", "n_shingles"))) for name, s in zip(sized, "ab", strict=True)]
-    fits = F.least("a_n_shingles", "b_n_shingles") * 100 >= F.greatest("a_n_shingles", "b_n_shingles") * rule.percent
-    return (
-        pairs.join(sized[0], "a").join(sized[1], "b").where(fits).select("a", "b", "a_text", "b_text")
-        .mapInArrow(verify, "a long, b long")
+    def side(name: str, *columns: str) -> DataFrame:
+        return texts.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
+
+    for name in "ab":
+        pairs = pairs.join(side(name, "n_shingles", "parity"), name)
+    pairs = pairs.where(_can_be_linked(rule)).select("a", "b")
+    for name in "ab":
+        pairs = pairs.join(side(name, "text"), name)
+    return pairs.select("a", "b", "a_text", "b_text").mapInArrow(verify, "a long, b long")
+
+
+def rarest_elements(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """(element, set_id, n_shingles, place): the elements that a linked partner must share one of.
+
+    Elements are ordered by how many of the sets hold them, ``place`` counting from 0. Those before
+    the first element that two sets share are missing in the other, which bounds their number.
+    Elements of a single set take places but are left out.
+    """
+
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch["set_id"].to_numpy()
+            for row, held in _sets(batch["text"], rule):
+                yield pa.RecordBatch.from_arrays([held.view(np.int64), np.full(len(held), names[row])], ["element", "set_id"])
+
+    held = texts.select("text", "set_id").mapInArrow(elements, "element long, set_id long")
+    holders = held.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = held.join(holders, "element").groupBy("set_id").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "element"))).alias("shared")
     )
+    placed = shared.join(texts.select("set_id", "n_shingles"), "set_id").select(
+        "set_id", "n_shingles", F.posexplode("shared").alias("at", "held"), F.size("shared").alias("n_shared")
+    )
+    placed = placed.select("held.element", "set_id", "n_shingles", (F.col("n_shingles") - F.col("n_shared") + F.col("at")).alias("place"))
+    return placed.where(F.col("place") * 100 <= F.col("n_shingles") * (100 - rule.percent))
+
+
+def _unlinked_pairs(spark: SparkSession, members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Pairs (a, b) of sets in different components that can still be linked."""
+    part = F.coalesce("component", "set_id").alias("part")
+    open_sets = materialize(members.select("set_id", part).distinct(), spark, "open-sets")
+    rare = rarest_elements(texts.join(open_sets, "set_id", "left_semi"), rule).join(open_sets, "set_id")
+    rare = materialize(rare, spark, "rarest-elements")
+    one, two = (rare.select("element", *(F.col(c).alias(f"{s}_{c}") for c in rare.columns if c != "element")) for s in "ab")
+    # Neither set holds what the other has before their first shared element.
+    near = (F.col("a_place") + F.col("b_place")) * (100 + rule.percent) <= (F.col("a_n_shingles") + F.col("b_n_shingles")) * (100 - rule.percent)
+    pairs = one.join(two, "element").where("a_set_id < b_set_id AND a_part != b_part")
+    return pairs.where(near & rule.alike("a_n_shingles", "b_n_shingles")).select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -198,7 +281,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, rule: Similarity
     holders = holders.agg(F.min_by(F.struct("doc_id", "n_shingles"), "doc_id").alias("held"))
     holders = holders.select("set_id", "held.*")
     texts = docs.select("doc_id", "text").join(holders, "doc_id")
-    texts = materialize(texts.dropDuplicates(["set_id"]).drop("doc_id"), spark, "shingle-texts")
+    texts = materialize(_with_parity(texts.dropDuplicates(["set_id"]), rule), spark, "shingle-texts")
 
     links, groups = None, None
     for turn in range(HUB_ROUNDS + 1):
@@ -213,10 +296,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, rule: Similarity
                 )
             pairs = pairs.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b"))
         else:
-            part = F.coalesce("component", "set_id")
-            one = members.select("key", F.col("set_id").alias("a"), part.alias("a_part"))
-            two = members.select("key", F.col("set_id").alias("b"), part.alias("b_part"))
-            pairs = one.join(two, "key").where("a < b AND a_part != b_part").select("a", "b")
+            pairs = _unlinked_pairs(spark, members, texts, rule)
         found = materialize(_verified(pairs.distinct(), texts, rule), spark, "shingle-links")
         links = found if links is None else links.union(found)
         groups = connected_components(spark, links)
