@@ -13,8 +13,8 @@ parts of a partitioned universe can differ:
 
 Sets that share an index key are candidates; every candidate pair that counts is verified on the
 texts. Inside a key, members are first compared with a few members only, so a large group of near
-copies costs about one comparison per member. Sets whose keys still hold unlinked members then meet
-once more, on their rarest elements: a linked partner lacks at most a fifth of a set, so the two
+copies costs about one comparison per member. Pairs that no link connects yet are then listed for
+keys with few members. Members of larger keys meet once more, on their rarest elements: a linked partner lacks at most a fifth of a set, so the two
 share one of the rarest elements of both. Texts that share a common passage, or are heavily edited
 copies of one text, have enough elements of their own to never meet there, and no link is missed.
 """
@@ -36,6 +36,8 @@ from tidemark.storage import materialize
 
 BAND_RATIO = 1.5
 HUB_ROUNDS = 2
+#: Members of keys with up to this many are compared pair by pair, the others by rare elements.
+SMALL_KEY = 16
 
 
 @dataclass(frozen=True)
@@ -204,7 +206,7 @@ def _can_be_linked(rule: Similarity) -> F.Column:
     return rule.alike("a_n_shingles", "b_n_shingles") & (differing * (100 + rule.percent) <= allowed)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+def _verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs (a, b) of set identifiers whose texts reach the similarity."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,10 +223,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame
 
     for name in "ab":
         pairs = pairs.join(side(name, "n_shingles", "parity"), name)
-    pairs = pairs.where(_can_be_linked(rule)).select("a", "b")
+    # Written first: with their size known, few pairs are sent to the texts, not all texts to them.
+    pairs = materialize(pairs.where(_can_be_linked(rule)).select("a", "b"), spark, "likely-links")
+    compared = pairs
     for name in "ab":
-        pairs = pairs.join(side(name, "text"), name)
-    return pairs.select("a", "b", "a_text", "b_text").mapInArrow(verify, "a long, b long")
+        compared = compared.join(side(name, "text").join(pairs.select(name), name, "left_semi"), name)
+    return compared.select("a", "b", "a_text", "b_text").mapInArrow(verify, "a long, b long")
 
 
 def rarest_elements(texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -255,15 +259,22 @@ def rarest_elements(texts: DataFrame, rule: Similarity) -> DataFrame:
 
 def _unlinked_pairs(spark: SparkSession, members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """Pairs (a, b) of sets in different components that can still be linked."""
-    part = F.coalesce("component", "set_id").alias("part")
-    open_sets = materialize(members.select("set_id", part).distinct(), spark, "open-sets")
+    members = members.select("key", "set_id", F.coalesce("component", "set_id").alias("part"))
+    large = members.groupBy("key").count().where(F.col("count") > SMALL_KEY)
+    small = members.join(large, "key", "left_anti")
+    one, two = (small.select("key", F.col("set_id").alias(s), F.col("part").alias(f"{s}_part")) for s in "ab")
+    listed = one.join(two, "key").where("a < b AND a_part != b_part").select("a", "b")
+
+    open_sets = members.join(large, "key", "left_semi").select("set_id", "part").distinct()
+    open_sets = materialize(open_sets, spark, "open-sets")
     rare = rarest_elements(texts.join(open_sets, "set_id", "left_semi"), rule).join(open_sets, "set_id")
     rare = materialize(rare, spark, "rarest-elements")
     one, two = (rare.select("element", *(F.col(c).alias(f"{s}_{c}") for c in rare.columns if c != "element")) for s in "ab")
     # Neither set holds what the other has before their first shared element.
     near = (F.col("a_place") + F.col("b_place")) * (100 + rule.percent) <= (F.col("a_n_shingles") + F.col("b_n_shingles")) * (100 - rule.percent)
     pairs = one.join(two, "element").where("a_set_id < b_set_id AND a_part != b_part")
-    return pairs.where(near & rule.alike("a_n_shingles", "b_n_shingles")).select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
+    pairs = pairs.where(near & rule.alike("a_n_shingles", "b_n_shingles"))
+    return listed.union(pairs.select("a_set_id", "b_set_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -279,7 +290,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, rule: Similarity
     # One text for each set that shares a key.
     holders = sets.join(keys.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
     holders = holders.agg(F.min_by(F.struct("doc_id", "n_shingles"), "doc_id").alias("held"))
-    holders = holders.select("set_id", "held.*")
+    holders = materialize(holders.select("set_id", "held.*"), spark, "set-holders")
     texts = docs.select("doc_id", "text").join(holders, "doc_id")
     texts = materialize(_with_parity(texts.dropDuplicates(["set_id"]), rule), spark, "shingle-texts")
 
@@ -297,7 +308,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, rule: Similarity
             pairs = pairs.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b"))
         else:
             pairs = _unlinked_pairs(spark, members, texts, rule)
-        found = materialize(_verified(pairs.distinct(), texts, rule), spark, "shingle-links")
+        found = materialize(_verified(spark, pairs.distinct(), texts, rule), spark, "shingle-links")
         links = found if links is None else links.union(found)
         groups = connected_components(spark, links)
 
