@@ -62,3 +62,12 @@ def test_landed_rss_items(spark, tmp_path):
         [(r["pub_date"],) for r in items], "pub_date string"))
     assert [r["published_date"] for r in dated.collect()] == [dt.date(2026, 1, 5), dt.date(2026, 1, 6)]
     assert items[1]["title"] == "Zeta & Co slips"
+
+
+def test_landed_rss_document_with_one_item(spark, tmp_path):
+    folder = tmp_path / "feed_id=1" / "fetch_id=8"
+    os.makedirs(folder)
+    first, second = RSS.index("<item>"), RSS.index("<item>", RSS.index("<item>") + 1)
+    (folder / "feed.xml").write_text(RSS[:first] + RSS[second:])
+    items = feeds.read_landed_feeds(spark, str(tmp_path)).collect()
+    assert [(r["fetch_id"], r["item_pos"], r["title"]) for r in items] == [(8, 1, "Zeta & Co slips")]

@@ -3,14 +3,16 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark import catalog
 from tidemark.plans import mentions, prices
-from tidemark.streaming.ingest import StreamTables, ingest_news, ingest_prices, latest_snapshots, \
-    COUNT_SNAPSHOTS, SENTIMENT_SNAPSHOTS
+from tidemark.streaming.ingest import StreamTables, file_stream, ingest_news, ingest_prices, latest_snapshots, \
+    run_available, COUNT_SNAPSHOTS, SENTIMENT_SNAPSHOTS
 
 
 def _stage(table_path, order_col, folder, n_parts, first, last):
@@ -68,3 +70,13 @@ def test_news_stream_with_restart_equals_whole_table(spark, sf001):
     daily = latest_snapshots(spark, tables.path("daily_sentiment"), SENTIMENT_SNAPSHOTS)
     assert daily.count() > 0
     assert daily.where(F.abs("sentiment_score") > 1).count() == 0
+
+
+def test_file_stream_reads_one_file_and_not_its_siblings(spark, tmp_path):
+    rows = pa.table({"n": [1, 2, 3]})
+    for name in ("items.parquet", "items.parquet.old"):
+        pq.write_table(rows, tmp_path / name)
+    stream = file_stream(spark, str(tmp_path / "items.parquet"), T.StructType([T.StructField("n", T.LongType())]))
+    target = str(tmp_path / "out" / "rows")
+    run_available(stream, lambda batch, _: batch.write.mode("append").parquet(target), str(tmp_path / "out" / "log"))
+    assert spark.read.parquet(target).count() == 3

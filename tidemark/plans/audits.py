@@ -61,10 +61,6 @@ def cascade_purge(spark: SparkSession, root: str) -> DataFrame:
     return purge_report(before, result.survivors, result.refused, parent_name="prices")
 
 
-# Upper bound on the trading calendar shipped to every task: about 270 years of weekdays.
-CALENDAR_MAX_DAYS = 70_000
-
-
 def trading_calendar(bars: DataFrame) -> DataFrame:
     """Every day on which any ticker has a stored bar, numbered in date order from 1.
 
@@ -82,11 +78,7 @@ def price_gaps(bars: DataFrame) -> DataFrame:
     inside the ticker's span without a bar; ``longest_gap`` is the largest run of consecutive
     missing trading days and ``gap_after`` the last bar before it (null when there is none).
     """
-    calendar = trading_calendar(bars)
-    n_days = calendar.count()
-    if n_days <= CALENDAR_MAX_DAYS:
-        calendar = F.broadcast(calendar)
-    numbered = bars.select("ticker", "date").join(calendar, "date")
+    numbered = bars.select("ticker", "date").join(trading_calendar(bars), "date")
     w = Window.partitionBy("ticker").orderBy("date")
     stepped = (numbered.withColumn("_gap", F.col("day_no") - F.lag("day_no").over(w) - 1)
                .withColumn("_prev", F.lag("date").over(w)))

@@ -85,7 +85,7 @@ def first_fetches(dated: DataFrame, undated: bool = False) -> DataFrame:
 
 def _to_mention_rows(matched: DataFrame, feeds: DataFrame) -> DataFrame:
     firsts = first_wins(matched, MENTION_KEYS, FETCH_ORDER, ["feed_url", "link", "body"])
-    return firsts.join(F.broadcast(feeds.select("feed_url", "source_name")), "feed_url", "left").select(
+    return firsts.join(feeds.select("feed_url", "source_name"), "feed_url", "left").select(
         "title", "published_date", "ticker",
         F.col("source_name").alias("source"), "body",
         F.col("link").alias("url"), F.col("fetched_at").alias("scraped_at"),

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import rfc822_date
 
 
+#: What is read of an RSS channel.
+CHANNEL = "link string, item array<struct<title: string, link: string, pubDate: string, description: string>>"
+
+
 def article_rows(items: DataFrame, feeds: DataFrame) -> DataFrame:
     """One article row per fetched item, with its feed's source name.
 
     ``summary`` is the description, or the empty string when the item has none; title, link
-    and stamp are copied as delivered. The feed list has a fixed size, so it is broadcast.
+    and stamp are copied as delivered.
     """
-    return items.join(F.broadcast(feeds.select("feed_url", "source_name")), "feed_url", "left").select(
+    return items.join(feeds.select("feed_url", "source_name"), "feed_url", "left").select(
         "fetch_id", "item_pos",
         F.col("source_name").alias("source"),
         "title", "link",
@@ -38,12 +42,11 @@ def read_landed_feeds(spark: SparkSession, path: str) -> DataFrame:
     ``&amp;`` are decoded by the parser.
     """
     docs = (
-        spark.read.format("xml").option("rowTag", "channel")
-        .option("valueTag", "_text").option("attributePrefix", "_attr_")
+        spark.read.format("xml").option("rowTag", "channel").schema(CHANNEL)
         .load(path)
         .select(
             F.col("fetch_id").cast("bigint").alias("fetch_id"),
-            F.col("link").cast("string").alias("feed_url"),
+            F.col("link").alias("feed_url"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
             F.posexplode("item").alias("_pos", "_item"),
         )
@@ -51,8 +54,8 @@ def read_landed_feeds(spark: SparkSession, path: str) -> DataFrame:
     return docs.select(
         "fetch_id", "feed_url", "fetched_at",
         (F.col("_pos") + 1).cast("int").alias("item_pos"),
-        F.col("_item.title").cast("string").alias("title"),
-        F.col("_item.link").cast("string").alias("link"),
-        F.col("_item.pubDate").cast("string").alias("pub_date"),
-        F.col("_item.description").cast("string").alias("description"),
+        F.col("_item.title").alias("title"),
+        F.col("_item.link").alias("link"),
+        F.col("_item.pubDate").alias("pub_date"),
+        F.col("_item.description").alias("description"),
     )

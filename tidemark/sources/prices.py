@@ -129,7 +129,7 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     header = F.transform(F.split(F.element_at("lines", 1), ","), lambda h: F.lower(F.trim(h)))
     rows = raw.select(
         "vendor_code", "download_id", "landed_at", header.alias("header"),
-        F.posexplode(F.slice("lines", 2, 1 << 30)).alias("pos", "line"),
+        F.posexplode(F.slice("lines", F.lit(2), F.size("lines"))).alias("pos", "line"),
     ).where(F.col("line") != "")
     fields = F.split("line", ",")
 

@@ -53,8 +53,8 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
-        parent = path.rstrip("/").rsplit("/", 1)[0]
-        return reader.option("basePath", parent).parquet(path + "*")
+        parent, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
 
