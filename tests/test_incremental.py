@@ -7,6 +7,7 @@ from tidemark.plans import features as features_plan
 from tidemark.plans import indicators as ind_plan
 from tidemark.plans import prices as prices_plan
 from tidemark.plans import sentiment as sentiment_plan
+from tidemark.plans.mentions import alias_mentions
 from tidemark.streaming.incremental import incremental_feature_runs, landing_days
 
 
@@ -20,7 +21,11 @@ def test_incremental_runs(spark, sf001):
     initial = landing.where(F.to_date("landed_at") < F.lit(first_day))
     bars = prices_plan.price_job(initial, catalog.asset_master(spark, sf001)).prices
     rows = ind_plan.complete_indicator_rows(bars)
-    want = features_plan.feature_rows(rows, sentiment_plan.daily_sentiment(spark, sf001))
+    # The first run knows only the news fetched and scored before the next landing day.
+    items = catalog.feed_items(spark, sf001).where(F.to_date("fetched_at") < F.lit(first_day))
+    known = alias_mentions(items, catalog.asset_master(spark, sf001), catalog.news_feeds(spark, sf001)).mentions
+    scores = catalog.title_scores(spark, sf001).where(F.to_date("analyzed_at") < F.lit(first_day))
+    want = features_plan.feature_rows(rows, sentiment_plan.daily_means(sentiment_plan.scored_mentions(known, scores)))
     cols = list(features_plan.FEATURE_MATRIX_COLUMNS)
     got = stored.where("run = 0").select(*cols)
     assert got.exceptAll(want.select(*cols)).count() == 0

@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_same_rows
 from tidemark import streaming
-from tidemark.plans import audits, features, indicators, mentions, prices, sentiment, training
+from tidemark.plans import audits, backtest, features, indicators, mentions, prices, rebuild, sentiment, training
 
 CASES = {
     "price_lines": (prices.price_lines, prices.PRICE_LINES_SQL),
@@ -19,6 +19,9 @@ CASES = {
     "ticker_freshness": (prices.ticker_freshness, prices.TICKER_FRESHNESS_SQL),
     "price_gaps": (audits.price_gap_report, audits.PRICE_GAPS_SQL),
     "cascade_purge": (audits.cascade_purge, audits.CASCADE_PURGE_SQL),
+    "news_reach": (audits.news_reach_report, audits.NEWS_REACH_SQL),
+    "rebuilt_tickers": (rebuild.rebuild_tickers, rebuild.REBUILT_FEATURES_SQL),
+    "backtest": (backtest.prediction_backtest, backtest.BACKTEST_SQL),
     "new_indicator_rows": (indicators.new_indicator_rows, indicators.NEW_INDICATOR_ROWS_SQL),
     "new_feature_rows": (features.new_feature_rows, features.NEW_FEATURE_ROWS_SQL),
     "indicator_rows": (indicators.indicator_rows, indicators.INDICATOR_ROWS_SQL),
@@ -90,6 +93,7 @@ ODD_CASES = [
     "ticker_freshness", "price_gaps", "indicator_rows", "exponential_averages", "relative_strength",
     "ambiguous_aliases", "mention_table", "new_mentions", "feed_activity", "score_runs", "latest_run_time",
     "daily_sentiment", "feature_matrix", "sequences", "exact_auc", "sweep",
+    "cascade_purge", "news_reach", "rebuilt_tickers", "backtest",
 ]
 
 

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass
@@ -50,23 +49,3 @@ def cascade_delete(
     for name, table in blockers.items():
         survivors[name] = table
     return PurgeResult(deleted, refused, survivors)
-
-
-def purge_report(before: dict[str, DataFrame], after: dict[str, DataFrame],
-                 refused: DataFrame, parent_name: str = "parent") -> DataFrame:
-    """One row per table: rows before, deleted and kept; refused requests on the parent row."""
-    n_refused = refused.select(F.count(F.lit(1))).scalar()
-    parts = []
-    for name, table in before.items():
-        n_after = after[name].select(F.count(F.lit(1))).scalar()
-        parts.append(table.agg(F.count(F.lit(1)).alias("n_before")).select(
-            F.lit(name).alias("table"),
-            F.col("n_before"),
-            (F.col("n_before") - n_after).alias("n_deleted"),
-            n_after.alias("n_kept"),
-            (n_refused if name == parent_name else F.lit(0).cast("bigint")).alias("n_refused"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

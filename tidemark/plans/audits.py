@@ -2,19 +2,25 @@
 
 * ``orphan_audit``: child values without a parent (price vendor codes without an asset, scored
   titles without a fetched item), found with anti-joins on the distinct child values.
-* ``cascade_purge``: roll back the bars first stored by the latest landing day, deleting their
-  indicator rows with them and refusing bars that a feature row still references.
+* ``cascade_purge``: delete old prices and mentions with their indicator and score rows, refusing
+  bars that a feature row still references.
+* ``news_reach_report``: how many mentions reach the features, and where the others are lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark import catalog
-from tidemark.operators.purge import cascade_delete, purge_report
+from tidemark import catalog, settings, storage
+from tidemark.operators.purge import cascade_delete
+from tidemark.plans import features as features_plan
 from tidemark.plans import indicators as ind_plan
+from tidemark.plans import mentions as mentions_plan
 from tidemark.plans import prices as prices_plan
+from tidemark.sources.scores import latest_run, score_runs
 
 
 def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
@@ -40,25 +46,67 @@ def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
     return codes.unionByName(titles)
 
 
-def cascade_purge(spark: SparkSession, root: str) -> DataFrame:
-    """Roll back the latest landing day: delete its new bars and their indicator rows.
+#: Prices and mentions dated before this day are history that may go.
+HISTORY_END = dt.date(2026, 7, 1)
+
+
+def cascade_purge(spark: SparkSession, root: str, before: dt.date = HISTORY_END) -> DataFrame:
+    """Delete prices and mentions dated before a day, with the rows that hang off them.
 
-    Parents are the stored price bars; the request is the bars the latest landing day added
-    (as in the insert-if-absent load). Indicator rows of a deleted bar are deleted with it. A
-    bar that a feature row still references (it has a labelled feature row) is refused and
-    kept. Returns one row per table with rows before, deleted and kept.
+    A bar takes its indicator row along, and a mention the scores of its title that no remaining
+    mention needs. A bar that a feature row references is refused and stays. The price, indicator,
+    mention and score tables are written anew without the deleted rows. Returns one row per bar and
+    mention of that time: what became of it, and how many rows depended on it.
     """
-    bars = prices_plan.price_table(spark, root)
-    request = prices_plan.new_price_rows(spark, root).select("ticker", "date")
+    bars = storage.materialize(prices_plan.price_table(spark, root), spark, "prices")
+    rows = storage.materialize(ind_plan.complete_indicator_rows(bars), spark, "indicators")
+    mentions = storage.materialize(mentions_plan.mention_table(spark, root), spark, "mentions")
+    scores = storage.materialize(score_runs(catalog.title_scores(spark, root)), spark, "scores")
+
     keys = ["ticker", "date"]
-    indicator_rows = ind_plan.complete_indicator_rows(bars)
-    # A feature row exists for every indicator row followed by another one of its ticker.
-    feature_keys = ind_plan.labelled_indicator_keys(indicator_rows)
-    before = {"prices": bars, "indicators": indicator_rows.select(*keys, "price_id"),
-              "features": feature_keys}
-    result = cascade_delete(bars, request, keys, {"indicators": before["indicators"]},
-                            {"features": feature_keys}, parent_name="prices")
-    return purge_report(before, result.survivors, result.refused, parent_name="prices")
+    purge = cascade_delete(bars, bars.where(F.col("date") < F.lit(before)), keys, {"indicators": rows},
+                           {"features": ind_plan.labelled_indicator_keys(rows)}, parent_name="prices")
+    old = F.col("published_date") < F.lit(before)
+    remaining = mentions.where(~old)
+    unused = mentions.where(old).select("title").distinct().join(remaining, "title", "left_anti")
+    folder = storage.run_dir(spark, "purged")
+    kept = {"prices": purge.survivors["prices"], "indicators": purge.survivors["indicators"],
+            "mentions": remaining, "scores": scores.join(unused, "title", "left_anti")}
+    for name, table in kept.items():
+        table.write.parquet(f"{folder}/{name}")
+
+    def report(parents: DataFrame, kind: str, day: str, title: Column, outcome: str, n: Column) -> DataFrame:
+        return parents.select(F.lit(kind).alias("kind"), "ticker", F.col(day).alias("date"), title.alias("title"),
+                              F.lit(outcome).alias("outcome"), F.coalesce(n, F.lit(0)).cast("bigint").alias("n_cascaded"))
+
+    none, n = F.lit(0), F.col("count")
+    deleted = purge.deleted.join(rows.groupBy(*keys).count(), keys, "left")
+    scored = mentions.where(old).join(scores.groupBy("title").count(), "title", "left")
+    return (report(deleted, "price", "date", F.lit(""), "deleted", n)
+            .unionByName(report(purge.refused, "price", "date", F.lit(""), "refused", none))
+            .unionByName(report(scored, "mention", "published_date", F.col("title"), "deleted", n)))
+
+
+def news_reach_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: how many mentions reach the features, and where the others are lost.
+
+    A mention is 'unscored' by the newest run, scored but 'unsure', dated on a day with 'no_bar'
+    (weekends) or 'no_features' (warm-up, the last bar), or 'used'.
+    """
+    bars = storage.materialize(prices_plan.bars(spark, root), spark, "prices")
+    featured = ind_plan.labelled_indicator_keys(ind_plan.complete_indicator_rows(bars))
+    scores = score_runs(latest_run(catalog.title_scores(spark, root))).select("title", "score_confidence", F.lit(True).alias("scored"))
+    days = bars.select("ticker", "date").join(
+        featured.withColumn("featured", F.lit(True)), ["ticker", "date"], "left",
+    ).select("ticker", F.col("date").alias("published_date"), F.lit(True).alias("traded"), "featured")
+    mentions = mentions_plan.mention_table(spark, root).select("title", "ticker", "published_date")
+    outcome = (F.when(F.col("scored").isNull(), "unscored")
+               .when(F.coalesce(F.col("score_confidence") >= settings.MIN_CONFIDENCE, F.lit(False)),
+                     F.when(F.col("traded").isNull(), "no_bar").when(F.col("featured").isNull(), "no_features").otherwise("used"))
+               .otherwise("unsure"))
+    return (mentions.join(scores, "title", "left").join(days, ["ticker", "published_date"], "left")
+            .groupBy("ticker", outcome.alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("n_mentions"), F.countDistinct("published_date").alias("n_days")))
 
 
 def trading_calendar(bars: DataFrame) -> DataFrame:
@@ -120,26 +168,28 @@ FROM numbered n LEFT JOIN longest l ON n.ticker = l.ticker
 GROUP BY n.ticker"""
 
 
-CASCADE_PURGE_SQL = "WITH " + prices_plan.NEW_BARS_SQL_CTE + """,
-bars AS (SELECT * FROM stored UNION ALL SELECT * FROM added)""" + ind_plan.indicator_rows_sql() + """,
-feature_keys AS (
-    SELECT ticker, date FROM (
-        SELECT ticker, date,
-               CASE WHEN CAST(close AS DOUBLE) <> 0 THEN
-                   (CAST(lead(close) OVER (PARTITION BY ticker ORDER BY date) AS DOUBLE)
-                    - CAST(close AS DOUBLE)) / CAST(close AS DOUBLE) END AS next_day_return
-        FROM indicator_rows)
-    WHERE next_day_return IS NOT NULL
-),
-refused AS (SELECT a.ticker, a.date FROM added a JOIN feature_keys f ON a.ticker = f.ticker AND a.date = f.date),
-deleted AS (SELECT ticker, date FROM added EXCEPT SELECT ticker, date FROM refused),
-counts AS (
-    SELECT 'prices' AS "table", (SELECT count(*) FROM bars) AS n_before,
-           (SELECT count(*) FROM deleted) AS n_deleted, (SELECT count(*) FROM refused) AS n_refused
-    UNION ALL
-    SELECT 'indicators', (SELECT count(*) FROM indicator_rows),
-           (SELECT count(*) FROM indicator_rows i JOIN deleted d ON i.ticker = d.ticker AND i.date = d.date), 0
-    UNION ALL
-    SELECT 'features', (SELECT count(*) FROM feature_keys), 0, 0
+CASCADE_PURGE_SQL = "WITH " + features_plan.FEATURES_SQL_CTE + f"""
+SELECT 'price' AS kind, b.ticker, b.date, '' AS title,
+       CASE WHEN f.ticker IS NULL THEN 'deleted' ELSE 'refused' END AS outcome,
+       CASE WHEN f.ticker IS NULL AND i.ticker IS NOT NULL THEN 1 ELSE 0 END AS n_cascaded
+FROM bars b
+LEFT JOIN features f ON f.ticker = b.ticker AND f.date = b.date
+LEFT JOIN indicator_rows i ON i.ticker = b.ticker AND i.date = b.date
+WHERE b.date < DATE '{HISTORY_END}'
+UNION ALL
+SELECT 'mention', m.ticker, m.published_date, m.title, 'deleted',
+       (SELECT count(*) FROM runs r WHERE r.title = m.title)
+FROM mentions m WHERE m.published_date < DATE '{HISTORY_END}'"""
+
+NEWS_REACH_SQL = "WITH " + features_plan.FEATURES_SQL_CTE + """,
+placed AS (
+    SELECT m.ticker, m.published_date,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM latest l WHERE l.title = m.title) THEN 'unscored'
+                WHEN NOT EXISTS (SELECT 1 FROM confident c WHERE c.title = m.title) THEN 'unsure'
+                WHEN NOT EXISTS (SELECT 1 FROM bars b WHERE b.ticker = m.ticker AND b.date = m.published_date) THEN 'no_bar'
+                WHEN NOT EXISTS (SELECT 1 FROM features f WHERE f.ticker = m.ticker AND f.date = m.published_date)
+                THEN 'no_features' ELSE 'used' END AS outcome
+    FROM mentions m
 )
-SELECT "table", n_before, n_deleted, n_before - n_deleted AS n_kept, n_refused FROM counts"""
+SELECT ticker, outcome, count(*) AS n_mentions, count(DISTINCT published_date) AS n_days
+FROM placed GROUP BY ticker, outcome"""

@@ -7,6 +7,8 @@ articles still yields one row), then ``lead`` over the same ticker partitioning
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,21 +46,24 @@ def feature_rows(indicator_rows: DataFrame, daily: DataFrame) -> DataFrame:
     return labelled.where(F.col("next_day_return").isNotNull())
 
 
-def build(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled feature rows from the stored bars and the daily sentiment.
+def labelled_rows(bars: DataFrame, daily: DataFrame) -> DataFrame:
+    """Labelled feature rows of ``bars`` and the daily sentiment.
 
     The sentiment is attached to the bars before the indicator windows: both sides leave
     their aggregates hash-partitioned on ``(ticker, date)``, so the join needs no exchange, and
     the windows and the label then share one exchange by ticker. Attaching a column to every
     bar changes no indicator and no row.
     """
-    bars = prices_plan.bars(spark, root)
-    daily = sent_plan.daily_sentiment(spark, root)
     rows = ind_plan.complete_indicator_rows(with_sentiment(bars, daily))
     labelled = next_day_labels(rows).drop("next_close")
     return labelled.where(F.col("next_day_return").isNotNull())
 
 
+def build(spark: SparkSession, root: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    """Labelled feature rows of the stored bars, of all assets or of some ``tickers``."""
+    return labelled_rows(prices_plan.bars(spark, root, tickers), sent_plan.daily_sentiment(spark, root))
+
+
 def store_features(spark: SparkSession, features: DataFrame, target: str) -> DataFrame:
     """Insert-if-absent of feature rows keyed by (ticker, date); returns the rows added."""
     rows = features.select(*FEATURE_MATRIX_COLUMNS)
@@ -72,9 +77,9 @@ def store_features(spark: SparkSession, features: DataFrame, target: str) -> Dat
 # ----------------------------------------------------------------------------- queries
 
 
-def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, root: str, tickers: Sequence[str] | None = None) -> DataFrame:
     """Indicators, daily news sentiment and the next bar's return and direction."""
-    return build(spark, root).select(*FEATURE_MATRIX_COLUMNS)
+    return build(spark, root, tickers).select(*FEATURE_MATRIX_COLUMNS)
 
 
 def indicators_with_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -123,14 +128,8 @@ def new_feature_rows(spark: SparkSession, root: str) -> DataFrame:
     """
     stored_bars, full_bars = prices_plan.stored_and_full_bars(spark, root)
     daily = sent_plan.daily_sentiment(spark, root)
-
-    def labelled(bars: DataFrame) -> DataFrame:
-        rows = ind_plan.complete_indicator_rows(with_sentiment(bars, daily))
-        out = next_day_labels(rows).drop("next_close")
-        return out.where(F.col("next_day_return").isNotNull())
-
-    stored = labelled(stored_bars).select("ticker", "date")
-    return labelled(full_bars).select(*FEATURE_MATRIX_COLUMNS).join(
+    stored = labelled_rows(stored_bars, daily).select("ticker", "date")
+    return labelled_rows(full_bars, daily).select(*FEATURE_MATRIX_COLUMNS).join(
         stored, ["ticker", "date"], "left_anti")
 
 
@@ -175,7 +174,8 @@ SELECT CASE WHEN sentiment_score > 0 THEN 'positive' WHEN sentiment_score < 0 TH
 FROM features GROUP BY ALL"""
 
 
-def _labelled_sql(rows: str, name: str) -> str:
+def labelled_sql(rows: str, name: str) -> str:
+    """Feature rows, as expression ``name``, of the indicator rows named ``rows``."""
     return f""",
 {name} AS (
     SELECT * FROM (
@@ -193,7 +193,7 @@ NEW_FEATURE_ROWS_SQL = (
 full_bars AS (SELECT * FROM stored UNION ALL SELECT * FROM added)"""
     + ind_plan.indicator_rows_sql("stored", "s_") + ind_plan.indicator_rows_sql("full_bars", "f_")
     + "," + sent_plan.SCORED_MENTIONS_SQL_CTE
-    + _labelled_sql("s_indicator_rows", "s_features") + _labelled_sql("f_indicator_rows", "f_features")
+    + labelled_sql("s_indicator_rows", "s_features") + labelled_sql("f_indicator_rows", "f_features")
     + """
 SELECT f.ticker, f.date, f.sma_10, f.sma_20, f.ema_10, f.ema_20, f.rsi_14, f.daily_return,
        f.volume_sma_10, f.sentiment_score, f.next_day_return, f.next_day_return > 0 AS next_day_up

@@ -7,6 +7,7 @@ and the windows then run ``partitionBy(ticker).orderBy(date)`` on the same parti
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +57,9 @@ def store_indicators(spark: SparkSession, priced_bars: DataFrame, target: str,
 INDICATOR_OUTPUT = ["ticker", "date", "close", *INDICATORS]
 
 
-def indicator_rows(spark: SparkSession, root: str) -> DataFrame:
+def indicator_rows(spark: SparkSession, root: str, tickers: Sequence[str] | None = None) -> DataFrame:
     """Seven indicators per stored bar, bars past warm-up with every value present."""
-    return complete_indicator_rows(prices.bars(spark, root)).select(*INDICATOR_OUTPUT)
+    return complete_indicator_rows(prices.bars(spark, root, tickers)).select(*INDICATOR_OUTPUT)
 
 
 def moving_averages(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ is collapsed map-side before the only shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -49,9 +50,13 @@ def bars_from_lines(accepted: DataFrame) -> DataFrame:
     return firsts.select(*BAR_KEYS, *BAR_FIELDS)
 
 
-def bars(spark: SparkSession, root: str) -> DataFrame:
-    """Stored bars without ids: ``ticker, date, open, high, low, close, volume``."""
-    return bars_from_lines(src.accepted_lines(parsed_lines(spark, root)))
+def bars(spark: SparkSession, root: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    """Stored bars without ids: ``ticker, date, open, high, low, close, volume``.
+
+    ``tickers`` restricts the work to some assets; lines of others never reach the shuffle.
+    """
+    lines = src.accepted_lines(parsed_lines(spark, root))
+    return bars_from_lines(lines if tickers is None else lines.where(F.col("ticker").isin(list(tickers))))
 
 
 @dataclass

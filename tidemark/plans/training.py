@@ -70,6 +70,12 @@ def logistic_probabilities(model: LogisticModel, seqs: DataFrame) -> DataFrame:
     return wide.withColumn("probability", model.probability(xs)).drop(*[f"x{i}" for i in range(N_INPUTS)])
 
 
+def predictions_by_strength(training_rows: DataFrame) -> DataFrame:
+    """Each sequence of the training rows, with its last RSI over 100 as the up probability."""
+    return split_sequences(training_rows).select(
+        "ticker", "end_date", "split", "label", (F.col("rsi_14") / 100.0).alias("probability"))
+
+
 # ----------------------------------------------------------------------------- queries
 
 
@@ -96,9 +102,7 @@ def scaled_features(spark: SparkSession, root: str) -> DataFrame:
 
 def stand_in_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Deterministic predictions: the block's last RSI over 100 as the up probability."""
-    seqs = split_sequences(feat_plan.training_table(spark, root))
-    return seqs.select("ticker", "end_date", "split", "label",
-                       (F.col("rsi_14") / 100.0).alias("probability"))
+    return predictions_by_strength(feat_plan.training_table(spark, root))
 
 
 def binarized(spark: SparkSession, root: str) -> DataFrame:

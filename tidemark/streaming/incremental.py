@@ -9,6 +9,8 @@ bar of a ticker gets its feature row in the run that brings its next bar.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from tidemark import catalog, storage
 from tidemark.operators.dedup import insert_if_absent
 from tidemark.plans import features as features_plan
 from tidemark.plans import indicators as ind_plan
+from tidemark.plans import mentions as mentions_plan
 from tidemark.plans import prices as prices_plan
 from tidemark.plans import sentiment as sentiment_plan
 
@@ -63,15 +66,26 @@ def landing_days(landing: DataFrame, n_runs: int) -> list:
     return sorted(r["day"] for r in days)
 
 
+def sentiment_known_before(mentions: DataFrame, scores: DataFrame, day: dt.date | None) -> DataFrame:
+    """Daily sentiment from the news fetched and the scoring runs made before ``day`` (None: all)."""
+    if day is not None:
+        midnight = F.lit(day).cast("timestamp_ntz")
+        mentions = mentions.where(F.col("scraped_at") < midnight)
+        scores = scores.where(F.col("analyzed_at") < midnight)
+    return sentiment_plan.daily_means(sentiment_plan.scored_mentions(mentions, scores))
+
+
 def replay_daily_runs(spark: SparkSession, root: str, n_runs: int = 3) -> str:
     """Replay the last ``n_runs`` landing days as daily runs after one initial load.
 
-    The initial run (run 0) loads every line that landed before those days. Returns the folder
+    The initial run (run 0) loads every line that landed before those days. Each run sees only the
+    news and scores of its time. Returns the folder
     holding the stored ``prices``, ``indicators`` and ``features`` tables.
     """
     landing = catalog.price_landing(spark, root)
     assets = catalog.asset_master(spark, root).cache()
-    daily = storage.materialize(sentiment_plan.daily_sentiment(spark, root), spark, "daily-sentiment")
+    mentions = storage.materialize(mentions_plan.mention_table(spark, root), spark, "mentions")
+    scores = catalog.title_scores(spark, root)
     folder = storage.run_dir(spark, "incremental-features")
     days = landing_days(landing, n_runs)
     bounds = [None, *days, None]
@@ -84,6 +98,7 @@ def replay_daily_runs(spark: SparkSession, root: str, n_runs: int = 3) -> str:
                 cond = cond & (day >= F.lit(lo))
             if hi is not None:
                 cond = cond & (day < F.lit(hi))
+            daily = sentiment_known_before(mentions, scores, hi)
             daily_run(spark, landing.where(cond), assets, daily, folder, run)
     finally:
         assets.unpersist()
