@@ -11,6 +11,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -44,12 +45,20 @@ class ChatTemplate:
         heads = "|".join(f"{re.escape(m[0])}(?={slashes}{re.escape(m[1:])})" for m in marks)
         return re.compile(f"({heads})")
 
+    @cached_property
+    def _plain(self) -> re.Pattern:
+        return self._control(r"\\*")
+
+    @cached_property
+    def _escaped(self) -> re.Pattern:
+        return re.compile(self._control(r"\\+").pattern + r"\\")
+
     def escape(self, text: str) -> str:
         """Put a backslash after the first character of each control string, escaped ones included."""
-        return self._control(r"\\*").sub(r"\1" + r"\\", text)
+        return self._plain.sub(r"\1" + r"\\", text)
 
     def unescape(self, text: str) -> str:
-        return re.sub(self._control(r"\\+").pattern + r"\\", r"\1", text)
+        return self._escaped.sub(r"\1", text) if "\\" in text else text
 
     def segments(self, role: str, text: str) -> list[tuple[str, bool]]:
         """The turn's text segments, each with its loss flag."""
@@ -82,16 +91,18 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = object(), "start"
         for batch in batches:
-            segments, orderly = [], []
+            segments, ends, orderly = [], [0], []
             for conv, role, text in zip(*(batch[c].to_pylist() for c in ("conv_id", "role", "text")), strict=True):
                 if conv != current:
                     current, state = conv, "start"
                 state = template.follow(state, role or "")
-                segments.append([{"text": t, "loss": loss} for t, loss in template.segments(role or "", text or "")])
+                segments += template.segments(role or "", text or "")
+                ends.append(len(segments))
                 orderly.append(state != "broken")
-            kind = pa.list_(pa.struct([("text", pa.string()), ("loss", pa.bool_())]))
+            columns = [pa.array([t for t, _ in segments], pa.string()), pa.array([loss for _, loss in segments], pa.bool_())]
+            listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["text", "loss"]))
             yield pa.RecordBatch.from_arrays(
-                [batch["conv_id"], pa.array(segments, kind), pa.array(orderly, pa.bool_())], ["conv_id", "segments", "in_order"]
+                [batch["conv_id"], listed, pa.array(orderly, pa.bool_())], ["conv_id", "segments", "in_order"]
             )
 
     ordered = turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
@@ -115,18 +126,23 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         open_row: dict | None = None
         for batch in batches:
             done = []
-            for row in batch.to_pylist():
-                if open_row is None or row["conv_id"] != open_row["conv_id"]:
+            parts = batch["segments"].flatten()
+            texts, losses = parts.field("text").to_pylist(), parts.field("loss").to_pylist()
+            end = 0
+            sizes = batch["segments"].value_lengths().to_pylist()
+            for conv, in_order, size in zip(batch["conv_id"].to_pylist(), batch["in_order"].to_pylist(), sizes, strict=True):
+                start, end = end, end + size
+                if open_row is None or conv != open_row["conv_id"]:
                     done += [open_row] if open_row else []
-                    open_row = {"conv_id": row["conv_id"], "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+                    open_row = {"conv_id": conv, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
                     open_row |= {"turns_sha256": hashlib.sha256(), "loss_sha256": hashlib.sha256()}
-                whole = "".join(s["text"] for s in row["segments"])
-                learnt = template.unescape("".join(s["text"] for s in row["segments"] if s["loss"]))
+                whole = "".join(texts[start:end])
+                learnt = template.unescape("".join(t for t, loss in zip(texts[start:end], losses[start:end]) if loss))
                 role, text = template.read(whole)
                 open_row["n_turns"] += 1
                 open_row["loss_chars"] += len(learnt)
                 open_row["formatted_chars"] += len(whole)
-                open_row["in_order"] = row["in_order"]
+                open_row["in_order"] = in_order
                 open_row["turns_sha256"].update(f"{role}\n{text}\n".encode())
                 open_row["loss_sha256"].update(learnt.encode())
             yield pa.RecordBatch.from_pylist([_closed(r) for r in done], schema)
