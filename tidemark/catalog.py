@@ -59,7 +59,15 @@ NEWS_FEEDS = T.StructType([
     T.StructField("language", T.StringType()),
 ])
 
+PRICE_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("vendor_code", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("body", T.StringType()),
+])
+
 SCHEMAS = {
+    "price_responses": PRICE_RESPONSES,
     "asset_master": ASSET_MASTER,
     "price_landing": PRICE_LANDING,
     "feed_items": FEED_ITEMS,
@@ -97,3 +105,7 @@ def title_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def news_feeds(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "news_feeds")
+
+
+def price_responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "price_responses")

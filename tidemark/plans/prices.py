@@ -99,6 +99,17 @@ def load_prices(spark: SparkSession, landing: DataFrame, assets: DataFrame,
     return added
 
 
+def load_responses(spark: SparkSession, responses: DataFrame, assets: DataFrame,
+                   target: str, quarantine: str) -> DataFrame:
+    """Insert-if-absent of raw vendor responses into the price table at ``target``.
+
+    Rejected responses and lines go to two tables under ``quarantine``. Returns the rows added.
+    """
+    lines, unread = src.response_lines(responses)
+    storage.append_new(spark, unread, f"{quarantine}/unread", ["download_id", "line_no"])
+    return load_prices(spark, lines, assets, target, f"{quarantine}/lines")
+
+
 # ----------------------------------------------------------------------------- queries
 
 
@@ -162,6 +173,14 @@ def new_price_rows(spark: SparkSession, root: str) -> DataFrame:
     return load_prices(spark, landing.where(latest), assets, *target).select(*BAR_KEYS, *BAR_FIELDS)
 
 
+def new_response_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Store the landed bars, then append and return those that the raw vendor responses bring."""
+    assets, folder = catalog.asset_master(spark, root), storage.run_dir(spark, "price-responses")
+    load_prices(spark, catalog.price_landing(spark, root), assets, f"{folder}/prices", f"{folder}/price_rejects")
+    added = load_responses(spark, catalog.price_responses(spark, root), assets, f"{folder}/prices", f"{folder}/response_rejects")
+    return added.select(*BAR_KEYS, *BAR_FIELDS)
+
+
 def new_price_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids for the bars of the latest landing day, above the stored ids 1..n."""
     stored, batch = _stored_and_batch(spark, root)

@@ -107,6 +107,38 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _csv_fields(line: Column) -> Column:
+    """The comma-separated fields of a line, without the quotes that may enclose them."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'), 1)
+    return F.transform(fields, lambda f: F.regexp_replace(f, '^"|"$', ""))
+
+
+def response_lines(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw vendor responses as landing lines, and what of them can't be one.
+
+    A response is a price file if its first line names every needed column once, in any order. Other
+    responses (error texts, null) are rejected whole, as line 0, and lines with more fields than the
+    header singly. Blank lines don't count, and missing fields at a line's end are empty.
+    """
+    columns = ("timestamp", *PRICE_FIELDS, "volume")
+    lines = F.filter(F.split("body", "\r?\n"), lambda line: line != "")
+    cut = responses.select(F.col("response_id").alias("download_id"), "vendor_code",
+                           F.col("received_at").alias("landed_at"), lines.alias("lines"))
+    cut = cut.withColumn("header", _csv_fields(F.get("lines", F.lit(0))))
+    is_file = F.lit(True)
+    for name in columns:
+        is_file &= F.size("header") - F.size(F.array_remove("header", name)) == 1
+    is_file = F.coalesce(is_file, F.lit(False))
+    rows = cut.where(is_file).select("download_id", "vendor_code", "landed_at", "header", F.posexplode("lines").alias("line_no", "line"))
+    rows = rows.where("line_no > 0").withColumn("fields", _csv_fields(F.col("line")))
+    fits = F.size("fields") <= F.size("header")
+    fields = [F.get("fields", (F.array_position("header", F.lit(c)) - 1).cast("int")).alias(c) for c in columns]
+    key = ["download_id", "line_no", "vendor_code"]
+    rejected = cut.where(~is_file).select("download_id", F.lit(0).alias("line_no"), "vendor_code", F.lit("not_a_price_file").alias("reason"))
+    long_lines = rows.where(~fits).select(*key, F.lit("too_many_fields").alias("reason"))
+    return rows.where(fits).select(*key, "landed_at", *fields), rejected.unionByName(long_lines)
+
+
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read landed vendor CSV files into the landing-line shape of ``price_landing``.
 
