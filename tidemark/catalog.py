@@ -66,7 +66,15 @@ PRICE_RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+FEED_DOCUMENTS = T.StructType([
+    T.StructField("document_id", T.LongType()),
+    T.StructField("feed_url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("document", T.StringType()),
+])
+
 SCHEMAS = {
+    "feed_documents": FEED_DOCUMENTS,
     "price_responses": PRICE_RESPONSES,
     "asset_master": ASSET_MASTER,
     "price_landing": PRICE_LANDING,
@@ -109,3 +117,7 @@ def news_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 def price_responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "price_responses")
+
+
+def feed_documents(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "feed_documents")

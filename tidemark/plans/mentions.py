@@ -33,7 +33,7 @@ from tidemark.operators.aliases import (
 )
 from tidemark.operators.dedup import first_wins, insert_if_absent
 from tidemark.operators.ids import assign_dense_ids, max_id
-from tidemark.sources.feeds import article_rows, with_published_date
+from tidemark.sources.feeds import article_rows, document_items, with_published_date
 from tidemark.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -279,6 +279,28 @@ def new_mentions(spark: SparkSession, root: str) -> DataFrame:
     return added.select(*MENTION_COLUMNS)
 
 
+def load_documents(spark: SparkSession, documents: DataFrame, assets: DataFrame, feeds: DataFrame,
+                   target: str, quarantine: str) -> DataFrame:
+    """Insert-if-absent of the mentions in raw RSS documents; returns the rows added.
+
+    Unreadable documents and items without a title or date are appended to ``quarantine``.
+    """
+    items, unread = document_items(documents)
+    items = storage.materialize(items, spark, "document-items")
+    result = alias_mentions(items, assets, feeds)
+    storage.append_new(spark, unread.unionByName(result.rejects), quarantine, ["fetch_id", "item_pos"])
+    return load_mentions(spark, result.mentions, target)
+
+
+def new_document_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Store the mentions of the fetched items, then append and return those of the raw documents."""
+    items, assets, feeds = _inputs(spark, root)
+    folder = storage.run_dir(spark, "feed-documents")
+    load_mentions(spark, alias_mentions(items, assets, feeds).mentions, f"{folder}/mentions")
+    added = load_documents(spark, catalog.feed_documents(spark, root), assets, feeds, f"{folder}/mentions", f"{folder}/rejects")
+    return added.select(*MENTION_COLUMNS)
+
+
 def mentions_with_asset(spark: SparkSession, root: str) -> DataFrame:
     """Every stored mention with its asset's name (highest asset_id when a ticker repeats)."""
     assets = catalog.asset_master(spark, root)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.shipping import ship_by_value
 from tidemark.functions.text import rfc822_date
 
+ship_by_value(__name__)
 
 #: What is read of an RSS channel.
 CHANNEL = "link string, item array<struct<title: string, link: string, pubDate: string, description: string>>"
@@ -33,6 +38,39 @@ def with_published_date(items: DataFrame) -> DataFrame:
     return items.withColumn("published_date", rfc822_date(F.col("pub_date")))
 
 
+def _channel_items(document: str | None) -> list[dict] | None:
+    """The texts of each item's fields, null where it has none; null for a document that isn't XML."""
+    try:
+        items = ElementTree.fromstring(document or "").iterfind("channel/item")
+    except (ElementTree.ParseError, ValueError):
+        return None
+    found = [{name: item.find(name) for name in ("title", "link", "pubDate", "description")} for item in items]
+    return [{k: None if e is None else "".join(e.itertext()) for k, e in item.items()} for item in found]
+
+
+def document_items(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw RSS documents as feed items, and the documents and items that can't be one.
+
+    Documents that are null or not well-formed are rejected as item 0, and items without a title singly.
+    """
+
+    @F.pandas_udf("array<struct<title:string,link:string,pubDate:string,description:string>>")
+    def channel_items(texts: pd.Series) -> pd.Series:
+        return pd.Series([_channel_items(t) for t in texts], dtype=object)
+
+    parsed = documents.select(F.col("document_id").alias("fetch_id"), "feed_url", "fetched_at", channel_items("document").alias("items"))
+    rows = parsed.select("fetch_id", "feed_url", "fetched_at", F.posexplode_outer("items").alias("_pos", "_item"), F.col("items").isNull().alias("unread"))
+    items = rows.select(
+        "fetch_id", "feed_url", "fetched_at", (F.coalesce(F.col("_pos"), F.lit(-1)) + 1).cast("int").alias("item_pos"),
+        F.col("_item.title").alias("title"), F.col("_item.link").alias("link"),
+        F.col("_item.pubDate").alias("pub_date"), F.col("_item.description").alias("description"), "unread",
+    )
+    reason = F.when(F.col("unread"), "not_xml").when(F.col("item_pos") > 0, "no_title")
+    rejected = items.where(F.col("title").isNull() & reason.isNotNull())
+    return items.where("title IS NOT NULL").drop("unread"), rejected.select(
+        "fetch_id", "item_pos", "feed_url", "pub_date", reason.alias("reason"))
+
+
 def read_landed_feeds(spark: SparkSession, path: str) -> DataFrame:
     """Read landed RSS documents (one file per fetch) into the feed-item shape.
 
