@@ -84,6 +84,12 @@ def test_repeated_lines_stay_in_the_first_document(spark, docs, corpus):
         assert (found[doc]["text"] or "", found[doc]["n_lines"]) == ("\n".join(kept), len(lines))
 
 
+def test_documents_without_shared_lines_stay_whole(spark):
+    rows = [(d, f"the only line of document {d}\nand another one, number {d}") for d in range(20)]
+    found = drop_duplicate_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in found) == rows and not any(r["n_dropped"] for r in found)
+
+
 def test_perfect_hash_gives_every_key_its_own_place():
     keys = np.unique(np.random.default_rng(2).integers(0, 1 << 63, 5000).astype(np.uint64))
     sizes, bits, place = build_perfect_hash(keys)

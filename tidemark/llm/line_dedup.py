@@ -139,7 +139,8 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, min_chars: int = 10) -
                 )
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each shard's arrays come first, then the probes sent to it."""
+        """Each shard's arrays come first, then the probes sent to it; a shard without lines has none."""
+        here = None
         for batch in batches:
             for row in batch.to_pylist():
                 if row["probes"] is None:
@@ -148,7 +149,7 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, min_chars: int = 10) -
                     counts, keepers = (np.frombuffer(row[c], np.int64) for c in ("counts", "keepers"))
                     here = (row["shard"], row["part"])
                     continue
-                if not len(counts) or here != (row["shard"], row["part"]):
+                if here != (row["shard"], row["part"]):
                     continue
                 line, doc, text, at = np.frombuffer(row["probes"], np.int64).reshape(4, -1)
                 place = probe_perfect_hash(line.view(np.uint64), sizes, bits)
