@@ -1,12 +1,14 @@
 """Document operators against plain Python versions, on small rows with odd cases among them."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tidemark.llm.decontaminate import benchmark_matches, edit_windows
 from tidemark.llm.line_dedup import build_perfect_hash, drop_duplicate_lines, probe_perfect_hash
@@ -138,6 +140,14 @@ def test_packing_is_gapless_and_tight(spark, docs, corpus):
     assert rows["sequence_id"].nunique() <= 1.05 * rows["length"].sum() / 64 + 1
 
 
+def test_token_ids_equal_those_of_the_tokenizers_file(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["<|endoftext|>", "one  <|endoftext|>  two<|endoftext|><|endoftext|>\n", "no <|endoftext |> here", "é's 12 \n\n x"]
+    pieces, _ = pack_documents(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in pieces.collect()}
+    assert found == {k: [*tokenizer.encode(t, add_special_tokens=False).ids, 2] for k, t in enumerate(texts)}
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     sequence, offset = best_fit(np.array([6, 7, 3, 4]), 10)
     assert sequence.tolist() == [1, 0, 0, 1] and offset.tolist() == [0, 0, 7, 6]

@@ -9,8 +9,10 @@ segment tree over the rooms finds in logarithmic time. Only lengths move, never
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,22 +34,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_added_tokens(path: str) -> dict[str, int]:
+    """Ids of the tokens that a tokenizers file adds to its vocabulary, such as <|endoftext|>."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def token_pieces(docs: DataFrame, vocabulary_path: str, length: int, end_id: int) -> DataFrame:
     """(doc_id, row_id, piece, start, length, ids): each document's ids, cut only where it is too long.
 
     The first piece of a long document takes the remainder, so that the others fill a sequence.
-    ``ids`` holds little-endian unsigned 32-bit token ids.
+    ``ids`` holds little-endian unsigned 32-bit token ids. The vocabulary's added tokens come from the
+    tokenizers file beside it, of the same name but for its ending.
     """
+    added = read_added_tokens(os.path.splitext(vocabulary_path)[0] + ".json")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         ranks = read_ranks(vocabulary_path)
-        encoding = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        encode = partial(encoding.encode, allowed_special="all") if added else encoding.encode_ordinary
         for batch in batches:
             rows = []
             for doc, row, text in zip(*(batch[c] for c in ("doc_id", "row_id", "text")), strict=True):
-                ids = np.append(encoding.encode_ordinary(text.as_py() or ""), end_id).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
                 first = len(ids) % length or length
                 starts = [0, *range(first, len(ids), length)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
@@ -137,8 +148,8 @@ def pack_documents(
     """Tokenise ``docs`` and pack them into sequences of at most ``length`` tokens.
 
     Returns the written pieces with their token ids, and the place of every piece: sequence_id and
-    offset, keyed by (row_id, piece). The ids are those of the byte-level BPE vocabulary of 50,257 tokens,
-    with no special tokens read from texts. Each document ends with ``end_id``; a null or empty text is
+    offset, keyed by (row_id, piece). The ids are those of the byte-level BPE vocabulary of 50,257 tokens;
+    an added token written out in a text, such as <|endoftext|>, is that one token. Each document ends with ``end_id``; a null or empty text is
     that token alone. Repeated rows are packed as often as they occur. ``vocabulary_path`` defaults
     to byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
     """
