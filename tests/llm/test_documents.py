@@ -171,6 +171,14 @@ def test_edited_benchmark_items_are_found(spark):
     assert found <= wanted and len(found) >= 0.95 * len(wanted)
 
 
+def test_items_that_open_short_documents_are_found(spark):
+    rng = random.Random(12)
+    items = [(k, " ".join(f"t{rng.randrange(300)}" for _ in range(30))) for k in range(200)]
+    docs = spark.createDataFrame([(k, f"{text} the end") for k, text in items], "doc_id long, text string").coalesce(1)
+    found = benchmark_matches(spark, docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], m["item_id"], m["distance"]) for r in found for m in r["matches"]} == {(k, k, 0) for k, _ in items}
+
+
 def test_edit_windows_counts_word_edits():
     item, text = np.array([1, 2, 3, 4]), np.array([9, 1, 2, 7, 4, 9])
     assert edit_windows(item, text) == (1, 5)

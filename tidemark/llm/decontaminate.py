@@ -89,16 +89,16 @@ def _matcher(items: dict[int, np.ndarray]):
 
     def match(words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        seen: set[tuple[int, int]] = set()
+        seen: set[tuple[int, int, int]] = set()
 
         def verify(item: int, start: int) -> None:
             row = int(np.searchsorted(bounds, start, "right")) - 1
             wanted = items[item]
             slack = len(wanted) * MAX_EDIT_PERCENT // 100
             # Walks from neighbouring words often lead to the same place of the text.
-            if (item, start // (slack + 1)) in seen or best.get((row, item), (1, 0))[0] == 0:
+            if (row, item, start // (slack + 1)) in seen or best.get((row, item), (1, 0))[0] == 0:
                 return
-            seen.add((item, start // (slack + 1)))
+            seen.add((row, item, start // (slack + 1)))
             first = max(int(bounds[row]), start - 2 * slack)
             distance, end = edit_windows(wanted, words[first : min(int(bounds[row + 1]), start + len(wanted) + 2 * slack)])
             if 100 * distance <= MAX_EDIT_PERCENT * len(wanted):
