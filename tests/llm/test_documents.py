@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm.decontaminate import benchmark_matches, edit_windows
+from tidemark.llm.decontaminate import _matcher, benchmark_matches, edit_windows
 from tidemark.llm.line_dedup import build_perfect_hash, drop_duplicate_lines, probe_perfect_hash
 from tidemark.llm.ngram_join import Similarity, index_keys, near_duplicate_groups, size_bands
 from tidemark.llm.packing import best_fit, pack_documents
@@ -179,6 +179,23 @@ def test_items_that_open_short_documents_are_found(spark):
     assert {(r["doc_id"], m["item_id"], m["distance"]) for r in found for m in r["matches"]} == {(k, k, 0) for k, _ in items}
 
 
+@pytest.mark.parametrize("place", ["start", "end", "spread", "anywhere"])
+def test_every_copy_within_the_edit_bound_is_found(place):
+    rng = random.Random(place)
+    for size in [*range(1, 60), 150]:
+        item, edits = list(range(1, size + 1)), size // 5
+        at = {"start": range(edits), "end": range(size - edits, size), "spread": range(4, size, 5)}.get(place, rng.sample(range(size), edits))
+        copy = [[w] for w in item]
+        for k in at:
+            copy[k] = rng.choice([[], [1000 + k], [item[k], 1000 + k]])
+        before, copy = [2000 + k for k in range(rng.randrange(9))], [w for words in copy for w in words]
+        # The rows before and after hold a part of the item that must not count.
+        rows = [item[-2:], [*before, *copy], item[:2]]
+        found = _matcher({7: np.array(item, np.uint64)})(np.array(sum(rows, []), np.uint64), np.cumsum([0, *map(len, rows)]))
+        wanted = edit_windows(np.array(item), np.array(rows[1]))
+        assert found[1, 7] == wanted and wanted[0] <= edits
+
+
 def test_edit_windows_counts_word_edits():
     item, text = np.array([1, 2, 3, 4]), np.array([9, 1, 2, 7, 4, 9])
     assert edit_windows(item, text) == (1, 5)

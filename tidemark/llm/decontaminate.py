@@ -1,11 +1,9 @@
 """Find benchmark items inside documents, edited copies included.
 
-Words are compared, not characters. The random-walk embedding of Chakraborty, Goldenberg and
-Koucky reads a word sequence with a pointer that moves on by a coin flip per step and word: two
-sequences at a small edit distance soon walk in step again, so their outputs differ in few places.
-A few sampled places of the output form a hash key. Items are embedded once, and a document is
-embedded from every word on, over a stretch as long as the item; equal keys in any of several
-repetitions make a candidate, which the exact edit distance then confirms or rejects.
+Words are compared, not characters. An item is cut into one piece more than it may have edits, so at
+least one piece stands unedited in every copy within the bound: no copy is missed. The pieces' hashes
+are looked up at every word of a document, and the exact edit distance around each hit confirms or
+rejects it.
 """
 
 from __future__ import annotations
@@ -17,52 +15,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import NOT_ALPHANUMERIC, hash_blocks, mix
+from tidemark.llm.words import NOT_ALPHANUMERIC, hash_blocks, shingle_hashes
 
 #: Items compared per pass over the documents; more items take more passes.
 BLOCK_ITEMS = 100_000
-#: Items are read in stretches of as many words as the largest of these that they fill.
-STRETCHES = (4, 8, 16)
-REPETITIONS = 6
-SAMPLES = 3
 #: The most edits per hundred words of an item.
 MAX_EDIT_PERCENT = 20
+#: Words of text whose edit distances are computed at once.
+WINDOW_WORDS = 1 << 18
 
 
-class WalkKeys:
-    """The sampled places of each repetition's walk, and the keys they give."""
-
-    def __init__(self, stretch: int, seed: int = 7):
-        rng = np.random.default_rng(seed + stretch)
-        self.steps = 2 * stretch - 2
-        self.coins = rng.integers(1, 1 << 63, (REPETITIONS, self.steps), dtype=np.uint64) | np.uint64(1)
-        self.places = np.array([np.sort(rng.choice(self.steps, SAMPLES, replace=False)) for _ in range(REPETITIONS)])
-        self.stretch = stretch
-
-    def keys(self, words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """For each repetition, the keys of the walks that begin at ``starts``."""
-        padded = np.r_[words, np.zeros(self.steps + 1, np.uint64)]
-        for turn in range(REPETITIONS):
-            at, key = starts.astype(np.int64), np.full(len(starts), turn + 1, np.uint64)
-            for step in range(int(self.places[turn, -1]) + 1):
-                if step in self.places[turn]:
-                    key = mix(key * np.uint64(0x9E3779B97F4A7C15) + padded.take(at, mode="clip"))
-                at += (padded * self.coins[turn, step] >> np.uint64(63)).view(np.int64).take(at, mode="clip")
-            yield key
-
-
-def edit_windows(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """The least number of word edits that turn ``item`` into a stretch of ``text``, and its end."""
-    before = np.zeros(len(text) + 1, np.int64)
-    steps = np.arange(len(text) + 1)
-    for k, word in enumerate(item, 1):
+def edit_windows(item: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least number of word edits that turn ``item`` into a stretch of ``text``, and its end.
+
+    Both may hold many items and texts, one per row.
+    """
+    steps = np.arange(text.shape[-1] + 1)
+    before = np.zeros((*text.shape[:-1], len(steps)), np.int64)
+    for k in range(item.shape[-1]):
         row = np.empty_like(before)
-        row[0] = k
-        row[1:] = np.minimum(before[:-1] + (text != word), before[1:] + 1)
+        row[..., 0] = k + 1
+        row[..., 1:] = np.minimum(before[..., :-1] + (text != item[..., k, None]), before[..., 1:] + 1)
         # An insertion costs one more than the cell on the left: a running minimum.
-        before = np.minimum.accumulate(row - steps) + steps
-    end = int(before.argmin())
-    return int(before[end]), end
+        before = np.minimum.accumulate(row - steps, axis=-1) + steps
+    return before.min(-1), before.argmin(-1)
 
 
 def _items(rows: list) -> dict[int, np.ndarray]:
@@ -74,49 +50,57 @@ def _items(rows: list) -> dict[int, np.ndarray]:
     }
 
 
+def _pieces(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, first word and end of every piece of items with ``sizes`` words."""
+    parts = sizes * MAX_EDIT_PERCENT // 100 + 1
+    item = np.repeat(np.arange(len(sizes)), parts)
+    turn = np.arange(len(item)) - np.repeat(np.cumsum(parts) - parts, parts)
+    return item, turn * sizes[item] // parts[item], (turn + 1) * sizes[item] // parts[item]
+
+
 def _matcher(items: dict[int, np.ndarray]):
-    """A function from the words of one block of rows to their (row, item_id, distance, end)."""
+    """A function from the words of one block of rows to their (row, item_id): (distance, end)."""
+    names, sizes = list(items), np.array([len(words) for words in items.values()], np.int64)
+    every, first = np.concatenate([np.zeros(0, np.uint64), *items.values()]), np.cumsum(sizes) - sizes
+    owner, begin, end = _pieces(sizes)
     tables = []
-    for low, high in zip(STRETCHES, [*STRETCHES[1:], 1 << 60], strict=True):
-        names = [i for i, words in items.items() if low <= len(words) < high]
-        if names:
-            walk = WalkKeys(low)
-            words = np.concatenate([items[i] for i in names])
-            starts = np.cumsum([0, *(len(items[i]) for i in names[:-1])])
-            found = [np.sort(np.rec.fromarrays([key, np.arange(len(names))], names="key,item"), order="key") for key in walk.keys(words, starts)]
-            tables.append((walk, names, found))
-    short = {i: words for i, words in items.items() if len(words) < STRETCHES[0]}
+    for length in np.unique(end - begin).tolist():
+        which = np.flatnonzero(end - begin == length)
+        keys = shingle_hashes(every, length)[first[owner[which]] + begin[which]]
+        order = np.argsort(keys)
+        tables.append((length, keys[order], owner[which][order], begin[which][order]))
+
+    def candidates(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Row, item and place of all hits; a place is as many neighbouring starts as edits allow."""
+        found = [np.zeros((3, 0), np.int64)]
+        for length, keys, owners, offsets in tables:
+            runs = shingle_hashes(words, length)
+            low = np.searchsorted(keys, runs)
+            at = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == runs)
+            count = np.searchsorted(keys, runs[at], "right") - low[at]
+            piece = np.repeat(low[at] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            start, item = np.repeat(at, count), owners[piece]
+            place = (start - offsets[piece]) // (sizes[item] * MAX_EDIT_PERCENT // 100 + 1)
+            found.append(np.unique([np.searchsorted(bounds, start, "right") - 1, item, place], axis=1))
+        return np.unique(np.concatenate(found, axis=1), axis=1)
 
     def match(words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        seen: set[tuple[int, int, int]] = set()
-
-        def verify(item: int, start: int) -> None:
-            row = int(np.searchsorted(bounds, start, "right")) - 1
-            wanted = items[item]
-            slack = len(wanted) * MAX_EDIT_PERCENT // 100
-            # Walks from neighbouring words often lead to the same place of the text.
-            if (row, item, start // (slack + 1)) in seen or best.get((row, item), (1, 0))[0] == 0:
-                return
-            seen.add((row, item, start // (slack + 1)))
-            first = max(int(bounds[row]), start - 2 * slack)
-            distance, end = edit_windows(wanted, words[first : min(int(bounds[row + 1]), start + len(wanted) + 2 * slack)])
-            if 100 * distance <= MAX_EDIT_PERCENT * len(wanted):
-                best[row, item] = min(best.get((row, item), (1 << 30, 0)), (distance, first + end - int(bounds[row])))
-
-        every = np.arange(len(words))
-        for walk, names, found in tables:
-            for key, table in zip(walk.keys(words, every), found, strict=True):
-                low = np.searchsorted(table["key"], key)
-                hits = np.flatnonzero(table["key"][np.minimum(low, len(table) - 1)] == key)
-                for start in hits.tolist():
-                    at = low[start]
-                    while at < len(table) and table["key"][at] == key[start]:
-                        verify(names[table["item"][at]], start)
-                        at += 1
-        for item, wanted in short.items():
-            for start in np.flatnonzero(words == wanted[0]).tolist():
-                verify(item, start)
+        rows, found, places = candidates(words, bounds)
+        for size in np.unique(sizes[found]).tolist():
+            edits, here = size * MAX_EDIT_PERCENT // 100, np.flatnonzero(sizes[found] == size)
+            span = np.arange(size + 3 * edits)
+            for part in np.array_split(here, len(here) * len(span) // WINDOW_WORDS + 1):
+                row, item = rows[part], found[part]
+                start = places[part] * (edits + 1) - edits
+                at = start[:, None] + span
+                inside = (at >= bounds[row][:, None]) & (at < bounds[row + 1][:, None])
+                text = np.where(inside, words.take(at, mode="clip"), np.uint64(0))
+                distance, stop = edit_windows(every[first[item][:, None] + np.arange(size)], text)
+                for k in np.flatnonzero(distance <= edits).tolist():
+                    key = int(row[k]), names[item[k]]
+                    match = int(distance[k]), int(start[k] + stop[k] - bounds[row[k]])
+                    best[key] = min(best.get(key, match), match)
         return best
 
     return match
