@@ -1,6 +1,6 @@
 """Extract the main text of web pages, without what their site repeats on every page.
 
-Pages are parsed into elements. The text of each element outside the article is hashed, and Spark
+Pages are parsed into elements. The text of each element, inside the article too, is hashed, and Spark
 counts for each host on how many different pages a hash occurs: what recurs across many of them is
 the site's template and goes, together with menus, headers, footers, adverts, forms and comments,
 which are known by their element names and attributes.
@@ -30,6 +30,10 @@ BLOCKS = set(
     "address article blockquote body caption center dd details dir div dl dt fieldset figcaption h1 h2 h3 h4 h5 h6 hr "
     "html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Elements that may be a recurring box inside an article. A heading, list item or table cell alone is
+#: not: "Summary" or "yes" belongs to each article that says it.
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+BOXES = BLOCKS - HEADINGS - set("article caption dd dt legend li main summary tbody td tfoot th thead tr".split())
 #: Elements that an opening one of the same kind closes, and where the search for them stops.
 CLOSES = {
     "p": (BLOCKS - {"body", "html"}, {"article", "body", "div", "section", "td", "li", "main", "blockquote"}),
@@ -136,19 +140,34 @@ def _tidy(block: str) -> str:
     return " ".join(block.split())
 
 
-def _subtrees(page: str) -> tuple[list[str], list[bool], dict[int, tuple[int, int]], tuple[int, int] | None]:
-    """Blocks, what is dropped, and the block ranges of elements outside the article by text hash."""
+def _text_hash(text: str) -> int:
+    data = text.encode("utf-8", "replace")
+    return crc32(data) << 32 | crc32(data, 0x5BD1E995)
+
+
+def _subtrees(page: str) -> tuple[list[str], list[bool], dict[int, list[tuple[int, int]]], tuple[int, int] | None, list[Element]]:
+    """Tidied blocks, what is dropped, the block ranges of elements by text hash, the article's, and all elements.
+
+    Elements around the article have no hash, and inside it only ``BOXES`` have one.
+    """
     blocks, dropped, elements, article = parse(page)
+    blocks = [_tidy(b) for b in blocks]
     low, high = article or (0, 0)
-    ranges: dict[int, tuple[int, int]] = {}
+    ranges: dict[int, list[tuple[int, int]]] = {}
     for e in elements:
-        outside = e.last > e.first and (e.last <= low or e.first >= high)
-        if outside and not e.dropped and e.name not in ("html", "body"):
-            words = _tidy(" ".join(blocks[e.first : e.last]))
+        outside = e.last <= low or e.first >= high
+        box = e.name in BOXES and (e.first > low or e.last < high)
+        if e.last > e.first and (outside or box) and not e.dropped and e.name not in ("html", "body"):
+            words = " ".join(filter(None, blocks[e.first : e.last]))
             if words:
-                data = f"{e.name}\n{words}".encode()
-                ranges.setdefault(crc32(data) << 32 | crc32(data, 0x5BD1E995), (e.first, e.last))
-    return blocks, dropped, ranges, article
+                ranges.setdefault(_text_hash(f"{e.name}\n{words}"), []).append((e.first, e.last))
+    return blocks, dropped, ranges, article, elements
+
+
+def _body(blocks: list[str], article: tuple[int, int], elements: list[Element]) -> str:
+    """The article's text without its headings."""
+    headings = {k for e in elements if e.name in HEADINGS for k in range(e.first, e.last)}
+    return "\n".join(blocks[k] for k in range(*article) if k not in headings)
 
 
 def _host() -> F.Column:
@@ -160,17 +179,22 @@ def template_subtrees(pages: DataFrame) -> DataFrame:
 
     def list_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, subtrees = [], []
+            hosts, subtrees, copies = [], [], []
             for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                found = [*_subtrees(page or "")[2], 0]
-                hosts += [host] * len(found)
-                subtrees += [x - (1 << 63) for x in found]
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(subtrees, pa.int64())], ["host", "subtree"])
-
-    # Copies of one page count once: what only they share is their text, not a template.
-    different = pages.select(_host().alias("host"), "html").groupBy("host", F.xxhash64("html")).agg(F.first("html").alias("html"))
-    counts = different.select("host", "html").mapInArrow(list_subtrees, "host string, subtree long")
-    counts = counts.groupBy("host", "subtree").count()
+                blocks, _, ranges, article, elements = _subtrees(page or "")
+                low, high = article or (0, 0)
+                whole = _text_hash("\n".join(blocks)) - (1 << 63)
+                body = _text_hash(_body(blocks, (low, high), elements)) - (1 << 63)
+                hosts += [host] * (len(ranges) + 1)
+                subtrees += [x - (1 << 63) for x in (*ranges, 0)]
+                copies += [*(body if any(low <= a and b <= high for a, b in places) else whole for places in ranges.values()), whole]
+            columns = [pa.array(hosts, pa.string()), pa.array(subtrees, pa.int64()), pa.array(copies, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "subtree", "copy"])
+
+    # Copies of a page count once, and inside articles those of an article, under other headings too:
+    # what only they share is their text, not a template.
+    listed = pages.select(_host().alias("host"), "html").mapInArrow(list_subtrees, "host string, subtree long, copy long")
+    counts = listed.groupBy("host", "subtree").agg(F.count_distinct("copy").alias("count"))
     whole = F.lit(-(1 << 63))
     pages_of = counts.where(F.col("subtree") == whole).select("host", F.col("count").alias("pages"))
     often = (F.col("count") >= TEMPLATE_PAGES) & (F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
@@ -181,7 +205,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` plus ``text``, the article's blocks joined by line breaks; "" where there is none.
 
     White space inside a block becomes one blank. Pages with an ``article`` or ``main`` element give
-    the largest one's text, others all text that is not dropped. A null page has no text, a page
+    the largest one's text, others all text, in both cases without what is dropped. A null page has no text, a page
     without a host in its url shares the nameless host, and repeated rows are each extracted.
     """
 
@@ -189,13 +213,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for page, template in zip(batch["html"].to_pylist(), batch["_template"].to_pylist(), strict=True):
-                blocks, dropped, ranges, article = _subtrees(page or "")
-                for subtree in template or ():
-                    if place := ranges.get(subtree + (1 << 63)):
-                        dropped[slice(*place)] = [True] * (place[1] - place[0])
+                blocks, dropped, ranges, article, _ = _subtrees(page or "")
                 low, high = article or (0, len(blocks))
-                kept = (_tidy(b) for b, gone in zip(blocks[low:high], dropped[low:high], strict=True) if not gone)
-                texts.append("\n".join(b for b in kept if b))
+                for subtree in template or ():
+                    for first, last in ranges.get(subtree + (1 << 63), ()):
+                        dropped[first:last] = [True] * (last - first)
+                texts.append("\n".join(b for b, gone in zip(blocks[low:high], dropped[low:high], strict=True) if b and not gone))
             names = [n for n in batch.schema.names if n not in ("text", "_host", "_template")]
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(texts, pa.string())], [*names, "text"])
 
