@@ -73,6 +73,14 @@ def test_an_outlier_is_rejected_and_regular_texts_stay(spark):
     assert {r["doc_id"] for r in judge_quality(spark, docs).where("NOT kept").collect()} == {300}
 
 
+def test_junk_that_fills_a_third_of_a_group_is_rejected(spark):
+    rng = random.Random(2)
+    rows = [(d, " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(80)), "en", "a") for d in range(600)]
+    rows = [(d, " ".join(w + "###$$$" for w in text.split()) if d % 3 == 0 else text, *rest) for d, text, *rest in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in judge_quality(spark, docs).where("NOT kept").collect()} == set(range(0, 600, 3))
+
+
 def test_repeated_lines_stay_in_the_first_document(spark, docs, corpus):
     held = defaultdict(set)
     for doc, text in corpus:

@@ -19,9 +19,10 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 STATISTICS = ("word_length", "symbols", "line_repeats", "word_repeats", "variety")
-#: Rounds of concentration, and the share of a group that the estimate rests on.
+#: Rounds of concentration, and the share of a group that the estimate rests on: with half, no
+#: smaller part of a group can take part in judging itself.
 STEPS = 5
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 #: Median of the chi-square distribution for 5 statistics, and the squared distance (in units in
 #: which regular texts have that median) beyond which a text is rejected.
 CHI2_MEDIAN = 4.3515
@@ -174,13 +175,16 @@ def judge_quality(spark: SparkSession, docs: DataFrame, with_text: bool = True)
     names = [F.when(F.col("large"), F.col("team")).otherwise("").alias("team"), *(x.alias(f"x{i}") for i, x in enumerate(_vector()))]
     vectors = regular.join(large, "team", "left").select(*names)
 
-    # The first estimate: medians, with each statistic's spread from its quartiles.
-    quartiles = vectors.groupBy("team").agg(*(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 2000).alias(f"q{i}") for i in _N))
-    spread = {i: F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_SPREAD[i])) for i in _N}
-    estimate = quartiles.select(
-        "team", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in _N),
-        *((spread[i] if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i, j in _PAIRS),
+    # The first estimate: medians, with each statistic's spread from the median absolute deviation.
+    medians = vectors.groupBy("team").agg(*(F.percentile_approx(f"x{i}", 0.5, 2000).alias(f"m{i}") for i in _N))
+    medians = materialize(medians, spark, "quality-medians")
+    away = (F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5, 2000).alias(f"d{i}") for i in _N)
+    deviations = vectors.join(medians, "team").groupBy("team").agg(*away)
+    spread = {i: F.greatest(1.4826 * F.col(f"d{i}"), F.lit(LEAST_SPREAD[i])) for i in _N}
+    estimate = medians.join(deviations, "team").select(
+        "team", *(f"m{i}" for i in _N), *((spread[i] if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i, j in _PAIRS)
     )
+    estimate = materialize(estimate, spark, "quality-estimate")
     for _ in range(STEPS):
         estimate = _concentrated(spark, vectors, estimate)
 
