@@ -13,6 +13,7 @@ from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.line_dedup import drop_duplicate_lines
 from tidemark.llm.ngram_join import near_duplicate_groups
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.periodic import repeated_stretches
 from tidemark.llm.quality import judge_quality
 from tidemark.llm.secret_scan import findings, fit_network, scan_secrets
 from tidemark.llm.toxicity import fit_classifier, score_toxicity
@@ -121,3 +122,24 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     return decode_documents(encoded, vocabulary_pieces(spark)).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
     )
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs of repeated words it has, the one that repeats most often, and digests.
+
+    Of runs that repeat equally often, the first one counts, and of those the one with the shortest period.
+    """
+
+    def more(best: F.Column, run: F.Column) -> F.Column:
+        longer = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(longer, run).otherwise(best)
+
+    found = repeated_stretches(docs)
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    found = found.withColumn("most", F.aggregate("runs", none, more))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
