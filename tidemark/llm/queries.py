@@ -15,6 +15,7 @@ from tidemark.llm.ngram_join import near_duplicate_groups
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.periodic import repeated_stretches
 from tidemark.llm.quality import judge_quality
+from tidemark.llm.ranked_search import rank_documents
 from tidemark.llm.secret_scan import findings, fit_network, scan_secrets
 from tidemark.llm.toxicity import fit_classifier, score_toxicity
 
@@ -143,3 +144,8 @@ def repeat_digests(docs: DataFrame) -> DataFrame:
         F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def benchmark_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """Per benchmark item: the ten documents that share most with it, by weighted terms."""
+    return rank_documents(spark, _table(spark, root, "documents"), _table(spark, root, "benchmark"))
