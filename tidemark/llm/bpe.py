@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -23,9 +24,9 @@ from tidemark.llm.words import WordBlock, hash_blocks
 
 #: Bytes of text whose words share a block, and bytes of text per shard of the distinct words.
 BLOCK_TEXT = 1 << 25
-SHARD_TEXT = 1 << 26
+SHARD_TEXT = 1 << 24
 _BLANK, _LETTER, _NUMBER, _OTHER, _ADDED = range(5)
-_BLOCKS = "block long, docs array<long>, lengths array<int>, numbers binary, ranks binary, words array<binary>"
+_BLOCKS = "block long, docs array<long>, lengths array<int>, numbers binary, ranks binary, sizes binary, letters binary"
 
 
 def character_kinds(vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
@@ -135,9 +136,9 @@ class _Block:
         ranks[order] = np.arange(len(order))
         values = [
             name, self.docs, np.concatenate(self.lengths), squeeze(np.concatenate(self.numbers)), squeeze(ranks),
-            [self.words[k] for k in order],
+            *pack_words([self.words[k] for k in order]),
         ]
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.list_(pa.binary())]
+        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], _names(_BLOCKS))
 
 
@@ -157,6 +158,18 @@ def unsqueeze(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
+def pack_words(words: list[bytes]) -> tuple[bytes, bytes]:
+    """The compressed sizes and letters of a list of words."""
+    letters = b"".join(words)
+    return squeeze(np.array([len(w) for w in words], np.uint32)), pa.compress(letters, "zstd", asbytes=True) if letters else b""
+
+
+def unpack_words(sizes: bytes, letters: bytes) -> pa.Array:
+    offsets = np.append(0, np.cumsum(unsqueeze(sizes))).astype(np.int32)
+    data = pa.decompress(letters, int(offsets[-1]), "zstd") if letters else pa.py_buffer(b"")
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), data])
+
+
 def word_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Split the texts of (doc_id, text) into blocks of words, dealt by block.
 
@@ -183,41 +196,47 @@ def word_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(split, _BLOCKS).repartition("block")
 
 
+def gather(ids: np.ndarray, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The ids of ``words`` one after another, where word k has the next ``counts[k]`` of ``ids``."""
+    first, used = np.cumsum(counts, dtype=np.int64) - counts, counts[words].astype(np.int64)
+    return ids[np.arange(used.sum()) + np.repeat(first[words] - (np.cumsum(used) - used), used)]
+
+
 def word_ids(blocks: DataFrame, vocabulary: str, shards: int) -> DataFrame:
     """(block, shard, counts, ids): the token ids of each block's words, every word encoded by its one owner."""
     ranks, added = token_bytes(vocabulary)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words in zip(batch["block"], batch["words"], strict=True):
-                values = words.values
-                owner = np.array([crc32(w) * shards >> 32 for w in values.to_pylist()], np.int64)
+            for block, *packed in zip(*(batch[c].to_pylist() for c in ("block", "sizes", "letters")), strict=True):
+                words = unpack_words(*packed).to_pylist()
+                owner = np.array([crc32(w) * shards >> 32 for w in words], np.int64)
                 names, first = np.unique(owner, return_index=True)
                 for shard, a, b in zip(names.tolist(), first.tolist(), [*first[1:].tolist(), len(owner)], strict=True):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([shard]), pa.array([block.as_py()], pa.int64()), pa.array([values[a:b].to_pylist()], pa.list_(pa.binary()))],
-                        ["shard", "block", "words"],
-                    )
+                    row = (shard, block, *pack_words(words[a:b]))
+                    yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], ["shard", "block", "sizes", "letters"])
 
     def encode(table: pa.Table) -> pa.Table:
         from tiktoken import Encoding
 
-        lists = table["words"].combine_chunks()
-        words = lists.values.dictionary_encode()
+        lists = [unpack_words(*packed) for packed in zip(table["sizes"].to_pylist(), table["letters"].to_pylist(), strict=True)]
+        words = pa.concat_arrays(lists).dictionary_encode()
         # The words are split already, so the pattern takes each one whole.
         encoder = Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-        tokens = [
-            [added[w]] if w in added else encoder.encode_ordinary(w.decode()) for w in words.dictionary.to_pylist()
-        ]
-        rows, at = [], 0
-        for block, n in zip(table["block"].to_pylist(), lists.value_lengths().to_pylist(), strict=True):
-            own = [tokens[k] for k in words.indices[at : at + n].to_pylist()]
-            counts, ids = np.array([len(t) for t in own], np.uint32), np.array([i for t in own for i in t], np.uint32)
-            rows.append((block, table["shard"][0].as_py(), squeeze(counts), squeeze(ids)))
-            at += n
+        counts, ids = np.zeros(len(words.dictionary), np.uint32), array("I")
+        for k, word in enumerate(words.dictionary):
+            word = word.as_py()
+            tokens = [added[word]] if word in added else encoder.encode_ordinary(word.decode())
+            counts[k] = len(tokens)
+            ids.extend(tokens)
+        rows, at, tokens = [], 0, np.array(ids, np.uint32)
+        for block, own in zip(table["block"].to_pylist(), lists, strict=True):
+            used = words.indices[at : at + len(own)].to_numpy()
+            rows.append((block, table["shard"][0].as_py(), squeeze(counts[used]), squeeze(gather(tokens, counts, used))))
+            at += len(own)
         return pa.table(dict(zip(_names(_WORD_IDS), zip(*rows, strict=True), strict=True)))
 
-    dealt = blocks.mapInArrow(deal, "shard long, block long, words array<binary>")
+    dealt = blocks.mapInArrow(deal, "shard long, block long, sizes binary, letters binary")
     return dealt.groupBy("shard").applyInArrow(encode, _WORD_IDS)
 
 
@@ -243,13 +262,11 @@ def encode_documents(docs: DataFrame, vocabulary_path: str | None = None) -> Dat
         counts, ids = (
             np.concatenate([np.zeros(0, np.uint32), *map(unsqueeze, encoded[c].to_pylist())]) for c in ("counts", "ids")
         )
-        first = np.cumsum(counts, dtype=np.int64) - counts
         words = unsqueeze(text["ranks"])[unsqueeze(text["numbers"])] if len(counts) else np.zeros(0, np.int64)
         bounds = np.append(0, np.cumsum(text["lengths"], dtype=np.int64))
-        used, offsets = counts[words], np.append(0, np.cumsum(counts[words], dtype=np.int64))
-        steps = np.arange(offsets[-1]) - np.repeat(offsets[:-1] - first[words], used)
-        lists = pa.LargeListArray.from_arrays(offsets[bounds], pa.array(ids[steps].astype(np.int32)))
-        columns = [pa.array(text["docs"], pa.int64()), lists.cast(pa.list_(pa.int32())), pa.array([name] * len(lists))]
+        ends = np.append(0, np.cumsum(counts[words], dtype=np.int64))[bounds]
+        lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(gather(ids, counts, words).view(np.int32)))
+        columns = [pa.array(text["docs"], pa.int64()), lists, pa.array([name] * len(lists))]
         return pa.table(columns, ["doc_id", "ids", "vocabulary"])
 
     encoded = word_ids(blocks, vocabulary, size // SHARD_TEXT + 1)
