@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import WordBlock, hash_blocks
 
 #: Bytes of text whose words share a block, and bytes of text per shard of the distinct words.
-BLOCK_TEXT = 1 << 25
+BLOCK_TEXT = 1 << 24
 SHARD_TEXT = 1 << 24
 _BLANK, _LETTER, _NUMBER, _OTHER, _ADDED = range(5)
 _BLOCKS = "block long, docs array<long>, lengths array<int>, numbers binary, ranks binary, sizes binary, letters binary"
@@ -198,8 +198,12 @@ def word_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 def gather(ids: np.ndarray, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The ids of ``words`` one after another, where word k has the next ``counts[k]`` of ``ids``."""
-    first, used = np.cumsum(counts, dtype=np.int64) - counts, counts[words].astype(np.int64)
-    return ids[np.arange(used.sum()) + np.repeat(first[words] - (np.cumsum(used) - used), used)]
+    first, parts = np.cumsum(counts, dtype=np.int64) - counts, [ids[:0]]
+    for a in range(0, len(words), 1 << 18):
+        own = words[a : a + (1 << 18)]
+        used = counts[own].astype(np.int64)
+        parts.append(ids[np.arange(used.sum()) + np.repeat(first[own] - (np.cumsum(used) - used), used)])
+    return np.concatenate(parts)
 
 
 def word_ids(blocks: DataFrame, vocabulary: str, shards: int) -> DataFrame:
