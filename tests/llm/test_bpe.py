@@ -9,8 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tidemark.llm.bpe import (
-    character_kinds, decode_documents, encode_documents, id_bytes, piece_starts, read_vocabulary, squeeze, unsqueeze,
-    vocabulary_pieces,
+    character_kinds, decode_documents, encode_documents, piece_starts, read_vocabulary, squeeze, unsqueeze, vocabulary_pieces,
 )
 from tidemark.llm.words import hash_blocks
 
@@ -50,7 +49,7 @@ def test_words_are_split_as_the_library_splits_them(library, texts):
 def test_ids_and_texts_equal_those_of_the_library(spark, library, texts):
     rows = [(k, text, "extra", 1) for k, text in enumerate(texts)] + [(None, "no id", "extra", 1), (3, texts[3], "extra", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, vocabulary int").repartition(3)
-    encoded = encode_documents(docs).withColumn("bytes", id_bytes("ids"))
+    encoded = encode_documents(docs)
     found = decode_documents(encoded, vocabulary_pieces(spark)).collect()
     expected = [(doc, library.encode(text or "", add_special_tokens=False).ids) for doc, text, *_ in rows]
 
@@ -60,7 +59,7 @@ def test_ids_and_texts_equal_those_of_the_library(spark, library, texts):
     assert sorted(((r["doc_id"], r["ids"]) for r in found), key=order) == sorted(expected, key=order)
     whole = dict(expected)
     assert all(r["text"] == library.decode(whole[r["doc_id"]], skip_special_tokens=False) for r in found)
-    assert all(np.frombuffer(r["bytes"], "<u4").tolist() == r["ids"] for r in found)
+    assert all(np.frombuffer(r["packed"], "<u4").tolist() == r["ids"] for r in found)
 
 
 def test_an_empty_table_and_ids_that_no_text_has(spark, library):

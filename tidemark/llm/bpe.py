@@ -17,7 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import WordBlock, hash_blocks
@@ -248,9 +248,9 @@ _WORD_IDS = "block long, shard long, counts binary, ids binary"
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
-    """(doc_id, ids, vocabulary) for every row of ``docs``: the token ids of its whole text.
+    """(doc_id, ids, packed, vocabulary) for every row of ``docs``: the token ids of its whole text.
 
-    The ids equal those of the tokenizers library without special tokens around a text; one that is
+    ``packed`` holds the ids as little-endian unsigned 32-bit integers. The ids equal those of the tokenizers library without special tokens around a text; one that is
     written out in a text counts as that token. A null or empty text has no ids. Repeated rows and rows
     without doc_id are encoded like all others; other columns are left out. ``vocabulary_path`` defaults
     to byte_bpe_50k.json in the folder that TOKENIZER_DIR names, and is read by the driver alone.
@@ -269,13 +269,16 @@ def encode_documents(docs: DataFrame, vocabulary_path: str | None = None) -> Dat
         words = unsqueeze(text["ranks"])[unsqueeze(text["numbers"])] if len(counts) else np.zeros(0, np.int64)
         bounds = np.append(0, np.cumsum(text["lengths"], dtype=np.int64))
         ends = np.append(0, np.cumsum(counts[words], dtype=np.int64))[bounds]
-        lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(gather(ids, counts, words).view(np.int32)))
-        columns = [pa.array(text["docs"], pa.int64()), lists, pa.array([name] * len(lists))]
-        return pa.table(columns, ["doc_id", "ids", "vocabulary"])
+        tokens = gather(ids, counts, words).astype("<u4")
+        lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(tokens.view(np.int32)))
+        buffers = [None, pa.py_buffer(ends.astype(np.int32) * 4), pa.py_buffer(tokens)]
+        packed = pa.Array.from_buffers(pa.binary(), len(lists), buffers)
+        columns = [pa.array(text["docs"], pa.int64()), lists, packed, pa.array([name] * len(lists))]
+        return pa.table(columns, ["doc_id", "ids", "packed", "vocabulary"])
 
     encoded = word_ids(blocks, vocabulary, size // SHARD_TEXT + 1)
     return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
-        place, "doc_id long, ids array<int>, vocabulary long"
+        place, "doc_id long, ids array<int>, packed binary, vocabulary long"
     )
 
 
@@ -321,16 +324,3 @@ def decode_documents(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
     joined = encoded.drop("text", "pieces").join(F.broadcast(pieces), "vocabulary", "left")
     text = F.array_join(F.transform("ids", lambda k: F.get("pieces", k)), "")
     return joined.withColumn("text", F.make_valid_utf8(F.when(F.col("pieces").isNotNull(), text))).drop("pieces")
-
-
-def id_bytes(ids: Column) -> Column:
-    """An array of token ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("binary")
-    def join(lists: pa.Array) -> pa.Array:
-        lists = lists.cast(pa.list_(pa.int32())).fill_null([])
-        ends = np.asarray(lists.offsets).astype(np.int32) * 4
-        values = np.asarray(lists.values).astype("<u4")
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(values)])
-
-    return join(ids)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import decode_documents, encode_documents, id_bytes, vocabulary_pieces
+from tidemark.llm.bpe import decode_documents, encode_documents, vocabulary_pieces
 from tidemark.llm.chat import format_conversations, read_back
 from tidemark.llm.decontaminate import benchmark_matches
 from tidemark.llm.html_text import extract_text
@@ -119,9 +119,9 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its number of tokens, and digests of the token ids and of the text decoded from them."""
     encoded = encode_documents(_table(spark, root, "documents"))
-    encoded = encoded.withColumn("ids_sha256", F.sha2(id_bytes(F.col("ids")), 256))
     return decode_documents(encoded, vocabulary_pieces(spark)).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
