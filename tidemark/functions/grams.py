@@ -1,0 +1,69 @@
+"""Short character sequences of texts as exact 64-bit keys, computed with NumPy over Arrow columns."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from tidemark.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
+#: Characters of the longest gram: three code points of 21 bits fill a key.
+LONGEST = 3
+#: Bits of the filter that tells which grams are wanted, whatever their number.
+FILTER_BITS = 20
+
+
+def gram_keys(texts: pa.Array, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The row and key of every gram of the given ``lengths``, once per row, by row.
+
+    Equal keys mean equal grams: a key holds each code point plus one, and zeros past a short gram's end.
+    """
+    rows = [text or "" for text in texts.to_pylist()]
+    points = np.frombuffer("".join(rows).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64) + 1
+    sizes = np.array([len(text) for text in rows], np.int64)
+    row, left = np.repeat(np.arange(len(rows)), sizes), np.repeat(np.cumsum(sizes), sizes) - np.arange(len(points))
+    found = [np.zeros((2, 0), np.int64)]
+    for length in lengths:
+        at = np.flatnonzero(left >= length) if length else np.zeros(0, np.int64)
+        keys = sum((points[at + k] << (21 * k) for k in range(length)), np.zeros(len(at), np.int64))
+        found.append(np.stack([row[at], keys]) if length else np.stack([np.arange(len(rows)), np.zeros(len(rows), np.int64)]))
+    row, keys = np.concatenate(found, axis=1)
+    order = np.lexsort((keys, row))
+    row, keys = row[order], keys[order]
+    first = np.append(True, (np.diff(row) != 0) | (np.diff(keys) != 0))[: len(row)]
+    return row[first], keys[first]
+
+
+def filter_place(keys: np.ndarray) -> np.ndarray:
+    """The filter bit that belongs to each key."""
+    return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def grams(lengths: Sequence[int], wanted: np.ndarray | None = None) -> Callable:
+    """A column function from a text to its distinct gram keys, of those whose filter bit is ``wanted``."""
+
+    @F.arrow_udf("array<long>")
+    def keys_of(texts: pa.Array) -> pa.Array:
+        row, keys = gram_keys(texts, lengths)
+        if wanted is not None:
+            kept = np.unpackbits(wanted)[filter_place(keys)].astype(bool)
+            row, keys = row[kept], keys[kept]
+        ends = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(keys))
+
+    return keys_of
+
+
+def places_of() -> Callable:
+    """A column function from gram keys to their filter bits."""
+
+    @F.arrow_udf("long")
+    def places(keys: pa.Array) -> pa.Array:
+        return pa.array(filter_place(keys.to_numpy(zero_copy_only=False)))
+
+    return places

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import storage
+from tidemark.functions import grams
 from tidemark.functions.similarity import can_reach, name_similarity
 from tidemark.functions.text import token_sort_key
 
@@ -52,31 +54,20 @@ def resolve_by_sort_key(aliases: DataFrame) -> DataFrame:
         "alias", "alias_rank", "sort_key", F.col("resolved_ticker").alias("ticker"))
 
 
-# Characters of the gram on which aliases and texts meet.
-ANCHOR_LENGTH = 3
-
-
 def _lowered(text: Column) -> Column:
     """Lower case character by character: a capital sigma never becomes the word-final form."""
-    return F.lower(F.translate(F.coalesce(text, F.lit("")), "\u03a3", "\u03c3"))
-
-
-def _substrings(text: Column, length: int) -> Column:
-    """The distinct substrings of one length; the text itself where it is shorter."""
-
-    def grams(characters: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(characters) - length + 1, F.lit(1)))
-        return F.array_distinct(F.transform(starts, lambda at: F.array_join(F.slice(characters, at, length), "")))
-
-    # The outer call splits each text once, not once per position.
-    return F.transform(F.array(F.split(text, "")), grams)[0]
+    return F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("\u03a3"), F.lit("\u03c3")))
 
 
 def _anchored(aliases: DataFrame) -> DataFrame:
     """Each alias with the gram of it that the fewest aliases hold; short aliases are their own."""
     lowered = aliases.withColumn("_alias_lc", _lowered(F.col("alias")))
-    grams = lowered.select("_alias_lc", F.explode(_substrings(F.col("_alias_lc"), ANCHOR_LENGTH)).alias("_gram")).distinct()
-    rarest = grams.join(grams.groupBy("_gram").count(), "_gram").groupBy("_alias_lc").agg(
+    length = F.least(F.length("_alias_lc"), F.lit(grams.LONGEST))
+    own = F.lit(None).cast("array<long>")
+    for n in range(grams.LONGEST + 1):
+        own = F.when(length == n, grams.grams([n])("_alias_lc")).otherwise(own)
+    held = lowered.select("_alias_lc", length.alias("_length"), F.explode(own).alias("_gram")).distinct()
+    rarest = held.join(held.groupBy("_gram").count(), "_gram").groupBy("_alias_lc", "_length").agg(
         F.min(F.struct("count", "_gram"))["_gram"].alias("_gram"))
     return lowered.join(rarest, "_alias_lc")
 
@@ -89,16 +80,21 @@ def substring_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[
     ``alias`` column; its other columns are carried along.
 
     Texts and aliases meet in an equi-join on each alias's rarest gram, which a text that contains
-    the alias holds too; the pairs are then tested exactly. Only row ids and grams are joined, and
-    the texts come back last.
+    the alias holds too; the pairs are then tested exactly. A Bloom filter of those grams, of a fixed
+    size, drops nearly all grams of a text before they become rows. Only row ids and grams are joined,
+    and the texts come back last.
     """
+    spark = texts.sparkSession
     # Writing the numbered texts once fixes their row ids for both uses below.
-    keyed = storage.materialize(texts.withColumn("_tid", F.monotonically_increasing_id()),
-                                texts.sparkSession, "matcher-texts")
+    keyed = storage.materialize(texts.withColumn("_tid", F.monotonically_increasing_id()), spark, "matcher-texts")
+    anchored = storage.materialize(_anchored(aliases), spark, "alias-anchors")
+    anchors = anchored.select("_length", grams.places_of()("_gram").alias("place")).distinct().collect()
+    wanted = np.zeros(1 << grams.FILTER_BITS, bool)
+    wanted[[row["place"] for row in anchors]] = True
+    find = grams.grams(sorted({row["_length"] for row in anchors}), np.packbits(wanted))
     whole = [_lowered(F.col(c)) for c in text_cols]
-    grams = [_substrings(text, n) for text in whole for n in range(1, ANCHOR_LENGTH + 1)]
-    text_grams = keyed.select("_tid", F.explode(F.array_distinct(F.flatten(F.array(F.array(F.lit("")), *grams)))).alias("_gram"))
-    pairs = text_grams.join(_anchored(aliases), "_gram").drop("_gram")
+    text_grams = keyed.select("_tid", F.explode(F.array_distinct(F.concat(*map(find, whole)))).alias("_gram"))
+    pairs = text_grams.join(anchored.drop("_length"), "_gram").drop("_gram")
     found = F.lit(False)
     for text in whole:
         found = found | F.contains(text, F.col("_alias_lc"))
