@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 
 from tidemark import settings, storage
 from tidemark.operators import metrics
+from tidemark.committed import CommitLog
+from tidemark.operators.direction import (
+    DirectionModel, load_model, market_models, new_model_id, save_model, training_ranges,
+)
 from tidemark.operators.logistic import (
     HISTORY_SCHEMA, LogisticModel, fit_early_stopping, flat_inputs, packed_inputs,
 )
 from tidemark.operators.sequences import chronological_split, feature_vector, minmax_scale, sliding_sequences
 from tidemark.plans import features as feat_plan
+from tidemark.plans import prices as prices_plan
+from tidemark.plans import sentiment as sentiment_plan
+from tidemark.plans.indicators import complete_indicator_rows
 
 N_INPUTS = settings.SEQUENCE_LENGTH * len(settings.FEATURE_COLUMNS)
 
@@ -152,42 +159,78 @@ def ticker_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return metrics.accuracy_by_group(stand_in_predictions(spark, root), "ticker")
 
 
+def _stored_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Split, unscaled sequences written once to the shared folder and read back."""
+    return storage.materialize(split_sequences(feat_plan.training_table(spark, root)), spark, "sequences")
+
+
+def _market_models(spark: SparkSession, root: str) -> CommitLog:
+    return market_models(spark, storage.shared_dir(spark), root)
+
+
+def fit_current_model(log: CommitLog, seqs: DataFrame) -> DirectionModel:
+    """Fit a model to the 'train' sequences and save it, with its scaling, as the current one."""
+    fitted = fit_direction_model(minmax_scale(seqs))
+    lows, highs = training_ranges(seqs)
+    n_train = seqs.where(F.col("split") == "train").count()
+    weights = [float(w) for w in fitted.coefficients.toArray()]
+    model = DirectionModel(new_model_id(), weights, float(fitted.intercept), lows, highs, n_train)
+    save_model(log, model)
+    return model
+
+
 def trained_direction_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the direction model on training sequences, save it, report its training fit."""
-    seqs = persisted_sequences(spark, root)
-    model = fit_direction_model(seqs)
-    path = storage.run_dir(spark, "direction-model")
-    model.write().overwrite().save(path)
-    train = mllib_probabilities(model, seqs.where(F.col("split") == "train"))
+    """Fit the direction model on training sequences, save it as the current one, report its training fit."""
+    seqs = _stored_sequences(spark, root)
+    model = fit_current_model(_market_models(spark, root), seqs)
+    train = seqs.where(F.col("split") == "train").select("label", model.probability(F.col("features")).alias("probability"))
     return train.agg(
         F.count(F.lit(1)).alias("n_train"),
         F.avg(log_loss(F.col("probability"), F.col("label"))).alias("train_log_loss"),
-    ).select(F.lit(path).alias("model_id"), "n_train",
+    ).select(F.lit(model.model_id).alias("model_id"), "n_train",
              F.lit(N_INPUTS).cast("int").alias("n_features"), "train_log_loss")
 
 
+def current_model(spark: SparkSession, root: str) -> DirectionModel:
+    """The saved model of this market; one is trained only where there is none."""
+    log = _market_models(spark, root)
+    return load_model(log) or fit_current_model(log, _stored_sequences(spark, root))
+
+
 def direction_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Up probabilities of every sequence from the fitted direction model."""
-    seqs = persisted_sequences(spark, root)
-    model = fit_direction_model(seqs)
-    return mllib_probabilities(model, seqs).select("ticker", "end_date", "split", "label", "probability")
+    """Up probabilities of every sequence by the saved direction model."""
+    model = current_model(spark, root)
+    seqs = split_sequences(feat_plan.training_table(spark, root))
+    return seqs.select("ticker", "end_date", "split", "label", model.probability(F.col("features")).alias("probability"))
+
+
+def forecasts(rows: DataFrame, model: DirectionModel) -> DataFrame:
+    """The model's view of each ticker's newest rows: (ticker, as_of_date, probability, predicted_up).
+
+    ``rows`` holds the model's features by ticker and date, labelled or not. Tickers with fewer rows than
+    a sequence takes have no forecast.
+    """
+    newest = sliding_sequences(rows, label_offset=0, label="date").groupBy("ticker").agg(
+        F.max_by("features", "end_date").alias("features"), F.max("end_date").alias("as_of_date"))
+    scored = newest.select("ticker", "as_of_date", model.probability(F.col("features")).alias("probability"))
+    return scored.withColumn("predicted_up", F.col("probability") > settings.DECISION_THRESHOLD)
+
+
+def next_move_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: the saved model's probability that the close rises after its newest ten days."""
+    daily = sentiment_plan.daily_sentiment(spark, root)
+    rows = complete_indicator_rows(feat_plan.with_sentiment(prices_plan.bars(spark, root), daily))
+    return forecasts(rows, current_model(spark, root))
 
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Score test sequences before saving and after reloading; the largest difference."""
-    seqs = persisted_sequences(spark, root)
+    seqs, log = _stored_sequences(spark, root), _market_models(spark, root)
     test = seqs.where(F.col("split") == "test")
-    model = fit_direction_model(seqs)
-    before = mllib_probabilities(model, test).select("ticker", "end_date", F.col("probability").alias("p0"))
-    before = storage.materialize(before, spark, "roundtrip-before")
-    path = storage.run_dir(spark, "direction-model")
-    model.write().overwrite().save(path)
-    reloaded = LogisticRegressionModel.load(path)
-    after = mllib_probabilities(reloaded, test).select("ticker", "end_date", F.col("probability").alias("p1"))
-    both = before.join(after, ["ticker", "end_date"], "full")
-    return both.agg(
-        F.count(F.lit(1)).alias("n_scored"),
-        F.coalesce(F.max(F.abs(F.col("p0") - F.col("p1"))), F.lit(0.0)).alias("max_abs_diff"))
+    before = fit_current_model(log, seqs).probability(F.col("features"))
+    after = load_model(log).probability(F.col("features"))
+    return test.agg(
+        F.count(F.lit(1)).alias("n_scored"), F.coalesce(F.max(F.abs(before - after)), F.lit(0.0)).alias("max_abs_diff"))
 
 
 def early_stopping_history(spark: SparkSession, root: str) -> DataFrame:
