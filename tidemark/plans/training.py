@@ -168,13 +168,13 @@ def _market_models(spark: SparkSession, root: str) -> CommitLog:
     return market_models(spark, storage.shared_dir(spark), root)
 
 
-def fit_current_model(log: CommitLog, seqs: DataFrame) -> DirectionModel:
+def fit_current_model(log: CommitLog, seqs: DataFrame, model_id: str | None = None) -> DirectionModel:
     """Fit a model to the 'train' sequences and save it, with its scaling, as the current one."""
     fitted = fit_direction_model(minmax_scale(seqs))
     lows, highs = training_ranges(seqs)
     n_train = seqs.where(F.col("split") == "train").count()
     weights = [float(w) for w in fitted.coefficients.toArray()]
-    model = DirectionModel(new_model_id(), weights, float(fitted.intercept), lows, highs, n_train)
+    model = DirectionModel(model_id or new_model_id(), weights, float(fitted.intercept), lows, highs, n_train)
     save_model(log, model)
     return model
 
