@@ -55,4 +55,5 @@ def name_similarity(a: Column, b: Column) -> Column:
 
 def can_reach(len_a: Column, len_b: Column, threshold: float) -> Column:
     """Lossless length bound: a pair can only score ``>= threshold`` if this holds."""
-    return F.lit(200.0) * F.least(len_a, len_b) >= F.lit(threshold) * (len_a + len_b)
+    # The small term keeps pairs that reach the threshold exactly, whatever rounding does.
+    return F.lit(200.0) * F.least(len_a, len_b) + 1e-6 >= F.lit(threshold) * (len_a + len_b)

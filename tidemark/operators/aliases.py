@@ -3,9 +3,9 @@
 * ``substring_matches``: every alias that occurs inside a text, ignoring case and word
   boundaries, by an equi-join on each alias's rarest gram and an exact test.
 * ``best_fuzzy_alias``: the single best alias per candidate name by token-sort Indel similarity,
-  kept when it reaches the threshold. Pairs are generated by an equi-join on padded character
-  bigrams of the token-sort keys, which is lossless for thresholds of 75 and above (see
-  ``_gram_size``), then pruned by the length bound and scored.
+  kept when it reaches the threshold. Pairs are generated by an equi-join on the rarest character
+  bigrams of the token-sort keys, as many as it takes to find every similar pair (see
+  ``_lost_grams``), then pruned by the length bound and scored.
 
 Whether a dictionary is broadcast or shuffled is left to the optimizer.
 """
@@ -102,25 +102,63 @@ def substring_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[
 
 
 def _gram_size(threshold: float) -> int:
-    """Gram length whose equi-join finds every pair that can reach ``threshold``.
+    """The longest grams of which similar keys are sure to share one, see ``_lost_grams``."""
+    if threshold <= 0:
+        raise ValueError("a threshold of 0 or less keeps every pair")
+    return 2 if threshold >= 200 / 3 else 1
 
-    With Indel distance ``D`` and Levenshtein distance ``k <= D``, strings of lengths m and n
-    share at least ``max(m, n) + q - 1 - k q`` padded q-grams. A score ``>= t`` means
-    ``D <= (1 - t/100)(m + n) <= 2 (1 - t/100) max(m, n)``, so bigrams (q = 2) always share one
-    when ``t >= 75`` and single characters (q = 1) when ``t > 50``.
+
+def _grams(key: Column, q: int) -> Column:
+    """The distinct grams of a key between end marks, so that an empty key has one too."""
+    padded = F.concat(F.lit("\u0001"), key, F.lit("\u0002" if q == 2 else ""))
+    starts = F.sequence(F.lit(1), F.length(padded) - q + 1)
+    return F.array_distinct(F.transform(starts, lambda at: F.substring(padded, at, q)))
+
+
+def _lost_grams(length: Column, q: int, threshold: float) -> Column:
+    """How many grams of a key of m characters a key that reaches ``threshold`` can lack at most.
+
+    Deleting a character breaks at most q grams, inserting one at most q - 1. A partner of n characters
+    that reaches the threshold t has 200 L >= t (m + n), where L characters are common, m - L deleted and
+    n - L inserted. What breaks is then largest at the shortest partner, m t / (200 - t), which lies within
+    the key, or at the longest, m (200 - t) / t, which contains it.
     """
-    if threshold >= 75:
-        return 2
-    if threshold > 50:
-        return 1
-    raise ValueError("thresholds of 50 or less have no lossless blocking key")
+    deleted = q * (200 - 2 * threshold) / (200 - threshold)
+    inserted = (q - 1) * (200 - 2 * threshold) / threshold
+    # The small term keeps a whole number from being rounded down to the one below.
+    return F.floor(length * max(deleted, inserted) + 1e-9).cast("int")
 
 
-def _grams(key: Column, q: int) -> Column:
-    padded = F.concat(F.lit("\u0001"), key, F.lit("\u0002")) if q == 2 else key
-    n = F.length(padded) - q + 1
-    return F.when(n > 0, F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda p: F.substring(padded, p, q))))
+def _shares_enough(one: Column, other: Column, q: int, threshold: float) -> Column:
+    """Whether ``one`` lacks no more grams of ``other`` than a pair of these two lengths can."""
+    m, n = F.length(one), F.length(other)
+    lost = q * m + (q - 1) * n - F.lit((2 * q - 1) * threshold / 200) * (m + n)
+    return F.size(F.array_except(_grams(one, q), _grams(other, q))) <= lost + 1e-6
+
+
+def _rarest_grams(keys: DataFrame, held: DataFrame, q: int, threshold: float) -> DataFrame:
+    """(key, gram): so many of each key's grams, rarest first, that one is left in any similar key."""
+    every = keys.select("key", F.explode(_grams(F.col("key"), q)).alias("gram")).join(held, "gram", "left")
+    ordered = every.groupBy("key").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram"))).alias("g"))
+    return ordered.select("key", F.explode(F.slice("g.gram", F.lit(1), _lost_grams(F.length("key"), q, threshold) + 1)).alias("gram"))
+
+
+def similar_keys(one: DataFrame, other: DataFrame, threshold: float) -> DataFrame:
+    """(key, other, score) for all pairs of distinct keys whose similarity reaches ``threshold``.
+
+    Keys meet on their rarest grams. Of the grams that two similar keys share, the rarest is preceded in
+    either key only by grams that the other lacks, and there are at most ``_lost_grams`` of those; so it
+    is among the first of both. Pairs whose lengths or other grams rule the threshold out are dropped
+    before scoring.
+    """
+    q = _gram_size(threshold)
+    one, other = one.select("key").distinct(), other.select("key").distinct()
+    held = other.select(F.explode(_grams(F.col("key"), q)).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
+    left = _rarest_grams(one, held, q, threshold)
+    right = _rarest_grams(other, held, q, threshold).withColumnRenamed("key", "other")
+    pairs = left.join(right, "gram").where(can_reach(F.length("key"), F.length("other"), threshold))
+    pairs = pairs.select("key", "other").distinct().where(_shares_enough(F.col("key"), F.col("other"), q, threshold))
+    return pairs.withColumn("score", name_similarity(F.col("key"), F.col("other"))).where(F.col("score") >= threshold)
 
 
 def best_fuzzy_alias(candidates: DataFrame, aliases: DataFrame, threshold: float,
@@ -129,30 +167,15 @@ def best_fuzzy_alias(candidates: DataFrame, aliases: DataFrame, threshold: float
 
     Scores compare token-sort keys by Indel similarity; ties go to the smallest
     ``alias_rank``. Returns ``candidate, alias, ticker, score``. Only pairs that provably
-    cannot reach the threshold are skipped: pairs sharing no blocking gram, and pairs whose
-    lengths break the bound ``200 min(m, n) >= t (m + n)``.
+    cannot reach the threshold are skipped, and names with the same key are compared once.
     """
-    q = _gram_size(threshold)
     cands = candidates.select(F.col(candidate_col).alias("candidate")).distinct().withColumn(
-        "_ckey", token_sort_key(F.col("candidate")))
-    keyed = aliases.select("alias", "ticker", "alias_rank").withColumn(
-        "_akey", token_sort_key(F.col("alias")))
-    cg = cands.select("candidate", "_ckey", F.explode(_grams(F.col("_ckey"), q)).alias("_g"))
-    ag = keyed.select("alias", "ticker", "alias_rank", "_akey",
-                      F.explode(_grams(F.col("_akey"), q)).alias("_g"))
-    pairs = (
-        cg.join(ag, "_g")
-        .where(can_reach(F.length("_ckey"), F.length("_akey"), threshold))
-        .drop("_g")
-        .repartition("candidate")
-        .dropDuplicates(["candidate", "alias"])
-    )
-    scored = pairs.withColumn("score", name_similarity(F.col("_ckey"), F.col("_akey")))
-    best = scored.groupBy("candidate").agg(F.max_by(
-        F.struct("alias", "ticker", "score"),
-        F.struct(F.col("score"), -F.col("alias_rank")),
-    ).alias("_b"))
-    return best.select(
-        "candidate", F.col("_b.alias").alias("alias"), F.col("_b.ticker").alias("ticker"),
-        F.col("_b.score").alias("score"),
-    ).where(F.col("score") >= threshold)
+        "key", token_sort_key(F.col("candidate")))
+    firsts = aliases.groupBy(token_sort_key(F.col("alias")).alias("key")).agg(
+        F.min(F.struct("alias_rank", "alias", "ticker")).alias("first"))
+    scored = similar_keys(cands, firsts, threshold).join(firsts.withColumnRenamed("key", "other"), "other")
+    best = scored.groupBy("key").agg(F.max_by(
+        F.struct("first.alias", "first.ticker", "score"),
+        F.struct(F.col("score"), -F.col("first.alias_rank")),
+    ).alias("best"))
+    return cands.join(best, "key").select("candidate", "best.alias", "best.ticker", "best.score")
