@@ -100,22 +100,26 @@ def retrain(log: CommitLog, run: str) -> None:
         training.fit_current_model(log, seqs, run)
 
 
-def run_day(log: CommitLog, run: str, responses: DataFrame, documents: DataFrame, assets: DataFrame, feeds: DataFrame) -> None:
-    """Load raw vendor responses and RSS documents, score all titles anew, and retrain the model."""
+def run_day(log: CommitLog, run: str, responses: DataFrame, documents: DataFrame, assets: DataFrame, feeds: DataFrame,
+            headlines: DataFrame | None = None) -> None:
+    """Load raw vendor responses and RSS documents, score all titles anew, and retrain the model.
+
+    ``headlines`` is a learnt headline classifier; without one, a word list scores the titles.
+    """
     lines, unread_lines = lines_source.response_lines(responses)
     items, unread_items = document_items(documents)
     log.add("unread_responses", run, lambda: unread_lines)
     log.add("unread_documents", run, lambda: unread_items)
     log.add("document_items", run, lambda: items)
     items = log.read("document_items", items.schema, run)
-    load_run(log, run, lines, items, assets, feeds, score_titles)
+    load_run(log, run, lines, items, assets, feeds, lambda stored, run_id: score_titles(stored, run_id, headlines))
     retrain(log, run)
 
 
-def score_titles(stored: DataFrame, run_id: int) -> DataFrame:
+def score_titles(stored: DataFrame, run_id: int, headlines: DataFrame | None = None) -> DataFrame:
     """A scoring run over the distinct titles of all stored mentions."""
     now = stored.sparkSession.sql("SELECT localtimestamp()").first()[0]
-    return sentiment.sentiment_job(stored, run_id, now)
+    return sentiment.sentiment_job(stored, run_id, now, model=headlines)
 
 
 def gains(log: CommitLog, run: str) -> DataFrame:
@@ -134,5 +138,6 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     assets, feeds = catalog.asset_master(spark, root), catalog.news_feeds(spark, root)
     load_run(log, "stored", catalog.price_landing(spark, root), catalog.feed_items(spark, root), assets, feeds,
              lambda mentioned, run_id: score_runs(catalog.title_scores(spark, root)))
-    run_day(log, "today", catalog.price_responses(spark, root), catalog.feed_documents(spark, root), assets, feeds)
+    run_day(log, "today", catalog.price_responses(spark, root), catalog.feed_documents(spark, root), assets, feeds,
+            sentiment.headline_model(spark, root))
     return gains(log, "today")

@@ -8,7 +8,8 @@ ticker a title names gets the title's score.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
+from uuid import uuid4
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import catalog, settings, storage
+from tidemark.committed import CommitLog
 from tidemark.functions.scores import label_to_score
 from tidemark.functions.shipping import ship_by_value
+from tidemark.operators.direction import market_models
+from tidemark.operators.headlines import LABELS, classify, fit_headlines
 from tidemark.plans import mentions as mentions_plan
 from tidemark.sources.scores import confident, latest_run, score_runs
 
@@ -115,11 +119,22 @@ def model_scores(titles: DataFrame, scorer: Scorer, model_name: str) -> DataFram
         "title", "_s.label", "_s.score", F.lit(model_name).alias("model_name"))
 
 
-def sentiment_job(mentions: DataFrame, run_id: int, analyzed_at: datetime,
-                  scorer: Scorer | None = None, model_name: str = "lexicon-1") -> DataFrame:
-    """Score every stored mention's title once (distinct titles) and shape it as a run."""
+def learnt_scores(titles: DataFrame, model: DataFrame, model_name: str = "headlines-1") -> DataFrame:
+    """Labels of the classifier that was learnt from an external one's labels."""
+    return classify(titles, model).withColumn("model_name", F.lit(model_name))
+
+
+def sentiment_job(mentions: DataFrame, run_id: int, analyzed_at: datetime, scorer: Scorer | None = None,
+                  model_name: str = "lexicon-1", model: DataFrame | None = None) -> DataFrame:
+    """Score every stored mention's title once (distinct titles) and shape it as a run.
+
+    A caller's ``scorer`` comes first, then a learnt ``model``, then the word list.
+    """
     titles = mentions.select("title").distinct()
-    raw = lexicon_scores(titles, model_name) if scorer is None else model_scores(titles, scorer, model_name)
+    if scorer is not None:
+        raw = model_scores(titles, scorer, model_name)
+    else:
+        raw = lexicon_scores(titles, model_name) if model is None else learnt_scores(titles, model)
     return raw.select(
         F.lit(run_id).cast("bigint").alias("run_id"), "title",
         label_to_score(F.col("label")).cast("double").alias("sentiment_score"),
@@ -128,9 +143,48 @@ def sentiment_job(mentions: DataFrame, run_id: int, analyzed_at: datetime,
     )
 
 
+HEADLINE_TABLE = "headline_model"
+
+
+def labelled_titles(items: DataFrame, scores: DataFrame) -> DataFrame:
+    """(title, label, first_fetched) for fetched titles that the newest scoring run labelled."""
+    fetched = items.groupBy("title").agg(F.min("fetched_at").alias("first_fetched"))
+    label = F.when(F.col("sentiment_score") > 0, F.lit("positive")).when(F.col("sentiment_score") < 0, F.lit("negative"))
+    return score_runs(latest_run(scores)).join(fetched, "title").select(
+        "title", label.otherwise(F.lit("neutral")).alias("label"), "first_fetched")
+
+
+def save_headline_model(log: CommitLog, examples: DataFrame) -> DataFrame:
+    """Learn from labelled titles and make the result the current headline classifier."""
+    log.add(HEADLINE_TABLE, uuid4().hex, lambda: fit_headlines(examples))
+    return log.latest(HEADLINE_TABLE)
+
+
+def headline_model(spark: SparkSession, root: str) -> DataFrame:
+    """The saved headline classifier of this market; it is learnt from all labels only if there is none."""
+    log = market_models(spark, storage.shared_dir(spark), root)
+    saved = log.latest(HEADLINE_TABLE)
+    if saved is not None:
+        return saved
+    return save_headline_model(log, labelled_titles(catalog.feed_items(spark, root), catalog.title_scores(spark, root)))
+
+
 # ----------------------------------------------------------------------------- queries
 
 
+def headline_classifier(spark: SparkSession, root: str, tested_from: date = date(2026, 7, 1)) -> DataFrame:
+    """Learn headline sentiment from labelled titles, save the classifier, and test it on later titles."""
+    examples = labelled_titles(catalog.feed_items(spark, root), catalog.title_scores(spark, root))
+    examples = storage.materialize(
+        examples.withColumn("tested", F.col("first_fetched") >= F.lit(tested_from).cast("timestamp_ntz")), spark, "headlines")
+    model = save_headline_model(market_models(spark, storage.shared_dir(spark), root), examples.where(~F.col("tested")))
+    answers = classify(examples.where("tested"), model).select("title", F.col("label").alias("answer"))
+    every = spark.createDataFrame([(label,) for label in LABELS], "label string")
+    return every.join(examples.join(answers, "title", "left"), "label", "left").groupBy("label").agg(
+        F.count_if(~F.col("tested")).alias("n_train"), F.count_if("tested").alias("n_test"),
+        F.count_if(F.col("tested") & (F.col("answer") == F.col("label"))).alias("n_correct"))
+
+
 def score_run_table(spark: SparkSession, root: str) -> DataFrame:
     """Classifier runs as numeric scores, one row per run and title."""
     return score_runs(catalog.title_scores(spark, root))
@@ -185,13 +239,13 @@ def mention_scores_with_daily_mean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stand_in_sentiment_run(spark: SparkSession, root: str) -> DataFrame:
-    """Append a new run over every stored mention title, by the stand-in classifier; return it."""
+    """Append a new run over every stored mention title, by the learnt classifier; return it."""
     mentions = mentions_plan.mention_table(spark, root)
     target = f"{storage.run_dir(spark, 'sentiment-job')}/scores"
     append_run(spark, score_run_table(spark, root), target)
     next_run = spark.read.parquet(target).select(
         (F.coalesce(F.max("run_id"), F.lit(0)) + 1).cast("bigint")).scalar()
-    run = sentiment_job(mentions, 0, datetime(1970, 1, 1))
+    run = sentiment_job(mentions, 0, datetime(1970, 1, 1), model=headline_model(spark, root))
     run = run.select(
         next_run.alias("run_id"), "title", "sentiment_score", "score_confidence", "model_name",
         F.current_timestamp().cast("timestamp_ntz").alias("analyzed_at"))
@@ -199,10 +253,10 @@ def stand_in_sentiment_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mentions_with_scores_run(spark: SparkSession, root: str) -> DataFrame:
-    """Stored mentions with their asset names and the stand-in classifier's label."""
+    """Stored mentions with their asset names and the learnt classifier's label."""
     named = mentions_plan.mentions_with_asset(spark, root)
     titles = named.select("title").distinct()
-    return named.join(lexicon_scores(titles), "title").select(
+    return named.join(learnt_scores(titles, headline_model(spark, root)), "title").select(
         "title", "published_date", "ticker", "name", "label", "score")
 
 
