@@ -1,31 +1,10 @@
-"""Gram keys against plain slices, and the matcher against Python's own search."""
+"""The alias matcher against Python's own search."""
 
 import random
 
-import numpy as np
-import pyarrow as pa
-
-from tidemark.functions.grams import FILTER_BITS, filter_place, gram_keys
 from tidemark.operators.aliases import substring_matches
 
 
-def test_keys_tell_grams_apart():
-    rng = random.Random(1)
-    texts = [None, "", "a", "\x00", "\x00\x00", "\U0010ffff" * 4] + ["".join(rng.choices("abé漢", k=rng.randint(0, 9))) for _ in range(300)]
-    for lengths in ([3], [0, 2], [1, 2, 3], []):
-        row, keys = gram_keys(pa.array(texts), lengths)
-        named = {}
-        for k, text in enumerate(texts):
-            text = text or ""
-            grams = {text[i : i + n] for n in lengths for i in range(len(text) - n + 1)}
-            own = keys[row == k].tolist()
-            assert len(own) == len(set(own)) == len(grams)
-            for gram in grams:
-                named.setdefault(gram, set(own)).intersection_update(own)
-        assert all(named.values())
-    assert filter_place(np.array([0, -1, 1 << 62])).max() < 1 << FILTER_BITS
-
-
 def test_matches_equal_a_plain_search(spark):
     # Made-up texts and aliases, among them an empty one, repeated rows and a very long text.
     rng = random.Random(2)
@@ -35,7 +14,8 @@ def test_matches_equal_a_plain_search(spark):
 
     texts = [(k, text(rng.randint(0, 40)), text(rng.randint(0, 40)) if k % 3 else None) for k in range(200)]
     texts += [texts[1], (900, text(50_000), None), (901, None, None)]
-    names = sorted({text(rng.randint(1, 6)) for _ in range(60)} | {"", "zebra", text(12)})
+    texts += [(902, "\U0001f600 漢字\nÉTÉ", None)]
+    names = sorted({text(rng.randint(1, 6)) for _ in range(60)} | {"", "zebra", text(12), "\U0001f600", "字\nété", "漢字\n"})
     found = substring_matches(
         spark.createDataFrame(texts, "id int, title string, body string"),
         spark.createDataFrame([(n,) for n in names], "alias string"), ["title", "body"],

@@ -12,14 +12,12 @@ Whether a dictionary is broadcast or shuffled is left to the optimizer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import storage
-from tidemark.functions import grams
 from tidemark.functions.similarity import can_reach, name_similarity
 from tidemark.functions.text import token_sort_key
 
@@ -59,19 +57,53 @@ def _lowered(text: Column) -> Column:
     return F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("\u03a3"), F.lit("\u03c3")))
 
 
+# Characters of the gram on which aliases and texts meet, and bits of the filter for such grams.
+ANCHOR_LENGTH = 3
+FILTER_BITS = 18
+
+
+def _substrings(text: Column, length: int) -> Column:
+    """Every substring of one length."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), 1) if length else F.array(F.lit(""))
+
+
+def _filter_place(gram: Column) -> Column:
+    """The filter bit that belongs to a gram."""
+    return F.xxhash64(gram).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+
+
 def _anchored(aliases: DataFrame) -> DataFrame:
     """Each alias with the gram of it that the fewest aliases hold; short aliases are their own."""
     lowered = aliases.withColumn("_alias_lc", _lowered(F.col("alias")))
-    length = F.least(F.length("_alias_lc"), F.lit(grams.LONGEST))
-    own = F.lit(None).cast("array<long>")
-    for n in range(grams.LONGEST + 1):
-        own = F.when(length == n, grams.grams([n])("_alias_lc")).otherwise(own)
-    held = lowered.select("_alias_lc", length.alias("_length"), F.explode(own).alias("_gram")).distinct()
-    rarest = held.join(held.groupBy("_gram").count(), "_gram").groupBy("_alias_lc", "_length").agg(
+    own = F.when(F.length("_alias_lc") > ANCHOR_LENGTH, _substrings(F.col("_alias_lc"), ANCHOR_LENGTH)).otherwise(F.array("_alias_lc"))
+    held = lowered.select("_alias_lc", F.explode(own).alias("_gram")).distinct()
+    rarest = held.join(held.groupBy("_gram").count(), "_gram").groupBy("_alias_lc").agg(
         F.min(F.struct("count", "_gram"))["_gram"].alias("_gram"))
     return lowered.join(rarest, "_alias_lc")
 
 
+def _wanted_grams(anchored: DataFrame) -> Callable[[Column], Column]:
+    """A column function from a text to those of its grams that may be an alias's anchor.
+
+    It looks the grams up in a Bloom filter of ``FILTER_BITS``, a constant of the plan, whatever the
+    number of aliases; and it cuts texts only to the lengths that anchors have.
+    """
+    anchors = anchored.select(F.length("_gram").alias("length"), _filter_place(F.col("_gram")).alias("place")).distinct().collect()
+    words = [0] * (1 << FILTER_BITS - 6)
+    for place in {row["place"] for row in anchors}:
+        words[place >> 6] |= 1 << (place & 63)
+    signed = (str(word - (1 << 64) if word >> 63 else word) for word in words)
+    bits = F.split(F.lit(",".join(signed)), ",").cast("array<bigint>")
+
+    def wanted(gram: Column) -> Column:
+        place = _filter_place(gram)
+        word = F.get(bits, F.shiftright(place, 6).cast("int"))
+        return F.getbit(word, place.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+    lengths = sorted({row["length"] for row in anchors})
+    return lambda text: F.flatten(F.array(*[F.filter(_substrings(text, n), wanted) for n in lengths] or [F.array().cast("array<string>")]))
+
+
 def substring_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[str]) -> DataFrame:
     """Rows of ``texts`` joined to every alias whose lower-cased text occurs in a text column.
 
@@ -88,13 +120,10 @@ def substring_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[
     # Writing the numbered texts once fixes their row ids for both uses below.
     keyed = storage.materialize(texts.withColumn("_tid", F.monotonically_increasing_id()), spark, "matcher-texts")
     anchored = storage.materialize(_anchored(aliases), spark, "alias-anchors")
-    anchors = anchored.select("_length", grams.places_of()("_gram").alias("place")).distinct().collect()
-    wanted = np.zeros(1 << grams.FILTER_BITS, bool)
-    wanted[[row["place"] for row in anchors]] = True
-    find = grams.grams(sorted({row["_length"] for row in anchors}), np.packbits(wanted))
+    grams = _wanted_grams(anchored)
     whole = [_lowered(F.col(c)) for c in text_cols]
-    text_grams = keyed.select("_tid", F.explode(F.array_distinct(F.concat(*map(find, whole)))).alias("_gram"))
-    pairs = text_grams.join(anchored.drop("_length"), "_gram").drop("_gram")
+    text_grams = keyed.select("_tid", F.explode(F.array_distinct(F.concat(*map(grams, whole)))).alias("_gram"))
+    pairs = text_grams.join(anchored, "_gram").drop("_gram")
     found = F.lit(False)
     for text in whole:
         found = found | F.contains(text, F.col("_alias_lc"))
