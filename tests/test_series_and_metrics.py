@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -117,6 +118,23 @@ def test_metrics_on_six_rows(spark):
     assert abs(binned["validation"] - 13 / 18) <= 0.01 and binned["test"] is None
 
 
+def test_roc_area_of_probabilities_that_lie_close_together(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice(["validation", "test", "train"]), rng.random() < 0.4, 0.5 + rng.randrange(900) * 1e-13) for _ in range(3000)]
+    rows += [("test", True, 0.0), ("test", False, 1.0), ("test", True, None)]
+    preds = spark.createDataFrame(rows, "split string, label boolean, probability double")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = {r["split"]: r["auc"] for r in metrics.roc_auc(preds).collect()}
+    finally:
+        spark.conf.unset(setting)
+    for split, area in found.items():
+        ups, downs = ([p for s, y, p in rows if s == split and y == up and p is not None] for up in (True, False))
+        wins = sum((a > b) + (a == b) / 2 for a in ups for b in downs)
+        assert math.isclose(area, wins / len(ups) / len(downs))
+
+
 def test_minmax_scale_uses_training_ranges_only(spark):
     from tidemark.operators.sequences import minmax_scale
 

@@ -150,7 +150,7 @@ def best_sweep_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tuned_test_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    preds = stand_in_predictions(spark, root)
+    preds = storage.materialize(stand_in_predictions(spark, root), spark, "predictions")
     t = metrics.best_threshold(metrics.threshold_sweep(preds)).select("threshold").scalar()
     return metrics.tuned_accuracy(preds, t)
 
