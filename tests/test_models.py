@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tidemark.operators.logistic import LogisticModel, fit_early_stopping, packed_inputs
-from tidemark.plans.training import fit_direction_model, log_loss, mllib_probabilities
+from tidemark.plans.training import feature_ablation, fit_direction_model, log_loss, mllib_probabilities
 
 
 def _planted(spark, n=600, seed=11):
@@ -58,3 +58,15 @@ def test_early_stopping_rules(spark, tmp_path):
     model.save(spark, path)
     again = LogisticModel.load(spark, path)
     assert again.weights == model.weights and again.bias == model.bias
+
+
+def test_a_model_without_a_feature_never_sees_it(spark):
+    # The label follows the second feature of the last row, close.
+    seqs = _planted(spark)
+    noise = F.transform("features", lambda row: F.transform(row, lambda x, k: F.when(k == 1, 1 - x * x).otherwise(x)))
+    found, changed = ({(r["has_feature"], r["split"]): r for r in feature_ablation(s, "close").collect()}
+                      for s in (seqs, seqs.withColumn("features", noise)))
+    assert {(k[0], r["n_features"], r["n"]) for k, r in found.items()} == {(True, 130, 90), (False, 120, 90)}
+    for split in ("validation", "test"):
+        assert found[True, split]["auc"] > 0.9 > 0.7 > found[False, split]["auc"]
+        assert found[False, split] == changed[False, split]

@@ -233,6 +233,30 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_scored"), F.coalesce(F.max(F.abs(before - after)), F.lit(0.0)).alias("max_abs_diff"))
 
 
+def feature_ablation(seqs: DataFrame, feature: str) -> DataFrame:
+    """(has_feature, split, n_features, n, accuracy, auc): what a model loses without one feature.
+
+    ``seqs`` are split and scaled; both models have the same settings and training sequences.
+    """
+    place, parts = settings.FEATURE_COLUMNS.index(feature), []
+    for has_feature in (True, False):
+        own = seqs if has_feature else seqs.withColumn(
+            "features", F.transform("features", lambda row: F.filter(row, lambda x, k: k != place)))
+        preds = mllib_probabilities(fit_direction_model(own), own).select("split", "label", "probability")
+        preds = storage.materialize(preds, seqs.sparkSession, "ablation")
+        width = (len(settings.FEATURE_COLUMNS) - (not has_feature)) * settings.SEQUENCE_LENGTH
+        parts.append(metrics.accuracy(preds).join(metrics.roc_auc(preds), "split").select(
+            F.lit(has_feature).alias("has_feature"), "split", F.lit(width).alias("n_features"), "n", "accuracy", "auc"))
+    return parts[0].union(parts[1])
+
+
+def sentiment_ablation(spark: SparkSession, root: str) -> DataFrame:
+    """Does news improve the forecast? The same model with and without the sentiment feature."""
+    variant = F.when(F.col("has_feature"), F.lit("with_sentiment")).otherwise(F.lit("without_sentiment"))
+    found = feature_ablation(persisted_sequences(spark, root), "sentiment_score")
+    return found.select(variant.alias("variant"), "split", "n_features", "n", "accuracy", "auc")
+
+
 def early_stopping_history(spark: SparkSession, root: str) -> DataFrame:
     """Per epoch of the early-stopping fit: train and validation loss, and the kept epoch.
 
