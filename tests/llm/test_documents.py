@@ -100,6 +100,15 @@ def test_documents_without_shared_lines_stay_whole(spark):
     assert sorted((r["doc_id"], r["text"]) for r in found) == rows and not any(r["n_dropped"] for r in found)
 
 
+def test_a_text_of_very_many_shared_lines(spark):
+    # Every other line is shared; the cost must not grow with the square of their number.
+    lines = [f"a line that is shared, number {k}" if k % 2 else f"own {{}} {k}" for k in range(120_000)]
+    rows = [(d, "\n".join(lines).replace("{}", str(d))) for d in (1, 2)]
+    found = {r["doc_id"]: r for r in drop_duplicate_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1]["text"] == rows[0][1] and found[1]["n_dropped"] == 0
+    assert found[2]["text"].split("\n") == rows[1][1].split("\n")[::2] and found[2]["n_dropped"] == 60_000
+
+
 def test_perfect_hash_gives_every_key_its_own_place():
     keys = np.unique(np.random.default_rng(2).integers(0, 1 << 63, 5000).astype(np.uint64))
     sizes, bits, place = build_perfect_hash(keys)

@@ -179,10 +179,11 @@ def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, min_chars: int =
         F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), F.col("dropped").alias("_dropped")
     )
     joined = docs.join(lines, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_text")), "left")
-    split = F.split(F.coalesce("text", F.lit("")), "\n")
-    kept = F.array_join(F.filter(split, lambda line, i: ~F.array_contains("_dropped", i)), "\n")
+    joined = joined.withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
+    kept = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
     return joined.select(
         *(F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept).alias(c) if c == "text" else F.col(c) for c in docs.columns),
-        F.size(split).cast("long").alias("n_lines"),
+        F.size("_lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )
