@@ -157,6 +157,14 @@ def test_packing_is_gapless_and_tight(spark, docs, corpus):
     assert rows["sequence_id"].nunique() <= 1.05 * rows["length"].sum() / 64 + 1
 
 
+def test_a_text_of_a_million_blanks_is_packed(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = " " * 1_000_000 + "x"
+    pieces, _ = pack_documents(spark, spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    ids = b"".join(r["ids"] for r in pieces.orderBy("piece").collect())
+    assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text).ids, 2]
+
+
 def test_token_ids_equal_those_of_the_tokenizers_file(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = ["<|endoftext|>", "one  <|endoftext|>  two<|endoftext|><|endoftext|>\n", "no <|endoftext |> here", "é's 12 \n\n x"]

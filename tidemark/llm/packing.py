@@ -47,14 +47,25 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, length: int, end_id: int
     ``ids`` holds little-endian unsigned 32-bit token ids. The vocabulary's added tokens come from the
     tokenizers file beside it, of the same name but for its ending.
     """
-    added = read_added_tokens(os.path.splitext(vocabulary_path)[0] + ".json")
+    whole_path = os.path.splitext(vocabulary_path)[0] + ".json"
+    added = read_added_tokens(whole_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         ranks = read_ranks(vocabulary_path)
         encoding = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
-        encode = partial(encoding.encode, allowed_special="all") if added else encoding.encode_ordinary
+        encode_quickly = partial(encoding.encode, allowed_special="all") if added else encoding.encode_ordinary
+
+        def encode(text: str) -> list[int]:
+            try:
+                return encode_quickly(text)
+            except ValueError:
+                # A run of about a million blanks is too long for this library's splitter.
+                from tokenizers import Tokenizer
+
+                return Tokenizer.from_file(whole_path).encode(text, add_special_tokens=False).ids
+
         for batch in batches:
             rows = []
             for doc, row, text in zip(*(batch[c] for c in ("doc_id", "row_id", "text")), strict=True):
