@@ -2,7 +2,7 @@
 
 import random
 
-from tidemark.operators.aliases import substring_matches
+from tidemark.operators.aliases import _anchored, substring_matches
 
 
 def test_matches_equal_a_plain_search(spark):
@@ -29,3 +29,11 @@ def test_no_aliases_and_no_texts(spark):
     aliases = spark.createDataFrame([("a",)], "alias string")
     assert substring_matches(texts, aliases.where("alias = 'x'"), ["title"]).collect() == []
     assert substring_matches(texts.where("id = 2"), aliases, ["title"]).collect() == []
+
+
+def test_few_aliases_share_the_gram_they_are_found_by(spark):
+    # Made-up names of the same ten syllables: three letters of one occur in hundreds of others.
+    names = {"".join(random.Random(k).choices(["ba", "ko", "ri", "ta", "mu", "se", "lo", "vi", "da", "ne"], k=6)) for k in range(2000)}
+    anchored = _anchored(spark.createDataFrame([(n,) for n in names], "alias string"))
+    assert anchored.count() == len(names)
+    assert anchored.select("_gram").distinct().count() > len(names) * 0.8

@@ -12,15 +12,22 @@ Whether a dictionary is broadcast or shuffled is left to the optimizer.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import storage
+from tidemark.functions.shipping import ship_by_value
 from tidemark.functions.similarity import can_reach, name_similarity
 from tidemark.functions.text import token_sort_key
 
+ship_by_value(__name__)
+
 
 def alias_dictionary(assets: DataFrame) -> DataFrame:
     """One row per distinct alias text: every asset name and non-null pseudonym, as stored.
@@ -57,59 +64,105 @@ def _lowered(text: Column) -> Column:
     return F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("\u03a3"), F.lit("\u03c3")))
 
 
-# Characters of the gram on which aliases and texts meet, and bits of the filter for such grams.
-ANCHOR_LENGTH = 3
-FILTER_BITS = 18
+#: Lengths in bytes of the grams on which aliases and texts meet. An alias has grams of the longest that
+#: fits, so few aliases share one, and a text is read for no more lengths than these.
+ANCHOR_LENGTHS = (0, 1, 2, 3, 4, 6, 8, 12, 16)
+#: Bits of the filter for such grams, as a power of two.
+FILTER_BITS = 22
+#: Bytes of text hashed at once.
+HASHED_BYTES = 1 << 16
+_BASE, _MIX, _WORD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 1 << 64
+
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """1, base, base squared and so on, modulo 2 to the 64th."""
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
-def _substrings(text: Column, length: int) -> Column:
-    """Every substring of one length."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), 1) if length else F.array(F.lit(""))
 
+def _hashed_grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(length, first row, last row, hash) of all grams of the texts' UTF-8 bytes, one length and some rows at a time.
 
-def _filter_place(gram: Column) -> Column:
-    """The filter bit that belongs to a gram."""
-    return F.xxhash64(gram).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    The texts are read as one, so a gram whose first and last byte lie in different rows is none.
+
+    A gram's hash is a polynomial of its bytes, so the difference of two running sums gives it for any length.
+    """
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))]).astype(np.int64)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + HASHED_BYTES, "right")) - 1)
+        size = int(ends[last] - ends[first])
+        codes = np.frombuffer(b"".join(texts[first:last].cast(pa.binary()).to_pylist()), np.uint8).astype(np.uint64) + np.uint64(1)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * _powers(_BASE, size), dtype=np.uint64)])
+        back = _powers(pow(_BASE, -1, _WORD), size)
+        rows = np.repeat(np.arange(first, last), np.diff(ends[first : last + 1]))
+        for length in ANCHOR_LENGTHS:
+            if not length:
+                yield length, (every := np.arange(first, last)), every, np.zeros(last - first, np.uint64)
+            elif length <= size:
+                starts = size - length + 1
+                hashes = (sums[length:] - sums[:starts]) * back[:starts]
+                yield length, rows[:starts], rows[length - 1 :], (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_MIX)
+        first = last
 
 
 def _anchored(aliases: DataFrame) -> DataFrame:
-    """Each alias with the gram of it that the fewest aliases hold; short aliases are their own."""
+    """Each alias with the gram of it that the fewest aliases hold."""
+
+    def own_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["_alias_lc"]
+            sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+            longest = np.array(ANCHOR_LENGTHS)[np.searchsorted(ANCHOR_LENGTHS, sizes, "right") - 1]
+            for length, rows, last_rows, hashes in _hashed_grams(texts):
+                own = (rows == last_rows) & (longest[rows] == length)
+                yield pa.RecordBatch.from_arrays(
+                    [texts.take(pa.array(rows[own])), pa.array(hashes[own].view(np.int64))], ["_alias_lc", "_gram"])
+
     lowered = aliases.withColumn("_alias_lc", _lowered(F.col("alias")))
-    own = F.when(F.length("_alias_lc") > ANCHOR_LENGTH, _substrings(F.col("_alias_lc"), ANCHOR_LENGTH)).otherwise(F.array("_alias_lc"))
-    held = lowered.select("_alias_lc", F.explode(own).alias("_gram")).distinct()
+    held = lowered.select("_alias_lc").distinct().mapInArrow(own_grams, "_alias_lc string, _gram long").distinct()
     rarest = held.join(held.groupBy("_gram").count(), "_gram").groupBy("_alias_lc").agg(
         F.min(F.struct("count", "_gram"))["_gram"].alias("_gram"))
     return lowered.join(rarest, "_alias_lc")
 
 
-def _wanted_grams(anchored: DataFrame) -> Callable[[Column], Column]:
-    """A column function from a text to those of its grams that may be an alias's anchor.
+def _gram_filter(anchored: DataFrame) -> np.ndarray:
+    """A Bloom filter of the anchors with two bits for each, of one size whatever the number of aliases."""
+    places = [F.shiftrightunsigned("_gram", 64 - FILTER_BITS), F.shiftrightunsigned("_gram", 8).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))]
+    bits = anchored.select(F.explode(F.array(*places)).alias("place"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").bitwiseAND(F.lit(63)).cast("int"))
+    words = bits.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("word")).collect()
+    out = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    for row in words:
+        out[row["at"]] = row["word"]
+    return out
 
-    It looks the grams up in a Bloom filter of ``FILTER_BITS``, a constant of the plan, whatever the
-    number of aliases; and it cuts texts only to the lengths that anchors have.
-    """
-    anchors = anchored.select(F.length("_gram").alias("length"), _filter_place(F.col("_gram")).alias("place")).distinct().collect()
-    words = [0] * (1 << FILTER_BITS - 6)
-    for place in {row["place"] for row in anchors}:
-        words[place >> 6] |= 1 << (place & 63)
-    signed = (str(word - (1 << 64) if word >> 63 else word) for word in words)
-    bits = F.split(F.lit(",".join(signed)), ",").cast("array<bigint>")
 
-    def wanted(gram: Column) -> Column:
-        place = _filter_place(gram)
-        word = F.get(bits, F.shiftright(place, 6).cast("int"))
-        return F.getbit(word, place.bitwiseAND(F.lit(63)).cast("int")) == 1
+def _wanted_grams(texts: DataFrame, anchored: DataFrame) -> DataFrame:
+    """(_tid, _gram): the grams of each ``_text`` that may be an alias's anchor."""
+    shared = texts.sparkSession.sparkContext.broadcast(_gram_filter(anchored))
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.unpackbits(shared.value.view(np.uint8), bitorder="little").view(bool)
+        for batch in batches:
+            for _, rows, last_rows, hashes in _hashed_grams(batch["_text"]):
+                at = np.flatnonzero(held[(hashes >> np.uint64(64 - FILTER_BITS)).view(np.int64)])
+                at = at[held[hashes[at] >> np.uint64(8) & np.uint64((1 << FILTER_BITS) - 1)] & (rows[at] == last_rows[at])]
+                found = pd.DataFrame({"row": rows[at], "gram": hashes[at].view(np.int64)}).drop_duplicates()
+                yield pa.RecordBatch.from_arrays([batch["_tid"].take(pa.array(found["row"])), pa.array(found["gram"])], ["_tid", "_gram"])
 
-    lengths = sorted({row["length"] for row in anchors})
-    return lambda text: F.flatten(F.array(*[F.filter(_substrings(text, n), wanted) for n in lengths] or [F.array().cast("array<string>")]))
+    return texts.mapInArrow(wanted, "_tid long, _gram long")
 
 
-def substring_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[str]) -> DataFrame:
+def substring_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[str],
+                      text_id: str | None = None) -> DataFrame:
     """Rows of ``texts`` joined to every alias whose lower-cased text occurs in a text column.
 
     A null text counts as empty. Lower-casing is per Unicode character; no other
     normalisation, so an alias also matches inside a longer word. ``aliases`` must have an
-    ``alias`` column; its other columns are carried along.
+    ``alias`` column; its other columns are carried along. The texts are written once to number
+    them, unless ``text_id`` names a column that numbers stored rows.
 
     Texts and aliases meet in an equi-join on each alias's rarest gram, which a text that contains
     the alias holds too; the pairs are then tested exactly. A Bloom filter of those grams, of a fixed
@@ -118,11 +171,11 @@ def substring_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[
     """
     spark = texts.sparkSession
     # Writing the numbered texts once fixes their row ids for both uses below.
-    keyed = storage.materialize(texts.withColumn("_tid", F.monotonically_increasing_id()), spark, "matcher-texts")
+    keyed = texts.withColumn("_tid", F.col(text_id)) if text_id else storage.materialize(
+        texts.withColumn("_tid", F.monotonically_increasing_id()), spark, "matcher-texts")
     anchored = storage.materialize(_anchored(aliases), spark, "alias-anchors")
-    grams = _wanted_grams(anchored)
     whole = [_lowered(F.col(c)) for c in text_cols]
-    text_grams = keyed.select("_tid", F.explode(F.array_distinct(F.concat(*map(grams, whole)))).alias("_gram"))
+    text_grams = _wanted_grams(keyed.select("_tid", F.concat_ws("\n", *whole).alias("_text")), anchored)
     pairs = text_grams.join(anchored, "_gram").drop("_gram")
     found = F.lit(False)
     for text in whole:
