@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.functions.similarity import indel_similarity
+from tidemark.functions.similarity import indel_similarity, lcs_length, lcs_lengths
 from tidemark.operators import aliases
 from tidemark.operators.aliases import similar_keys
 
@@ -42,3 +42,11 @@ def test_few_pairs_are_scored(spark, monkeypatch):
     pairs = similar_keys(keys, keys, 85.0).count()
     sharing = sum(bool({a[k : k + 2] for k in range(len(a) - 1)} & {b[k : k + 2] for k in range(len(b) - 1)}) for a in names for b in names)
     assert pairs < sharing / 5
+
+
+def test_keys_compared_at_once_score_as_pairs_do():
+    # Made-up keys on both sides of a machine word's 64 bits, some with a null character.
+    rng = random.Random(13)
+    ones, others = ([("".join(rng.choices(letters, k=size))) for size in (0, 3, 20, 63, 64, 65, 130) * 4] for letters in ("abcé\0 ", "abxé\0 "))
+    found = lcs_lengths(ones, others)
+    assert found.tolist() == [[lcs_length(a, b) for a in ones] for b in others]

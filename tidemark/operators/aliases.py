@@ -3,9 +3,8 @@
 * ``substring_matches``: every alias that occurs inside a text, ignoring case and word
   boundaries, by an equi-join on each alias's rarest gram and an exact test.
 * ``best_fuzzy_alias``: the single best alias per candidate name by token-sort Indel similarity,
-  kept when it reaches the threshold. Pairs are generated by an equi-join on the rarest character
-  bigrams of the token-sort keys, as many as it takes to find every similar pair (see
-  ``_lost_grams``), then pruned by the length bound and scored.
+  kept when it reaches the threshold. Token-sort keys are compared block by block, all keys of one
+  length with all of another, where the two lengths can reach the threshold.
 
 Whether a dictionary is broadcast or shuffled is left to the optimizer.
 """
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark import storage
 from tidemark.functions.shipping import ship_by_value
-from tidemark.functions.similarity import can_reach, name_similarity
+from tidemark.functions.similarity import can_reach, lcs_lengths, name_similarity
 from tidemark.functions.text import token_sort_key
 
 ship_by_value(__name__)
@@ -183,64 +182,52 @@ def substring_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[
     return keyed.join(pairs, "_tid").where(found).drop("_tid", "_alias_lc")
 
 
-def _gram_size(threshold: float) -> int:
-    """The longest grams of which similar keys are sure to share one, see ``_lost_grams``."""
-    if threshold <= 0:
-        raise ValueError("a threshold of 0 or less keeps every pair")
-    return 2 if threshold >= 200 / 3 else 1
-
-
-def _grams(key: Column, q: int) -> Column:
-    """The distinct grams of a key between end marks, so that an empty key has one too."""
-    padded = F.concat(F.lit("\u0001"), key, F.lit("\u0002" if q == 2 else ""))
-    starts = F.sequence(F.lit(1), F.length(padded) - q + 1)
-    return F.array_distinct(F.transform(starts, lambda at: F.substring(padded, at, q)))
-
-
-def _lost_grams(length: Column, q: int, threshold: float) -> Column:
-    """How many grams of a key of m characters a key that reaches ``threshold`` can lack at most.
-
-    Deleting a character breaks at most q grams, inserting one at most q - 1. A partner of n characters
-    that reaches the threshold t has 200 L >= t (m + n), where L characters are common, m - L deleted and
-    n - L inserted. What breaks is then largest at the shortest partner, m t / (200 - t), which lies within
-    the key, or at the longest, m (200 - t) / t, which contains it.
-    """
-    deleted = q * (200 - 2 * threshold) / (200 - threshold)
-    inserted = (q - 1) * (200 - 2 * threshold) / threshold
-    # The small term keeps a whole number from being rounded down to the one below.
-    return F.floor(length * max(deleted, inserted) + 1e-9).cast("int")
-
+#: Keys in a block, on average, and those of one side that are compared at once with as many of the other.
+BLOCK_KEYS = 2048
+COMPARED_KEYS = 256
 
-def _shares_enough(one: Column, other: Column, q: int, threshold: float) -> Column:
-    """Whether ``one`` lacks no more grams of ``other`` than a pair of these two lengths can."""
-    m, n = F.length(one), F.length(other)
-    lost = q * m + (q - 1) * n - F.lit((2 * q - 1) * threshold / 200) * (m + n)
-    return F.size(F.array_except(_grams(one, q), _grams(other, q))) <= lost + 1e-6
 
+def _key_blocks(keys: DataFrame, name: str) -> DataFrame:
+    """(length, name): the distinct keys as lists of about ``BLOCK_KEYS``, each of one length."""
+    sized = keys.select("key").distinct().withColumn("length", F.length("key"))
+    counts = sized.groupBy("length").agg(F.ceil(F.count("*") / BLOCK_KEYS).alias("_blocks"))
+    dealt = sized.join(F.broadcast(counts), "length").withColumn("_block", F.pmod(F.xxhash64("key"), F.col("_blocks")))
+    return dealt.groupBy("length", "_block").agg(F.collect_list("key").alias(name)).drop("_block")
 
-def _rarest_grams(keys: DataFrame, held: DataFrame, q: int, threshold: float) -> DataFrame:
-    """(key, gram): so many of each key's grams, rarest first, that one is left in any similar key."""
-    every = keys.select("key", F.explode(_grams(F.col("key"), q)).alias("gram")).join(held, "gram", "left")
-    ordered = every.groupBy("key").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram"))).alias("g"))
-    return ordered.select("key", F.explode(F.slice("g.gram", F.lit(1), _lost_grams(F.length("key"), q, threshold) + 1)).alias("gram"))
 
-
-def similar_keys(one: DataFrame, other: DataFrame, threshold: float) -> DataFrame:
+def similar_keys(one: DataFrame, other: DataFrame, threshold: float, best: bool = False) -> DataFrame:
     """(key, other, score) for all pairs of distinct keys whose similarity reaches ``threshold``.
 
-    Keys meet on their rarest grams. Of the grams that two similar keys share, the rarest is preceded in
-    either key only by grams that the other lacks, and there are at most ``_lost_grams`` of those; so it
-    is among the first of both. Pairs whose lengths or other grams rule the threshold out are dropped
-    before scoring.
+    ``best`` leaves out pairs whose key scores higher with another key of the same block, which
+    keeps every highest score. Only keys whose lengths rule the threshold out aren't compared.
     """
-    q = _gram_size(threshold)
-    one, other = one.select("key").distinct(), other.select("key").distinct()
-    held = other.select(F.explode(_grams(F.col("key"), q)).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
-    left = _rarest_grams(one, held, q, threshold)
-    right = _rarest_grams(other, held, q, threshold).withColumnRenamed("key", "other")
-    pairs = left.join(right, "gram").where(can_reach(F.length("key"), F.length("other"), threshold))
-    pairs = pairs.select("key", "other").distinct().where(_shares_enough(F.col("key"), F.col("other"), q, threshold))
-    return pairs.withColumn("score", name_similarity(F.col("key"), F.col("other"))).where(F.col("score") >= threshold)
+    if threshold <= 0:
+        raise ValueError("a threshold of 0 or less keeps every pair")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ones, others in zip(batch["ones"].to_pylist(), batch["others"].to_pylist()):
+                total = len(ones[0]) + len(others[0])
+                for a in range(0, len(ones), COMPARED_KEYS):
+                    keys, found = ones[a : a + COMPARED_KEYS], []
+                    for b in range(0, len(others), COMPARED_KEYS):
+                        common = lcs_lengths(keys, others[b : b + COMPARED_KEYS])
+                        scores = 200.0 * common / total if total else np.full(common.shape, 100.0)
+                        kept = scores >= threshold
+                        if best:
+                            kept &= scores == scores.max(axis=0)
+                        row, column = np.nonzero(kept)
+                        found += [(keys[k], others[b + n]) for n, k in zip(row.tolist(), column.tolist())]
+                    yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.string()) for k in (0, 1)], ["key", "other"])
+
+    ratio = threshold / (200 - threshold)
+    reached = F.sequence(F.floor(F.col("length") * ratio), F.ceil(F.col("length") / ratio))
+    left = _key_blocks(one, "ones").select("ones", F.col("length").alias("own"), F.explode(reached.cast("array<int>")).alias("length"))
+    pairs = left.join(_key_blocks(other, "others"), "length").where(can_reach(F.col("own"), F.col("length"), threshold))
+    # A block pair is little to send and much to compute, so the pairs are dealt out by number, not by size.
+    spread = 4 * one.sparkSession.sparkContext.defaultParallelism
+    similar = pairs.select("ones", "others").repartition(spread).mapInArrow(compare, "key string, other string")
+    return similar.withColumn("score", name_similarity(F.col("key"), F.col("other"))).where(F.col("score") >= threshold)
 
 
 def best_fuzzy_alias(candidates: DataFrame, aliases: DataFrame, threshold: float,
@@ -255,7 +242,7 @@ def best_fuzzy_alias(candidates: DataFrame, aliases: DataFrame, threshold: float
         "key", token_sort_key(F.col("candidate")))
     firsts = aliases.groupBy(token_sort_key(F.col("alias")).alias("key")).agg(
         F.min(F.struct("alias_rank", "alias", "ticker")).alias("first"))
-    scored = similar_keys(cands, firsts, threshold).join(firsts.withColumnRenamed("key", "other"), "other")
+    scored = similar_keys(cands, firsts, threshold, best=True).join(firsts.withColumnRenamed("key", "other"), "other")
     best = scored.groupBy("key").agg(F.max_by(
         F.struct("first.alias", "first.ticker", "score"),
         F.struct(F.col("score"), -F.col("first.alias_rank")),
