@@ -133,27 +133,41 @@ def extract_organisations(articles: DataFrame, text_cols=("title", "body"),
     return articles.withColumn("organisations", F.array_distinct(cleaned))
 
 
-def candidate_names(articles: DataFrame, aliases: DataFrame,
+def candidate_names(articles: DataFrame, aliases: DataFrame, article_id: str,
                     tagger: Tagger | None = None) -> DataFrame:
-    """Per article, the distinct union of tagged organisation names and alias substrings."""
+    """Per article, the distinct union of tagged organisation names and alias substrings.
+
+    ``articles`` are stored rows numbered by ``article_id``. Only that number goes with each
+    candidate, so an article's text isn't repeated for every name in it.
+    """
     tagged = extract_organisations(articles, tagger=tagger)
-    keys = [c for c in articles.columns]
-    from_tagger = tagged.select(*keys, F.explode("organisations").alias("candidate"))
-    from_alias = substring_matches(articles, aliases.select("alias"), ["title", "body"])
-    from_alias = from_alias.select(*keys, F.col("alias").alias("candidate"))
-    return from_tagger.unionByName(from_alias).distinct()
+    from_tagger = tagged.select(article_id, F.explode("organisations").alias("candidate"))
+    from_alias = substring_matches(articles, aliases.select("alias"), ["title", "body"], article_id)
+    found = from_tagger.unionByName(from_alias.select(article_id, F.col("alias").alias("candidate")))
+    return storage.materialize(found.distinct(), articles.sparkSession, "candidates")
+
+
+def numbered_articles(articles: DataFrame) -> DataFrame:
+    """The articles, written once, with a number for each in ``article_id``."""
+    return storage.materialize(
+        articles.withColumn("article_id", F.monotonically_increasing_id()), articles.sparkSession, "articles")
+
+
+def resolved_articles(articles: DataFrame, assets: DataFrame, threshold: float = settings.FUZZY_THRESHOLD,
+                      tagger: Tagger | None = None) -> DataFrame:
+    """Each article with every ticker to which fuzzy matching resolves one of its candidates."""
+    numbered, aliases = numbered_articles(articles), alias_dictionary(assets)
+    cands = candidate_names(numbered, aliases, "article_id", tagger)
+    best = best_fuzzy_alias(cands.select("candidate"), aliases, threshold)
+    tickers = cands.join(best.select("candidate", "ticker"), "candidate").select("article_id", "ticker").distinct()
+    return numbered.join(tickers, "article_id").drop("article_id")
 
 
 def tagged_mentions(items: DataFrame, assets: DataFrame, feeds: DataFrame,
                     threshold: float = settings.FUZZY_THRESHOLD,
                     tagger: Tagger | None = None) -> MentionJobResult:
     """Mention rows from tagged names and alias substrings, resolved by fuzzy matching."""
-    dated = dated_items(items)
-    articles = first_fetches(dated)
-    aliases = alias_dictionary(assets)
-    cands = candidate_names(articles, aliases, tagger)
-    best = best_fuzzy_alias(cands.select("candidate"), aliases, threshold)
-    matched = cands.join(best.select("candidate", "ticker"), "candidate")
+    matched = resolved_articles(first_fetches(dated_items(items)), assets, threshold, tagger)
     return MentionJobResult(_to_mention_rows(matched, feeds), undated_items(items))
 
 
@@ -249,20 +263,16 @@ def tagged_organisations(spark: SparkSession, root: str) -> DataFrame:
 def article_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Per article, dated or not, the tagged names and alias substrings, without repeats."""
     items, assets, _ = _inputs(spark, root)
-    articles = first_fetches(dated_items(items), undated=True)
-    cands = candidate_names(articles, alias_dictionary(assets))
-    return cands.select("title", "published_date", "link", "candidate").distinct()
+    articles = numbered_articles(first_fetches(dated_items(items), undated=True))
+    cands = candidate_names(articles, alias_dictionary(assets), "article_id")
+    return articles.join(cands, "article_id").select("title", "published_date", "link", "candidate").distinct()
 
 
 def article_assets(spark: SparkSession, root: str) -> DataFrame:
     """Per article, dated or not, the assets its candidates resolve to by fuzzy matching."""
     items, assets, _ = _inputs(spark, root)
     articles = first_fetches(dated_items(items), undated=True)
-    al = alias_dictionary(assets)
-    cands = candidate_names(articles, al)
-    best = best_fuzzy_alias(cands.select("candidate"), al, settings.FUZZY_THRESHOLD)
-    return cands.join(best.select("candidate", "ticker"), "candidate").select(
-        "title", "published_date", "link", "ticker").distinct()
+    return resolved_articles(articles, assets).select("title", "published_date", "link", "ticker").distinct()
 
 
 def _fetch_cutoff(items: DataFrame):
