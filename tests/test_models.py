@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.logistic import LogisticModel, fit_early_stopping, packed_inputs
+from tidemark.operators.logistic import LogisticModel, _epoch_stats, fit_early_stopping, packed_inputs
 from tidemark.plans.training import feature_ablation, fit_direction_model, log_loss, mllib_probabilities
 
 
@@ -70,3 +72,25 @@ def test_a_model_without_a_feature_never_sees_it(spark):
     for split in ("validation", "test"):
         assert found[True, split]["auc"] > 0.9 > 0.7 > found[False, split]["auc"]
         assert found[False, split] == changed[False, split]
+
+
+def test_packed_sequences_hold_each_row_once(spark):
+    # Made-up series: 200 rows of 13 features, one value missing, cut into sequences of ten.
+    rng = np.random.default_rng(4)
+    rows = rng.random((200, 13))
+    blocks = [[[None if (i + k, f) == (50, 2) else float(v) for f, v in enumerate(row)] for k, row in enumerate(rows[i : i + 10])] for i in range(190)]
+    split = ["train"] * 130 + ["validation"] * 30 + ["test"] * 30
+    seqs = spark.createDataFrame([(s, i % 3 == 0, b) for i, (s, b) in enumerate(zip(split, blocks))],
+                                 "split string, label boolean, features array<array<double>>").coalesce(1)
+    packed = packed_inputs(seqs)
+    assert sum(len(r["steps"]) for r in packed.collect()) == 199 * 13 * 8
+
+    rows[50, 2] = 0.0
+    model = LogisticModel([float(w) for w in rng.normal(0, 0.1, 130)], 0.2)
+    x = np.array([rows[i : i + 10].ravel() for i in range(190)])
+    y = np.arange(190) % 3 == 0
+    p = 1 / (1 + np.exp(-(x @ model.weights + model.bias)))
+    loss = -np.where(y, np.log(p), np.log(1 - p))
+    stats = _epoch_stats(packed, model)
+    assert (stats["train_loss"], stats["val_loss"]) == pytest.approx((loss[:130].mean(), loss[130:160].mean()))
+    assert stats["grad"] == pytest.approx(((p - y)[:130] @ x[:130] / 130).tolist())
