@@ -2,7 +2,9 @@
 
 import random
 
-from tidemark.operators.aliases import _anchored, substring_matches
+import pyarrow as pa
+
+from tidemark.operators.aliases import _anchored, _word_grams, substring_matches
 
 
 def test_matches_equal_a_plain_search(spark):
@@ -37,3 +39,17 @@ def test_few_aliases_share_the_gram_they_are_found_by(spark):
     anchored = _anchored(spark.createDataFrame([(n,) for n in names], "alias string"))
     assert anchored.count() == len(names)
     assert anchored.select("_gram").distinct().count() > len(names) * 0.8
+
+
+def test_a_word_is_read_once_however_often_it_occurs():
+    read = []
+    texts = pa.array(["horizon motors rise as horizon motors gain"] * 500)
+
+    def wanted(sizes, length, hashes):
+        read.append(len(hashes))
+        return length == 6
+
+    rows, grams, *_ = _word_grams(texts, wanted)
+    assert sum(read) < 10 * len(texts[0].as_py())
+    # Two grams of six bytes in "horizon" and one in "motors", each at two places of every text.
+    assert len(rows) == 500 * 6 and len(set(grams.tolist())) == 3

@@ -11,7 +11,7 @@ Whether a dictionary is broadcast or shuffled is left to the optimizer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -63,9 +63,11 @@ def _lowered(text: Column) -> Column:
     return F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("\u03a3"), F.lit("\u03c3")))
 
 
-#: Lengths in bytes of the grams on which aliases and texts meet. An alias has grams of the longest that
-#: fits, so few aliases share one, and a text is read for no more lengths than these.
+#: Lengths in bytes of the grams on which aliases and texts meet. An alias's word has grams of the longest
+#: that fits, so few aliases share one, and a text is read for no more lengths than these.
 ANCHOR_LENGTHS = (0, 1, 2, 3, 4, 6, 8, 12, 16)
+#: Shorter ones are in most texts, so they only count for an alias without a longer one.
+COMMON_BYTES = 3
 #: Bits of the filter for such grams, as a power of two.
 FILTER_BITS = 22
 #: Bytes of text hashed at once.
@@ -106,29 +108,73 @@ def _hashed_grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
         first = last
 
 
+#: Bytes at the end of the word before that count as well.
+BEFORE_BYTES = 3
+
+
+def _word_grams(texts: pa.Array, wanted: Callable[[np.ndarray, int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """(row, hash, length, ends, number of ends) for the wanted grams of the words between a text's blanks.
+
+    ``ends`` are the last bytes of the word before it, from the last. Each distinct word is read once, however
+    often it occurs; ``wanted`` says which grams to keep, from their words' sizes, their length and their hashes.
+    """
+    words = pc.split_pattern(texts, " ")
+    rows, coded = pc.list_parent_indices(words).to_numpy(), words.flatten().dictionary_encode()
+    codes, known = coded.indices.to_numpy(), coded.dictionary
+    sizes = pc.binary_length(known).to_numpy(zero_copy_only=False).astype(np.int64)
+    parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for length, first, last, hashes in _hashed_grams(known):
+        at = np.flatnonzero(wanted(sizes[first], length, hashes) & (first == last))
+        parts.append((first[at], hashes[at], np.full(len(at), length)))
+    word, gram, size = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(word, kind="stable")
+    held = np.bincount(word, minlength=len(known))
+    # Every place of a word with such grams, once for each of them.
+    at = np.flatnonzero(held[codes])
+    times = held[codes[at]]
+    place = np.repeat(at, times)
+    own = order[np.repeat((np.cumsum(held) - held)[codes[at]] - np.cumsum(times) + times, times) + np.arange(len(place))]
+    before = np.maximum(place - 1, 0)
+    follows = (rows[before] == rows[place]) & (before < place)
+    ends = b"".join(w[: -BEFORE_BYTES - 1 : -1].ljust(BEFORE_BYTES) for w in known.cast(pa.binary()).to_pylist())
+    ends = np.frombuffer(ends, np.uint8).reshape(-1, BEFORE_BYTES)[codes[before]]
+    return rows[place], gram[own], size[own], ends, np.where(follows, np.minimum(sizes[codes[before]], BEFORE_BYTES), 0)
+
+
+def _with_ends(grams: np.ndarray, ends: np.ndarray, taken: np.ndarray | int) -> np.ndarray:
+    """The grams' hashes together with ``taken`` bytes of the ends of the words before them."""
+    out = grams.copy()
+    for k in range(BEFORE_BYTES):
+        factor = np.uint64(pow(_BASE, k + 2, _WORD))
+        out += np.where(k < taken, (ends[:, k].astype(np.uint64) + np.uint64(1)) * factor, np.uint64(0))
+    return out
+
+
 def _anchored(aliases: DataFrame) -> DataFrame:
-    """Each alias with the gram of it that the fewest aliases hold."""
+    """Each alias with the anchor (``_gram``) of it that the fewest aliases hold, and that anchor's part within a word."""
 
     def own_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def longest(sizes: np.ndarray, length: int, hashes: np.ndarray) -> np.ndarray:
+            return np.array(ANCHOR_LENGTHS)[np.searchsorted(ANCHOR_LENGTHS, sizes, "right") - 1] == length
+
         for batch in batches:
-            texts = batch["_alias_lc"]
-            sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-            longest = np.array(ANCHOR_LENGTHS)[np.searchsorted(ANCHOR_LENGTHS, sizes, "right") - 1]
-            for length, rows, last_rows, hashes in _hashed_grams(texts):
-                own = (rows == last_rows) & (longest[rows] == length)
-                yield pa.RecordBatch.from_arrays(
-                    [texts.take(pa.array(rows[own])), pa.array(hashes[own].view(np.int64))], ["_alias_lc", "_gram"])
+            rows, grams, sizes, ends, taken = _word_grams(batch["_alias_lc"], longest)
+            columns = [_with_ends(grams, ends, taken).view(np.int64), grams.view(np.int64), sizes.astype(np.int64), taken.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["_alias_lc"].take(pa.array(rows)), *map(pa.array, columns)], ["_alias_lc", "_gram", "_part", "_size", "_taken"])
 
     lowered = aliases.withColumn("_alias_lc", _lowered(F.col("alias")))
-    held = lowered.select("_alias_lc").distinct().mapInArrow(own_grams, "_alias_lc string, _gram long").distinct()
-    rarest = held.join(held.groupBy("_gram").count(), "_gram").groupBy("_alias_lc").agg(
-        F.min(F.struct("count", "_gram"))["_gram"].alias("_gram"))
-    return lowered.join(rarest, "_alias_lc")
+    held = lowered.select("_alias_lc").distinct().mapInArrow(own_grams, "_alias_lc string, _gram long, _part long, _size long, _taken long").distinct()
+    shared = held.groupBy("_gram").agg(F.countDistinct("_alias_lc").alias("count"))
+    rarest = held.join(shared, "_gram").groupBy("_alias_lc").agg(
+        F.min(F.struct(F.col("_size") < COMMON_BYTES, "count", -F.col("_size") - F.col("_taken"), "_gram", "_part")).alias("_rarest"))
+    return lowered.join(rarest.select("_alias_lc", "_rarest._gram", "_rarest._part"), "_alias_lc")
 
 
 def _gram_filter(anchored: DataFrame) -> np.ndarray:
-    """A Bloom filter of the anchors with two bits for each, of one size whatever the number of aliases."""
-    places = [F.shiftrightunsigned("_gram", 64 - FILTER_BITS), F.shiftrightunsigned("_gram", 8).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))]
+    """A Bloom filter of the anchors and their parts with two bits for each, of one size whatever the number of aliases."""
+    places = [place for name in ("_gram", "_part") for place in (
+        F.shiftrightunsigned(name, 64 - FILTER_BITS), F.shiftrightunsigned(name, 8).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)))]
     bits = anchored.select(F.explode(F.array(*places)).alias("place"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").bitwiseAND(F.lit(63)).cast("int"))
     words = bits.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("word")).collect()
@@ -143,13 +189,21 @@ def _wanted_grams(texts: DataFrame, anchored: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(_gram_filter(anchored))
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.unpackbits(shared.value.view(np.uint8), bitorder="little").view(bool)
+        bits = np.unpackbits(shared.value.view(np.uint8), bitorder="little").view(bool)
+
+        def held(hashes: np.ndarray) -> np.ndarray:
+            return bits[hashes >> np.uint64(64 - FILTER_BITS)] & bits[hashes >> np.uint64(8) & np.uint64((1 << FILTER_BITS) - 1)]
+
         for batch in batches:
-            for _, rows, last_rows, hashes in _hashed_grams(batch["_text"]):
-                at = np.flatnonzero(held[(hashes >> np.uint64(64 - FILTER_BITS)).view(np.int64)])
-                at = at[held[hashes[at] >> np.uint64(8) & np.uint64((1 << FILTER_BITS) - 1)] & (rows[at] == last_rows[at])]
-                found = pd.DataFrame({"row": rows[at], "gram": hashes[at].view(np.int64)}).drop_duplicates()
-                yield pa.RecordBatch.from_arrays([batch["_tid"].take(pa.array(found["row"])), pa.array(found["gram"])], ["_tid", "_gram"])
+            rows, grams, _, ends, taken = _word_grams(batch["_text"], lambda sizes, length, hashes: held(hashes))
+            found = []
+            for k in range(BEFORE_BYTES + 1):
+                at = np.flatnonzero(taken >= k)
+                keys = _with_ends(grams[at], ends[at], k)
+                kept = held(keys)
+                found.append(pd.DataFrame({"row": rows[at[kept]], "gram": keys[kept].view(np.int64)}))
+            pairs = pd.concat(found).drop_duplicates()
+            yield pa.RecordBatch.from_arrays([batch["_tid"].take(pa.array(pairs["row"])), pa.array(pairs["gram"])], ["_tid", "_gram"])
 
     return texts.mapInArrow(wanted, "_tid long, _gram long")
 
@@ -163,9 +217,10 @@ def substring_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[
     ``alias`` column; its other columns are carried along. The texts are written once to number
     them, unless ``text_id`` names a column that numbers stored rows.
 
-    Texts and aliases meet in an equi-join on each alias's rarest gram, which a text that contains
-    the alias holds too; the pairs are then tested exactly. A Bloom filter of those grams, of a fixed
-    size, drops nearly all grams of a text before they become rows. Only row ids and grams are joined,
+    Texts and aliases meet in an equi-join on each alias's rarest gram within a word, taken together with
+    the end of the word before, which a text that contains the alias holds too; the pairs are then tested
+    exactly. A Bloom filter of those grams, of a fixed size, drops nearly all grams of a text before they
+    become rows. Only row ids and grams are joined,
     and the texts come back last.
     """
     spark = texts.sparkSession
@@ -174,8 +229,8 @@ def substring_matches(texts: DataFrame, aliases: DataFrame, text_cols: Sequence[
         texts.withColumn("_tid", F.monotonically_increasing_id()), spark, "matcher-texts")
     anchored = storage.materialize(_anchored(aliases), spark, "alias-anchors")
     whole = [_lowered(F.col(c)) for c in text_cols]
-    text_grams = _wanted_grams(keyed.select("_tid", F.concat_ws("\n", *whole).alias("_text")), anchored)
-    pairs = text_grams.join(anchored, "_gram").drop("_gram")
+    text_grams = _wanted_grams(keyed.select("_tid", F.concat_ws(" ", *whole).alias("_text")), anchored)
+    pairs = text_grams.join(anchored, "_gram").drop("_gram", "_part")
     found = F.lit(False)
     for text in whole:
         found = found | F.contains(text, F.col("_alias_lc"))
