@@ -3,7 +3,7 @@
 import pytest
 
 from tidemark.operators.aliases import alias_dictionary
-from tidemark.plans.mentions import candidate_names, numbered_articles, resolved_articles, tagged_mentions
+from tidemark.plans.mentions import alias_mentions, candidate_names, numbered_articles, resolved_articles, tagged_mentions
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +37,16 @@ def test_first_fetch_of_a_tagged_mention_wins(spark, assets):
     found = tagged_mentions(items, assets, spark.createDataFrame([("f", "Feed")], "feed_url string, source_name string"))
     assert [(r["ticker"], r["source"], r["body"]) for r in found.mentions.collect()] == [("QMX", "Feed", "Quantrix again")]
     assert found.rejects.count() == 1
+
+
+def test_mentions_leave_unneeded_texts_out_of_their_shuffle(spark, assets):
+    # A made-up item.
+    items = spark.createDataFrame(
+        [(1, 0, "f", "Quantrix rises", "l", "Mon, 30 Jun 2025 23:30:00 -0500", "a summary")],
+        "fetch_id long, item_pos int, feed_url string, title string, link string, pub_date string, description string",
+    ).selectExpr("*", "timestamp_ntz'2025-07-01' as fetched_at")
+    feeds = spark.createDataFrame([("f", "Feed")], "feed_url string, source_name string")
+    found = alias_mentions(items, assets, feeds, ("title", "ticker", "source")).mentions
+    assert [tuple(r) for r in found.collect()] == [("Quantrix rises", "QMX", "Feed")]
+    firsts = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "min(" in line and "fetched_at" in line]
+    assert firsts and all("body" not in line and "link" not in line for line in firsts)

@@ -17,7 +17,7 @@ by fuzzy matching.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -83,22 +83,22 @@ def first_fetches(dated: DataFrame, undated: bool = False) -> DataFrame:
     )
 
 
-def _to_mention_rows(matched: DataFrame, feeds: DataFrame) -> DataFrame:
-    firsts = first_wins(matched, MENTION_KEYS, FETCH_ORDER, ["feed_url", "link", "body"])
-    return firsts.join(feeds.select("feed_url", "source_name"), "feed_url", "left").select(
-        "title", "published_date", "ticker",
-        F.col("source_name").alias("source"), "body",
-        F.col("link").alias("url"), F.col("fetched_at").alias("scraped_at"),
-    )
+def _to_mention_rows(matched: DataFrame, feeds: DataFrame, columns: Sequence[str] = MENTION_COLUMNS) -> DataFrame:
+    """The first fetch of each mention. Article texts are only shuffled if ``columns`` asks for them."""
+    payload = ["feed_url", *[own for own, name in (("link", "url"), ("body", "body")) if name in columns]]
+    firsts = first_wins(matched, MENTION_KEYS, FETCH_ORDER, payload)
+    named = firsts.join(feeds.select("feed_url", "source_name"), "feed_url", "left")
+    return named.withColumnsRenamed({"source_name": "source", "link": "url", "fetched_at": "scraped_at"}).select(*columns)
 
 
-def alias_mentions(items: DataFrame, assets: DataFrame, feeds: DataFrame) -> MentionJobResult:
+def alias_mentions(items: DataFrame, assets: DataFrame, feeds: DataFrame,
+                   columns: Sequence[str] = MENTION_COLUMNS) -> MentionJobResult:
     """Mention rows for every article and asset whose alias occurs in its title or body."""
     dated = dated_items(items)
     articles = first_fetches(dated)
     aliases = resolve_by_sort_key(alias_dictionary(assets)).select("alias", "ticker")
     matched = substring_matches(articles, aliases, ["title", "body"])
-    return MentionJobResult(_to_mention_rows(matched, feeds), undated_items(items))
+    return MentionJobResult(_to_mention_rows(matched, feeds, columns), undated_items(items))
 
 
 # A stand-in for a pretrained organisation tagger: runs of capitalised words, joined by
@@ -193,9 +193,9 @@ def _inputs(spark: SparkSession, root: str):
             catalog.news_feeds(spark, root))
 
 
-def mention_table(spark: SparkSession, root: str) -> DataFrame:
+def mention_table(spark: SparkSession, root: str, columns: Sequence[str] = MENTION_COLUMNS) -> DataFrame:
     """One mention per article and asset named by alias in its title or body; first fetch wins."""
-    return alias_mentions(*_inputs(spark, root)).mentions.select(*MENTION_COLUMNS)
+    return alias_mentions(*_inputs(spark, root), columns).mentions
 
 
 def tagged_mention_table(spark: SparkSession, root: str) -> DataFrame:
@@ -315,13 +315,13 @@ def mentions_with_asset(spark: SparkSession, root: str) -> DataFrame:
     """Every stored mention with its asset's name (highest asset_id when a ticker repeats)."""
     assets = catalog.asset_master(spark, root)
     names = assets.groupBy("ticker").agg(F.max_by("name", "asset_id").alias("name"))
-    return mention_table(spark, root).join(names, "ticker", "left").select(
+    return mention_table(spark, root, MENTION_KEYS).join(names, "ticker", "left").select(
         "title", "published_date", "ticker", "name")
 
 
 def daily_mention_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored mentions and distinct sources per ticker and publication day."""
-    return mention_table(spark, root).groupBy("ticker", "published_date").agg(
+    return mention_table(spark, root, (*MENTION_KEYS, "source")).groupBy("ticker", "published_date").agg(
         F.count(F.lit(1)).alias("n_mentions"),
         F.countDistinct("source").alias("n_sources"),
     )
