@@ -8,6 +8,14 @@ from tidemark import settings
 from tidemark.plans import training
 
 
+def test_features_are_gathered_only_for_those_who_read_them(spark):
+    rows = spark.createDataFrame([("QMX", date(2025, 1, 1) + timedelta(k), float(k)) for k in range(40)], "ticker string, date date, x double")
+    rows = rows.select("ticker", "date", *[F.col("x").alias(c) for c in settings.FEATURE_COLUMNS], F.lit(True).alias("next_day_up"))
+    preds = training.predictions_by_strength(rows)
+    assert preds.count() == 30
+    assert "collect_list" not in preds._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_prices_and_news_are_worked_through_once(spark, monkeypatch):
     worked = spark.sparkContext.accumulator(0)
 

@@ -25,18 +25,19 @@ def sliding_sequences(rows: DataFrame, length: int = settings.SEQUENCE_LENGTH,
     ``i + length - 1 + label_offset`` (offset 1: the row after the block). n rows give
     ``n - length - label_offset + 1`` blocks. Runs on the ticker partitioning; the frame holds
     ``length`` rows, so no task ever buffers a whole series. ``carry`` columns of the block's
-    last row are kept.
+    last row are kept. Whole blocks are told by their last row's number, so a caller that doesn't
+    read ``features`` never has them built.
     """
     w = Window.partitionBy(key).orderBy(order)
     frame = w.rowsBetween(1 - length, 0)
     with_vec = rows.withColumn("_vec", feature_vector())
     seq = with_vec.select(
         key, F.col(order).alias("end_date"), *carry,
-        F.collect_list("_vec").over(frame).alias("features"),
+        F.collect_list("_vec").over(frame).alias("features"), F.row_number().over(w).alias("_row"),
         (F.lead(label, label_offset).over(w) if label_offset > 0 else F.col(label)).alias("label"),
         (F.lead(order, label_offset).over(w) if label_offset > 0 else F.col(order)).alias("_next"),
     )
-    return seq.where((F.size("features") == length) & F.col("_next").isNotNull()).drop("_next")
+    return seq.where((F.col("_row") >= length) & F.col("_next").isNotNull()).drop("_next", "_row")
 
 
 def chronological_split(seqs: DataFrame, train: float = settings.TRAIN_RATIO,
