@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.logistic import LogisticModel, _epoch_stats, fit_early_stopping, packed_inputs
+from tidemark.operators.logistic import LogisticModel, _epoch_stats, fit_early_stopping, fit_scaled, packed_inputs, packed_ranges
+from tidemark.operators.sequences import minmax_scale
 from tidemark.plans.training import feature_ablation, fit_direction_model, log_loss, mllib_probabilities
 
 
@@ -43,6 +44,18 @@ def test_mllib_model_learns_planted_signal_and_reloads(spark, tmp_path):
     assert diff == 0.0
 
 
+def test_newton_steps_reach_the_weights_of_the_library_fit(spark):
+    # A made-up feature far from [0, 1], with missing values, which count as its lowest.
+    seqs = _planted(spark).withColumn("features", F.transform("features", lambda row: F.transform(
+        row, lambda x, k: F.when(k != 4, x).when(x > 0.1, 1e6 * x))))
+    packed = packed_inputs(seqs, missing=math.nan)
+    fit = fit_scaled(packed, 130, packed_ranges(packed, 130), reg=0.01)
+    usual = fit_direction_model(minmax_scale(seqs), reg=0.01)
+    assert fit.n_train == 420
+    assert fit.weights == pytest.approx(usual.coefficients.toArray().tolist(), abs=0.01)
+    assert fit.bias == pytest.approx(usual.intercept, abs=0.02)
+
+
 def test_early_stopping_rules(spark, tmp_path):
     packed = packed_inputs(_planted(spark, 300)).cache()
     model = fit_early_stopping(packed, 130, max_epochs=40, patience=5, learning_rate=0.05)

@@ -16,6 +16,17 @@ def test_features_are_gathered_only_for_those_who_read_them(spark):
     assert "collect_list" not in preds._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_training_stores_rows_and_no_sequences(spark, monkeypatch, tmp_path):
+    # Made-up feature rows of one ticker that rises every third day.
+    days = spark.createDataFrame([("QMX", date(2025, 1, 1) + timedelta(k), float(k % 7)) for k in range(60)], "ticker string, date date, x double")
+    rows = days.select("ticker", "date", *[(F.col("x") * (k + 1)).alias(c) for k, c in enumerate(settings.FEATURE_COLUMNS)], (F.dayofyear("date") % 3 == 0).alias("next_day_up"))
+    stored, materialize = [], training.storage.materialize
+    monkeypatch.setattr(training.storage, "materialize", lambda df, *rest: stored.append(df.columns) or materialize(df, *rest))
+    monkeypatch.setattr(training.feat_plan, "training_table", lambda spark, root: rows)
+    assert training.model_roundtrip(spark, str(tmp_path)).first().asDict() == {"n_scored": 8, "max_abs_diff": 0.0}
+    assert stored == [rows.columns]
+
+
 def test_prices_and_news_are_worked_through_once(spark, monkeypatch):
     worked = spark.sparkContext.accumulator(0)
 

@@ -8,9 +8,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark import settings
 from tidemark.committed import CommitLog
-from tidemark.operators.sequences import feature_ranges
 
 MODEL_TABLE = "direction_model"
 _COLUMNS = "model_id string, weights array<double>, bias double, lows array<double>, highs array<double>, n_train long"
@@ -42,12 +40,6 @@ class DirectionModel:
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(float(self.bias)), lambda total, term: total + term)))
 
 
-def training_ranges(seqs: DataFrame, n_features: int = len(settings.FEATURE_COLUMNS)) -> tuple[list, list]:
-    """Lowest and highest value of each feature in the 'train' sequences; nulls if there are none."""
-    ranges = seqs.sparkSession.range(1).select(feature_ranges(seqs, n_features).alias("ranges")).first()["ranges"]
-    return [r["lo"] for r in ranges], [r["hi"] for r in ranges]
-
-
 def save_model(log: CommitLog, model: DirectionModel) -> None:
     """Make ``model`` the current one: whoever loads next gets it whole, or the one before."""
     log.add(MODEL_TABLE, model.model_id, lambda: log.spark.createDataFrame([tuple(asdict(model).values())], _COLUMNS).coalesce(1))

@@ -96,8 +96,7 @@ def retrain(log: CommitLog, run: str) -> None:
     if not log.folders(MODEL_TABLE, run):
         bars = log.read("prices", prices.PRICE_TABLE).drop("price_id")
         rows = log.read("features", FEATURE_TABLE).join(bars, _KEYS)
-        seqs = storage.materialize(training.split_sequences(rows), log.spark, "sequences")
-        training.fit_current_model(log, seqs, run)
+        training.fit_current_model(log, training.split_sequences(rows), run)
 
 
 def run_day(log: CommitLog, run: str, responses: DataFrame, documents: DataFrame, assets: DataFrame, feeds: DataFrame,
