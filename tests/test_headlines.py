@@ -27,6 +27,13 @@ def test_labels_follow_the_wording_and_no_other_title(spark):
     assert (alone["label"], alone["score"]) == found["bad"]
 
 
+def test_titles_are_worked_out_once(spark, tmp_path):
+    spark.createDataFrame([("Acme soars",), ("bad",)], "title string").write.parquet(f"{tmp_path}/titles")
+    model = fit_headlines(spark.createDataFrame(EXAMPLES, "title string, label string"))
+    plan = classify(spark.read.parquet(f"{tmp_path}/titles"), model)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [title#") == 1
+
+
 def test_without_examples_every_label_is_as_likely(spark):
     model = fit_headlines(spark.createDataFrame([], "title string, label string"))
     row = classify(spark.createDataFrame([("a title",)], "title string"), model).first()

@@ -18,10 +18,13 @@ _PRIOR = ""
 
 
 def title_words(titles: DataFrame) -> DataFrame:
-    """``titles`` with one row per distinct ``word`` of the title: its words and pairs of neighbours."""
+    """``titles`` with one row per distinct ``word`` of the title: its words and pairs of neighbours.
+
+    A title without words has one row, whose word is null.
+    """
     words = F.filter(F.split(F.lower(F.coalesce("title", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     pairs = F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return titles.withColumn("word", F.explode(F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.isNotNull())))))
+    return titles.withColumn("word", F.explode_outer(F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.isNotNull())))))
 
 
 def fit_headlines(examples: DataFrame, smoothing: float = 5.0) -> DataFrame:
@@ -36,7 +39,7 @@ def fit_headlines(examples: DataFrame, smoothing: float = 5.0) -> DataFrame:
     counts = [F.count_if(F.col("label") == label).alias(label) for label in LABELS]
     totals = known.agg(*counts).first()
     usual = {label: (totals[label] + 1) / (sum(totals) + len(LABELS)) for label in LABELS}
-    held = title_words(known).groupBy("word").agg(*counts, F.count("*").alias("n"))
+    held = title_words(known).where(F.col("word").isNotNull()).groupBy("word").agg(*counts, F.count("*").alias("n"))
     shares = [F.log((F.col(label) / usual[label] + smoothing) / (F.col("n") + smoothing)).alias(label) for label in LABELS]
     priors = [F.lit(math.log(usual[label])).alias(label) for label in LABELS]
     prior = examples.sparkSession.range(1).select(F.lit(_PRIOR).alias("word"), *priors)
@@ -50,8 +53,9 @@ def classify(titles: DataFrame, model: DataFrame) -> DataFrame:
     """
     titles = titles.select("title").distinct()
     prior = model.where(F.col("word") == _PRIOR).select(F.struct(*LABELS)).scalar()
-    found = title_words(titles).join(model, "word").groupBy("title").agg(*[F.sum(label).alias(label) for label in LABELS])
-    summed = titles.withColumn("prior", prior).join(found.withColumnRenamed("title", "_title"), F.col("title").eqNullSafe(F.col("_title")), "left")
+    # Titles without a known word stay in the join, so the titles are worked out only once.
+    summed = title_words(titles).join(model, "word", "left").groupBy("title").agg(
+        *[F.sum(label).alias(label) for label in LABELS]).withColumn("prior", prior)
     logits = [F.coalesce(F.col(label), F.lit(0.0)) + F.col("prior")[label] for label in LABELS]
     likely = summed.select("title", F.array(*logits).alias("logits")).withColumn("top", F.array_max("logits"))
     total = F.aggregate(F.transform("logits", lambda x: F.exp(x - F.col("top"))), F.lit(0.0), lambda a, b: a + b)
